@@ -273,3 +273,267 @@ SELECT row_number() OVER (ORDER BY sharpe_ratio DESC, amfi_code) AS rank, amfi_c
        risk_grade, sharpe_ratio
 FROM scorecard WHERE risk_grade IN ('High', 'Moderately High', 'Very High')
 ORDER BY sharpe_ratio DESC, amfi_code LIMIT 3"""
+
+
+def rebase_100(spark: SparkSession, root: str, years: int = 3, top: int = 5) -> DataFrame:
+    """The best-Sharpe funds and every index rebased to 100 over the last ``years`` years."""
+    t = Tables(spark, root)
+    nav = cleaning.clean_nav(t.nav_history)
+    index = cleaning.clean_index(t.index_history)
+    card = risk.scorecard_metrics(nav)
+    best = card.orderBy(F.col("sharpe_ratio").desc(), F.col("amfi_code")).limit(top).select("amfi_code")
+    funds_s = nav.join(F.broadcast(best), "amfi_code", "left_semi").select(
+        F.col("amfi_code").cast("string").alias("series"), F.col("nav_date").alias("date"),
+        F.col("nav").alias("value"))
+    idx_s = index.select(F.col("index_name").alias("series"), "date", F.col("close_value").alias("value"))
+    series = funds_s.unionByName(idx_s)
+    from kosha.operators.investors import attach_scalars
+    last = nav.select(F.col("nav_date").alias("d")).unionByName(index.select(F.col("date").alias("d"))).agg(
+        F.add_months(F.max("d"), -12 * years).alias("_start"))
+    with_start = attach_scalars(series, last)
+    return ts.rebase(with_start, F.col("_start"), "series", "date", "value").select("series", "date", "rebased")
+
+
+REBASE_100_SQL = "WITH" + SCORECARD_CTE + r""",
+idx AS (SELECT DISTINCT * FROM index_history WHERE close_value IS NOT NULL),
+best AS (SELECT amfi_code FROM sc_agg a ORDER BY
+         """ + rnd("CASE WHEN se <> 0 THEN me / se * sqrt(252) ELSE 0.0 END", 4) + r""" DESC, amfi_code LIMIT 5),
+series AS (SELECT CAST(amfi_code AS VARCHAR) AS series, nav_date AS date, nav AS value FROM clean_nav
+           WHERE amfi_code IN (SELECT amfi_code FROM best)
+           UNION ALL SELECT index_name, date, close_value FROM idx),
+st AS (SELECT CAST(max(d) - INTERVAL 3 YEAR AS DATE) AS s FROM
+       (SELECT nav_date AS d FROM clean_nav UNION ALL SELECT date FROM idx)),
+kept AS (SELECT series.* FROM series, st WHERE date >= st.s)
+SELECT series, date, value / first_value(value) OVER (PARTITION BY series ORDER BY date) * 100 AS rebased
+FROM kept"""
+
+
+def top_funds(spark: SparkSession, root: str, metric: str = "sharpe_ratio", n: int | None = 10) -> DataFrame:
+    """Funds ranked by Sharpe (scorecard) or CAPM alpha, with names."""
+    from pyspark.sql import Window
+    if metric == "sharpe_ratio":
+        src = scorecard_of(spark, root).select("amfi_code", "scheme_name", F.col("sharpe_ratio").alias("value"))
+    elif metric == "alpha":
+        src = capm_alpha_beta(spark, root).select("amfi_code", "scheme_name", F.col("alpha").alias("value"))
+    else:
+        raise ValueError(f"unknown metric: {metric!r}")
+    order = [F.col("value").desc(), F.col("amfi_code")]
+    src = src.where(F.col("value").isNotNull())
+    if n is not None:
+        src = src.orderBy(*order).limit(n)
+    return src.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "amfi_code", "scheme_name",
+                      "value")
+
+
+TOP_FUNDS_SQL = "WITH" + SCORECARD_CTE + r"""
+SELECT CAST(row_number() OVER (ORDER BY sharpe_ratio DESC, amfi_code) AS INTEGER) AS rank, amfi_code,
+       scheme_name, sharpe_ratio AS value
+FROM scorecard WHERE sharpe_ratio IS NOT NULL ORDER BY sharpe_ratio DESC, amfi_code LIMIT 10"""
+
+
+def riskiest_funds(spark: SparkSession, root: str, what: str = "var", n: int = 10) -> DataFrame:
+    """Worst value at risk, most concentrated holdings or longest SIP gaps."""
+    from pyspark.sql import Window
+    from kosha.operators import investors as inv
+    from kosha.operators import market
+    t = Tables(spark, root)
+    if what == "var":
+        src = scorecard_of(spark, root).select(F.col("amfi_code").cast("string").alias("id"),
+                                                F.col("var_95_pct").alias("value"))
+        order = [F.col("value").asc(), F.col("amfi_code_sort")]
+        src = src.withColumn("amfi_code_sort", F.col("id").cast("long"))
+    elif what == "hhi":
+        src = market.sector_hhi(t.portfolio_holdings, t.fund_master).select(
+            F.col("amfi_code").cast("string").alias("id"), F.col("hhi").alias("value"),
+            F.col("amfi_code").alias("amfi_code_sort"), "portfolio_date")
+        order = [F.col("value").desc(), F.col("amfi_code_sort"), F.col("portfolio_date")]
+    elif what == "gap":
+        src = inv.sip_continuity(cleaning.clean_transactions(t.investor_transactions)).select(
+            F.col("investor_id").alias("id"), F.col("mean_gap_days").alias("value"),
+            F.col("investor_id").alias("amfi_code_sort"))
+        order = [F.col("value").desc(), F.col("amfi_code_sort")]
+    else:
+        raise ValueError(f"unknown ranking: {what!r}")
+    top = src.where(F.col("value").isNotNull()).orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "id",
+                      F.col("value").cast("double").alias("value"))
+
+
+RISKIEST_FUNDS_SQL = "WITH" + SCORECARD_CTE + r"""
+SELECT CAST(row_number() OVER (ORDER BY var_95_pct, amfi_code) AS INTEGER) AS rank,
+       CAST(amfi_code AS VARCHAR) AS id, var_95_pct AS value
+FROM scorecard ORDER BY var_95_pct, amfi_code LIMIT 10"""
+
+
+def risk_tier_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Mean one-year return and Sharpe per risk grade, best return first."""
+    t = Tables(spark, root)
+    nav = cleaning.clean_nav(t.nav_history)
+    card = risk.fund_scorecard(nav, t.fund_master)
+    cagr = risk.trailing_cagr(nav, (1,))
+    joined = card.join(cagr, "amfi_code", "left")
+    out = joined.groupBy("risk_grade").agg(F.count(F.lit(1)).alias("funds"),
+                                           (F.avg("cagr_1y") * 100.0).alias("avg_return_1y_pct"),
+                                           F.avg("sharpe_ratio").alias("avg_sharpe"))
+    return out.orderBy(F.col("avg_return_1y_pct").desc_nulls_last(), F.col("risk_grade"))
+
+
+RISK_TIER_RANKING_SQL = "WITH" + SCORECARD_CTE + "," + TRAILING_CTE.replace(CLEAN_NAV_CTE + ",", "", 1) + r"""
+SELECT risk_grade, count(*) AS funds, avg(cagr_1y) * 100 AS avg_return_1y_pct, avg(sharpe_ratio) AS avg_sharpe
+FROM scorecard LEFT JOIN trailing_growth USING (amfi_code) GROUP BY 1 ORDER BY 3 DESC NULLS LAST, 1"""
+
+
+def _chosen_funds(spark: SparkSession, root: str, n: int) -> tuple[DataFrame, DataFrame]:
+    nav = clean_nav_of(spark, root)
+    return nav, most_observed(nav, n).select("amfi_code")
+
+
+def return_correlation(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Correlation matrix of the most observed funds' daily returns on complete dates."""
+    from kosha.operators import portfolio
+    nav, chosen = _chosen_funds(spark, root, top)
+    return portfolio.return_correlation(ts.daily_returns(nav), chosen)
+
+
+def _complete_cte(k: int) -> str:
+    return NAV_RETURNS_CTE + f""",
+chosen AS (SELECT amfi_code FROM clean_nav GROUP BY 1 ORDER BY count(*) DESC, amfi_code LIMIT {k}),
+picked AS (SELECT * FROM fund_returns WHERE amfi_code IN (SELECT amfi_code FROM chosen)),
+full_dates AS (SELECT nav_date FROM picked GROUP BY 1 HAVING count(*) = (SELECT count(*) FROM chosen)),
+cr AS (SELECT * FROM picked WHERE nav_date IN (SELECT nav_date FROM full_dates)),
+pairs AS (SELECT a.amfi_code AS fund_a, b.amfi_code AS fund_b, a.r AS ra, b.r AS rb
+          FROM cr a JOIN cr b ON a.nav_date = b.nav_date)"""
+
+
+RETURN_CORRELATION_SQL = "WITH" + _complete_cte(10) + r""",
+st AS (SELECT fund_a, fund_b, covar_samp(ra, rb) AS c, stddev_samp(ra) AS sa, stddev_samp(rb) AS sb
+       FROM pairs GROUP BY 1, 2)
+SELECT a.amfi_code AS fund_a, b.amfi_code AS fund_b,
+       CASE WHEN sa <> 0 AND sb <> 0 THEN c / (sa * sb) END AS correlation
+FROM chosen a CROSS JOIN chosen b LEFT JOIN st ON st.fund_a = a.amfi_code AND st.fund_b = b.amfi_code"""
+
+
+def moments_of(spark: SparkSession, root: str, funds_list=None, k: int = 5):
+    from kosha.operators import portfolio
+    nav = clean_nav_of(spark, root)
+    if funds_list is None:
+        chosen = most_observed(nav, k).select("amfi_code")
+    else:
+        chosen = spark.createDataFrame([(int(c),) for c in funds_list], "amfi_code long")
+    return nav, chosen, portfolio.return_covariance(ts.daily_returns(nav), chosen)
+
+
+def return_covariance(spark: SparkSession, root: str, funds_list=None) -> DataFrame:
+    """Annualised mean returns and covariance of chosen funds (default: five most observed)."""
+    return moments_of(spark, root, funds_list)[2]
+
+
+RETURN_COVARIANCE_CTE = _complete_cte(5) + r""",
+moments AS (SELECT fund_a, fund_b, avg(ra) * 252 AS mean_a, covar_samp(ra, rb) * 252 AS cov
+            FROM pairs GROUP BY 1, 2)"""
+
+RETURN_COVARIANCE_SQL = "WITH" + RETURN_COVARIANCE_CTE + "\nSELECT * FROM moments"
+
+
+def portfolio_scores_of(spark: SparkSession, root: str):
+    from kosha.operators import portfolio
+    from kosha.plans.investors import clean_tx_of
+    _, chosen, moments = moments_of(spark, root)
+    weights = portfolio.investor_weights(clean_tx_of(spark, root), chosen)
+    return chosen, weights, portfolio.score_portfolios(weights, moments)
+
+
+def portfolio_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Return, volatility and Sharpe of each investor's holdings across the five most observed funds."""
+    return portfolio_scores_of(spark, root)[2].withColumnRenamed("portfolio", "investor_id")
+
+
+def _portfolio_cte() -> str:
+    from kosha.plans.sql_parts import CLEAN_TX_CTE
+    return RETURN_COVARIANCE_CTE + "," + CLEAN_TX_CTE + r""",
+w0 AS (SELECT investor_id, amfi_code,
+              sum(CASE WHEN transaction_type IN ('SIP', 'Lumpsum') THEN amount_inr
+                       WHEN transaction_type = 'Redemption' THEN -amount_inr ELSE 0 END) AS w
+       FROM clean_tx WHERE amfi_code IN (SELECT amfi_code FROM chosen) GROUP BY 1, 2),
+w1 AS (SELECT *, sum(w) OVER (PARTITION BY investor_id) AS tot, min(w) OVER (PARTITION BY investor_id) AS mn
+       FROM w0),
+wts AS (SELECT investor_id, amfi_code, CAST(w AS DOUBLE) / tot AS weight FROM w1 WHERE mn >= 0 AND tot > 0),
+pr AS (SELECT investor_id, sum(weight * mean_a) AS ret FROM wts JOIN moments m
+       ON m.fund_a = wts.amfi_code AND m.fund_b = wts.amfi_code GROUP BY 1),
+pv AS (SELECT a.investor_id, sum(a.weight * b.weight * m.cov) AS v FROM wts a JOIN wts b USING (investor_id)
+       JOIN moments m ON m.fund_a = a.amfi_code AND m.fund_b = b.amfi_code GROUP BY 1),
+scores AS (SELECT investor_id, ret, sqrt(greatest(v, 0.0)) AS vol,
+                  CASE WHEN sqrt(greatest(v, 0.0)) <> 0 THEN (ret - 0.065) / sqrt(greatest(v, 0.0)) END AS sharpe
+           FROM pr JOIN pv USING (investor_id))"""
+
+
+PORTFOLIO_SCORES_SQL = "WITH" + _portfolio_cte() + "\nSELECT * FROM scores"
+
+
+def best_portfolios(spark: SparkSession, root: str) -> DataFrame:
+    """Maximum-Sharpe and minimum-volatility investor portfolios with their fund weights."""
+    from kosha.operators import portfolio
+    chosen, weights, scores = portfolio_scores_of(spark, root)
+    best = portfolio.best_portfolios(scores, weights, chosen)
+    return best.withColumnRenamed("portfolio", "investor_id")
+
+
+BEST_PORTFOLIOS_SQL = "WITH" + _portfolio_cte() + r""",
+picks AS (SELECT 'max_sharpe' AS choice, investor_id FROM
+            (SELECT investor_id FROM scores WHERE sharpe IS NOT NULL ORDER BY sharpe DESC, investor_id LIMIT 1)
+          UNION ALL
+          SELECT 'min_vol', investor_id FROM
+            (SELECT investor_id FROM scores WHERE vol IS NOT NULL ORDER BY vol, investor_id LIMIT 1))
+SELECT p.choice, p.investor_id, c.amfi_code, coalesce(w.weight, 0.0) AS weight
+FROM picks p CROSS JOIN chosen c LEFT JOIN wts w ON w.investor_id = p.investor_id AND w.amfi_code = c.amfi_code"""
+
+
+def projection_bands(spark: SparkSession, root: str, days: int = 1260) -> DataFrame:
+    """Lognormal NAV percentile bands per fund for each of the next ``days`` trading days."""
+    from kosha.operators import portfolio
+    nav = clean_nav_of(spark, root)
+    return portfolio.projection_bands(nav, ts.daily_returns(nav), days)
+
+
+PROJECTION_BANDS_SQL = "WITH" + NAV_RETURNS_CTE + r""",
+st AS (SELECT amfi_code, avg(r) AS mu, stddev_samp(r) AS sg FROM fund_returns GROUP BY 1 HAVING count(r) >= 2),
+la AS (SELECT amfi_code, arg_max(nav, nav_date) AS last FROM clean_nav GROUP BY 1),
+b AS (SELECT * FROM st JOIN la USING (amfi_code)),
+steps AS (SELECT b.*, CAST(t AS INTEGER) AS t FROM b, range(1, 1261) AS r(t))
+SELECT amfi_code, t,
+  last * exp((mu - sg * sg / 2) * t + sg * sqrt(t) * -1.6448536269514722) AS p5,
+  last * exp((mu - sg * sg / 2) * t + sg * sqrt(t) * -1.2815515655446004) AS p10,
+  last * exp((mu - sg * sg / 2) * t + sg * sqrt(t) * 0.0) AS p50,
+  last * exp((mu - sg * sg / 2) * t + sg * sqrt(t) * 1.2815515655446004) AS p90,
+  last * exp((mu - sg * sg / 2) * t + sg * sqrt(t) * 1.6448536269514722) AS p95
+FROM steps"""
+
+
+COMPOSITE_FUND_SCORE_SQL = "WITH" + TRAILING_CTE + "," + FUND_DIM_CTE + r""",
+cn AS (SELECT * FROM clean_nav WHERE amfi_code IN (SELECT amfi_code FROM fund_dim)),
+rr AS (SELECT amfi_code, nav_date, nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY nav_date) - 1 AS r FROM cn),
+fr AS (SELECT * FROM rr WHERE r IS NOT NULL),
+sh AS (SELECT amfi_code, CASE WHEN stddev_samp(r) * sqrt(252) <> 0
+                             THEN (avg(r) * 252 - 0.065) / (stddev_samp(r) * sqrt(252)) END AS sharpe
+       FROM fr GROUP BY 1),
+dd AS (SELECT amfi_code, min(nav / pk - 1) AS max_drawdown FROM
+       (SELECT *, max(nav) OVER (PARTITION BY amfi_code ORDER BY nav_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pk FROM cn) GROUP BY 1),
+""" + index_returns_cte("bench", "IDX 100") + r""",
+pairs AS (SELECT f.amfi_code, f.r, b.b FROM fr f JOIN bench b ON f.nav_date = b.date),
+ols AS (SELECT amfi_code, CASE WHEN count(*) >= 50 AND var_samp(b) <> 0
+                              THEN (avg(r) - covar_samp(r, b) / var_samp(b) * avg(b)) * 252 END AS alpha
+        FROM pairs GROUP BY 1),
+base AS (SELECT f.amfi_code, t.cagr_3y, sh.sharpe, ols.alpha, d.expense_ratio_pct, dd.max_drawdown
+         FROM (SELECT DISTINCT amfi_code FROM cn) f LEFT JOIN trailing_growth t USING (amfi_code)
+         LEFT JOIN sh USING (amfi_code) LEFT JOIN ols USING (amfi_code) LEFT JOIN fund_dim d USING (amfi_code)
+         LEFT JOIN dd USING (amfi_code)),
+rk AS (SELECT *,
+  CASE WHEN cagr_3y IS NOT NULL THEN (rank() OVER (ORDER BY cagr_3y) + (count(*) OVER (PARTITION BY cagr_3y) - 1) / 2.0) / count(cagr_3y) OVER () END AS r1,
+  CASE WHEN sharpe IS NOT NULL THEN (rank() OVER (ORDER BY sharpe) + (count(*) OVER (PARTITION BY sharpe) - 1) / 2.0) / count(sharpe) OVER () END AS r2,
+  CASE WHEN alpha IS NOT NULL THEN (rank() OVER (ORDER BY alpha) + (count(*) OVER (PARTITION BY alpha) - 1) / 2.0) / count(alpha) OVER () END AS r3,
+  CASE WHEN expense_ratio_pct IS NOT NULL THEN (rank() OVER (ORDER BY expense_ratio_pct DESC) + (count(*) OVER (PARTITION BY expense_ratio_pct) - 1) / 2.0) / count(expense_ratio_pct) OVER () END AS r4,
+  CASE WHEN max_drawdown IS NOT NULL THEN (rank() OVER (ORDER BY max_drawdown) + (count(*) OVER (PARTITION BY max_drawdown) - 1) / 2.0) / count(max_drawdown) OVER () END AS r5
+  FROM base)
+SELECT amfi_code, cagr_3y, sharpe, alpha, expense_ratio_pct, max_drawdown,
+       100 * (0.30 * r1 + 0.25 * r2 + 0.20 * r3 + 0.15 * r4 + 0.10 * r5) AS score FROM rk"""
