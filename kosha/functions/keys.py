@@ -6,7 +6,7 @@ inside whole-stage code generation over any number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kosha.functions.numeric import strip_ws
@@ -54,27 +54,19 @@ def _month_number(name: Column) -> Column:
     return F.element_at(lookup, F.substring(F.lower(name), 1, 3))
 
 
-def standard_period(col: Column | str) -> Column:
-    """Raw fiscal label -> struct(period string, rejected boolean).
-
-    Rules, first match wins: blank/NULL -> NULL (not rejected); TTM in any
-    case -> TTM; a month name followed by a four-digit year -> that month;
-    ``[FY]YYYY-S`` / ``[FY]YYYY/S`` where S in 01-12 that is not the next
-    year's two digits -> that month, else March of the end year; ``FYyy-yy``
-    -> March of the second year; ``FY yy`` / ``FY yyyy`` -> March of that
-    year; ``YYYY`` / ``YYYY.0`` or any standalone 19xx/20xx -> March.
-    Anything else has a NULL period and ``rejected`` true.
-    """
-    s = strip_ws(col)
-
-    def has(rx):
-        return F.regexp_like(s, F.lit(rx))
-
+def _period_parts(s: Column) -> dict[str, Column]:
+    """Regular-expression captures of a trimmed label; an empty capture means no match."""
     def grp(rx, i):
         return F.regexp_extract(s, rx, i)
+    return {"_pm_name": grp(MONTH_YEAR_RE, 1), "_pm_year": grp(MONTH_YEAR_RE, 2),
+            "_pr_year": grp(RANGE_RE, 2), "_pr_end": grp(RANGE_RE, 3),
+            "_pf_end": grp(FY_SHORT_RANGE_RE, 2), "_pf_year": grp(FY_YEAR_RE, 1),
+            "_pp_year": grp(PLAIN_YEAR_RE, 1), "_pa_year": grp(ANY_YEAR_RE, 1)}
+
 
-    range_y = grp(RANGE_RE, 2).try_cast("int")
-    range_s = grp(RANGE_RE, 3)
+def _period_from_parts(s: Column, p) -> Column:
+    range_y = p("_pr_year").try_cast("int")
+    range_s = p("_pr_end")
     s_int = range_s.try_cast("int")
     century_end = F.floor(range_y / 100).try_cast("int") * 100 + s_int
     two_digit_end = F.when(century_end <= range_y, century_end + 100).otherwise(century_end)
@@ -85,19 +77,49 @@ def standard_period(col: Column | str) -> Column:
         .when(F.length(range_s) == 4, _march(s_int))
         .otherwise(_march(two_digit_end))
     )
-    fy_year = grp(FY_YEAR_RE, 1)
-    period = (
+    fy_year = p("_pf_year")
+    return (
         F.when(s.isNull() | (s == ""), F.lit(None).cast("string"))
         .when(F.upper(s) == "TTM", F.lit("TTM"))
-        .when(has(MONTH_YEAR_RE), F.format_string(
-            "%04d-%02d", grp(MONTH_YEAR_RE, 2).try_cast("int"), _month_number(grp(MONTH_YEAR_RE, 1))))
-        .when(has(RANGE_RE), range_period)
-        .when(has(FY_SHORT_RANGE_RE), _march(_two_digit_year(grp(FY_SHORT_RANGE_RE, 2))))
-        .when(has(FY_YEAR_RE), _march(F.when(F.length(fy_year) == 2, _two_digit_year(fy_year))
-                                      .otherwise(fy_year.try_cast("int"))))
-        .when(has(PLAIN_YEAR_RE), _march(grp(PLAIN_YEAR_RE, 1)))
-        .when(has(ANY_YEAR_RE), _march(grp(ANY_YEAR_RE, 1)))
+        .when(p("_pm_name") != "", F.format_string(
+            "%04d-%02d", p("_pm_year").try_cast("int"), _month_number(p("_pm_name"))))
+        .when(p("_pr_year") != "", range_period)
+        .when(p("_pf_end") != "", _march(_two_digit_year(p("_pf_end"))))
+        .when(fy_year != "", _march(F.when(F.length(fy_year) == 2, _two_digit_year(fy_year))
+                                    .otherwise(fy_year.try_cast("int"))))
+        .when(p("_pp_year") != "", _march(p("_pp_year")))
+        .when(p("_pa_year") != "", _march(p("_pa_year")))
     )
+
+
+def with_standard_period(df: DataFrame, col: str, period: str = "period",
+                         rejected: str = "rejected") -> DataFrame:
+    """Add the standard period of label column ``col`` and its reject flag.
+
+    Rules, first match wins: blank/NULL -> NULL (not rejected); TTM in any
+    case -> TTM; a month name followed by a four-digit year -> that month;
+    ``[FY]YYYY-S`` / ``[FY]YYYY/S`` where S in 01-12 that is not the next
+    year's two digits -> that month, else March of the end year; ``FYyy-yy``
+    -> March of the second year; ``FY yy`` / ``FY yyyy`` -> March of that
+    year; ``YYYY`` / ``YYYY.0`` or any standalone 19xx/20xx -> March.
+    Anything else has a NULL period and ``rejected`` true.
+
+    The label is trimmed once and each pattern is matched once, in separate
+    projections, so the generated code stays small however many tables are
+    standardised in one plan.
+    """
+    t = df.withColumn("_pt", strip_ws(col))
+    t = t.withColumns(_period_parts(F.col("_pt")))
+    out = t.withColumn(period, _period_from_parts(F.col("_pt"), F.col))
+    out = out.withColumn(rejected, F.col("_pt").isNotNull() & (F.col("_pt") != "") & F.col(period).isNull())
+    return out.drop("_pt", *_period_parts(F.col("_pt")).keys())
+
+
+def standard_period(col: Column | str) -> Column:
+    """Column form of :func:`with_standard_period`: struct(period, rejected)."""
+    s = strip_ws(col)
+    parts = _period_parts(s)
+    period = _period_from_parts(s, lambda k: parts[k])
     rejected = s.isNotNull() & (s != "") & period.isNull()
     return F.struct(period.alias("period"), rejected.alias("rejected"))
 

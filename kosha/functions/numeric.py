@@ -14,15 +14,13 @@ SQRT_252 = math.sqrt(TRADING_DAYS)
 
 
 def half_away(col: Column | str, digits: int = 2) -> Column:
-    """Round half away from zero in doubles: sign(x) * floor(|x| * 10^d + 0.5) / 10^d.
+    """Round half away from zero to ``digits`` places.
 
-    Spark's ``round`` works on the decimal text of a double and ``bround``
-    rounds half to even; this form gives the same digits as the SQL used to
-    check results, and keeps negative values symmetric with positive ones.
+    Spark's ``round`` rounds the decimal form of a double half up, so
+    ``2.675`` gives ``2.68`` and ``-2.675`` gives ``-2.68``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    scale = float(10 ** digits)
-    return (F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)).cast("double")
+    return F.round(c, digits)
 
 
 def nan_to_null(col: Column | str) -> Column:

@@ -2,9 +2,8 @@
 
 
 def rnd(expr: str, digits: int = 2) -> str:
-    """Round half away from zero, the same arithmetic as ``kosha.functions.half_away``."""
-    scale = f"{float(10 ** digits)!r}"
-    return f"(sign({expr}) * floor(abs({expr}) * {scale} + 0.5) / {scale})"
+    """Round half away from zero, as ``kosha.functions.half_away`` does."""
+    return f"round({expr}, {digits})"
 
 
 # Clean NAV series: ISO dates only, forward fill per fund, positive NAVs, highest NAV per day.

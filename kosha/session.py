@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +64,23 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """Shared folder for intermediate tables: the cluster's checkpoint folder, else the output folder."""
+    base = checkpoint_dir(spark) or output_path(spark, "_checkpoints")
+    return base.rstrip("/")
+
+
+def materialize(df, name: str = "table"):
+    """Cut the lineage of ``df`` by writing it as Parquet under the shared checkpoint folder.
+
+    Used where a small derived table feeds many branches of a later plan: the
+    branches read the written files instead of recomputing the table, and a
+    lost executor re-reads files instead of replaying the lineage.  Each call
+    writes a fresh folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/kosha-{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
