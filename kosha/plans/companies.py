@@ -388,3 +388,243 @@ def peer_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Company to peer pairs per peer group, with names."""
     ld = Companies(spark, root).load
     return peers.peer_pairs(ld["peer_groups"], ld["companies"])
+
+
+# ------------------------------------------------------------------ reference SQL
+from kosha.plans.sql_parts import (company_load_ctes, company_metric_ctes, growth_cte,  # noqa: E402
+                                   period_ctes, ticker_sql)
+
+STANDARDIZE_TICKERS_SQL = f"""
+SELECT raw_id, {ticker_sql('raw_id')} AS ticker FROM (
+  SELECT id AS raw_id FROM companies UNION SELECT company_id FROM profit_loss
+  UNION SELECT company_id FROM balance_sheet UNION SELECT company_id FROM cash_flow)"""
+
+STANDARDIZE_PERIODS_SQL = "WITH " + period_ctes("p", """(
+  SELECT year AS raw_year FROM profit_loss UNION SELECT year FROM balance_sheet UNION SELECT year FROM cash_flow)""",
+                                                "raw_year") + "\nSELECT raw_year, period, rejected FROM p"
+
+_AUDIT_TABLES = {"companies": ("id", None), "company_sectors": ("company_id", None),
+                 "peer_groups": ("company_id", "peer_group_name"), "profit_loss": ("company_id", "year"),
+                 "balance_sheet": ("company_id", "year"), "cash_flow": ("company_id", "year"),
+                 "valuations": ("company_id", "year")}
+
+
+def _audit_sql() -> str:
+    rows = []
+    for t, (k, k2) in _AUDIT_TABLES.items():
+        bad = f"{k} IS NULL" + (f" OR {k2} IS NULL" if k2 else "")
+        kept = f"l_{t}" if t == "companies" else f"d_{t}"
+        rows.append(f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM std_{t}) AS rows_read,
+  (SELECT count(*) FROM l_{t}) AS rows_loaded, (SELECT count(*) FROM std_{t} WHERE {bad}) AS bad_key,
+  (SELECT count(*) FROM std_{t} WHERE NOT ({bad})) - (SELECT count(*) FROM {kept}) AS duplicate,
+  (SELECT count(*) FROM {kept}) - (SELECT count(*) FROM l_{t}) AS orphan""")
+    return "WITH " + company_load_ctes() + ",\naudit AS (" + "\nUNION ALL\n".join(rows) + ")"
+
+
+LOAD_AUDIT_SQL = _audit_sql() + "\nSELECT * FROM audit"
+COMPANY_WAREHOUSE_LOAD_SQL = _audit_sql() + """
+SELECT table_name, rows_read, rows_loaded, rows_read - rows_loaded AS rows_rejected FROM audit"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, count(*) AS orphan_rows, count(DISTINCT k) AS orphan_companies FROM (
+  SELECT {ticker_sql('company_id')} AS k FROM {t}) WHERE k IS NOT NULL
+  AND k NOT IN (SELECT {ticker_sql('id')} FROM companies WHERE {ticker_sql('id')} IS NOT NULL)"""
+                                                  for t in ("company_sectors", "peer_groups", "profit_loss",
+                                                            "balance_sheet", "cash_flow", "valuations"))
+
+_M = "WITH " + company_metric_ctes()
+
+RATIO_CORE_SQL = _M + """
+SELECT company_id, year, net_margin, op_margin, roe, roce, roa, debt_to_equity, leverage_flag, interest_coverage,
+       icr_label, net_debt, asset_turnover FROM metrics"""
+
+CASH_FLOW_KPIS_SQL = _M + """
+SELECT company_id, year, fcf, capex, cfo_quality, cfo_quality_label, capex_intensity, capex_label, fcf_conversion,
+       allocation_pattern FROM metrics"""
+
+QUALITY_POINTS_SQL = _M + "\nSELECT company_id, year, score FROM metrics"
+
+GROWTH_PANEL_SQL = "WITH " + company_load_ctes() + ",\n" + growth_cte() + "\nSELECT * FROM growth"
+
+CFO_QUALITY_AVERAGE_SQL = "WITH " + company_load_ctes() + """,
+a AS (SELECT p.company_id, avg(CASE WHEN p.net_profit <> 0 THEN c.operating_activity / p.net_profit END) AS q
+      FROM l_profit_loss p LEFT JOIN l_cash_flow c USING (company_id, year) GROUP BY 1)
+SELECT company_id, q AS avg_cfo_quality,
+       CASE WHEN q IS NULL THEN '' WHEN q > 1 THEN 'High Quality' WHEN q >= 0.5 THEN 'Moderate'
+            ELSE 'Accrual Risk' END AS label FROM a"""
+
+_SIGN = "CASE WHEN {c} IS NULL THEN NULL WHEN {c} >= 0 THEN '+' ELSE '-' END"
+CAPITAL_ALLOCATION_SQL = "WITH " + company_load_ctes() + f""",
+s AS (SELECT company_id, year, {_SIGN.format(c='operating_activity')} AS cfo_sign,
+             {_SIGN.format(c='investing_activity')} AS cfi_sign, {_SIGN.format(c='financing_activity')} AS cff_sign
+      FROM l_cash_flow)
+SELECT *, CASE WHEN cfo_sign IS NULL OR cfi_sign IS NULL OR cff_sign IS NULL THEN 'Unknown'
+  ELSE CASE cfo_sign || cfi_sign || cff_sign
+    WHEN '+--' THEN 'Reinvestor' WHEN '++-' THEN 'Liquidating Assets' WHEN '-++' THEN 'Distress Signal'
+    WHEN '--+' THEN 'Growth Funded by Debt' WHEN '+++' THEN 'Cash Accumulator' WHEN '---' THEN 'Pre-Revenue'
+    WHEN '+-+' THEN 'Mixed' WHEN '-+-' THEN 'Restructuring' END END AS pattern FROM s"""
+
+MARGIN_RECONCILIATION_SQL = _M + """
+SELECT m.company_id, m.year, m.op_margin AS computed, p.opm_percentage AS reported,
+       m.op_margin - p.opm_percentage AS difference
+FROM metrics m JOIN l_profit_loss p USING (company_id, year)
+WHERE abs(m.op_margin - p.opm_percentage) > 1"""
+
+RETURN_RECONCILIATION_SQL = _M + """,
+latest AS (SELECT company_id, max(year) AS year FROM metrics WHERE year <> 'TTM' GROUP BY 1),
+r AS (SELECT m.company_id, m.year, m.roe, m.roce FROM metrics m JOIN latest USING (company_id, year)),
+long AS (SELECT r.company_id, r.year, 'ROE' AS metric, r.roe AS computed, c.roe_percentage AS stated
+         FROM r JOIN l_companies c ON c.id = r.company_id
+         UNION ALL
+         SELECT r.company_id, r.year, 'ROCE', r.roce, c.roce_percentage FROM r JOIN l_companies c ON c.id = r.company_id)
+SELECT *, CASE WHEN metric = 'ROE' AND stated < 1 THEN 'data source issue' ELSE 'version difference' END AS reason
+FROM long WHERE abs(computed - stated) > 5"""
+
+BALANCE_DISCREPANCIES_SQL = "WITH " + company_load_ctes() + """
+SELECT company_id, year, total_assets, equity_capital + reserves + borrowings + other_liabilities AS liabilities_sum,
+       total_assets - (equity_capital + reserves + borrowings + other_liabilities) AS gap
+FROM l_balance_sheet WHERE abs(total_assets - (equity_capital + reserves + borrowings + other_liabilities)) > 1
+ORDER BY abs(gap) DESC"""
+
+UNIFIED_STATEMENTS_SQL = "WITH " + company_load_ctes() + """
+SELECT p.company_id, p.year, p.sales, p.net_profit, b.total_assets, b.borrowings, c.operating_activity,
+       c.net_cash_flow
+FROM l_profit_loss p JOIN l_balance_sheet b USING (company_id, year) JOIN l_cash_flow c USING (company_id, year)"""
+
+COMPANIES_BY_SECTOR_SQL = "WITH " + company_load_ctes() + """
+SELECT trim(s.broad_sector) AS broad_sector, count(*) AS companies
+FROM l_companies c LEFT JOIN l_company_sectors s ON s.company_id = c.id GROUP BY 1"""
+
+_PERIODS = "WITH " + company_load_ctes() + """,
+pc AS (SELECT c.id AS company_id, count(p.year) AS periods
+       FROM l_companies c LEFT JOIN l_profit_loss p ON p.company_id = c.id GROUP BY 1)"""
+HISTORY_COVERAGE_SQL = _PERIODS + "\nSELECT * FROM pc ORDER BY periods, company_id LIMIT 10"
+SHORT_HISTORY_SQL = _PERIODS + "\nSELECT * FROM pc WHERE periods >= 1 AND periods < 5"
+
+TOP_MARGINS_SQL = "WITH " + company_load_ctes() + """
+SELECT p.company_id, p.year, c.company_name, round(p.operating_profit / p.sales * 100, 2) AS margin
+FROM l_profit_loss p LEFT JOIN l_companies c ON c.id = p.company_id
+WHERE p.sales > 0 AND p.operating_profit IS NOT NULL ORDER BY margin DESC, p.company_id, p.year LIMIT 5"""
+
+QUALITY_PREVIEW_SQL = _M + """
+SELECT DISTINCT company_id, roe, debt_to_equity FROM metrics
+WHERE year <> 'TTM' AND roe > 15 AND debt_to_equity < 1 ORDER BY roe DESC"""
+
+PEER_PAIRS_SQL = "WITH " + company_load_ctes() + """
+SELECT a.peer_group_name, a.company_id, b.company_id AS peer_id, ca.company_name, cb.company_name AS peer_name
+FROM l_peer_groups a JOIN l_peer_groups b ON a.peer_group_name = b.peer_group_name AND a.company_id <> b.company_id
+LEFT JOIN l_companies ca ON ca.id = a.company_id LEFT JOIN l_companies cb ON cb.id = b.company_id"""
+
+_FRAME = _M + ",\n" + growth_cte() + """,
+frame AS (
+  SELECT m.*, g.sales_cagr_3y, g.sales_cagr_5y, g.net_profit_cagr_5y, g.eps_cagr_5y,
+         v.pe_ratio, v.pb_ratio, v.dividend_yield_pct, pr.debt_to_equity AS prior_debt_to_equity, c.company_name
+  FROM metrics m
+  LEFT JOIN growth g USING (company_id, year)
+  LEFT JOIN l_valuations v USING (company_id, year)
+  LEFT JOIN metrics pr ON pr.company_id = m.company_id AND pr.fy = m.fy - 1 AND pr.fy_month = m.fy_month
+  LEFT JOIN l_companies c ON c.id = m.company_id
+  WHERE m.year = '2024-03')"""
+
+SCREEN_UNIVERSE_SQL = _FRAME + """
+SELECT company_id, company_name, broad_sector, sales, roe, debt_to_equity, interest_coverage, icr_label, fcf,
+       pe_ratio, pb_ratio, dividend_yield_pct FROM frame"""
+
+
+def _score_sql() -> str:
+    ms = {"roe": 0.15, "roce": 0.10, "net_margin": 0.10, "fcf": 0.15, "cfo_quality": 0.10, "sales_cagr_5y": 0.10,
+          "net_profit_cagr_5y": 0.10, "debt_to_equity": 0.10, "interest_coverage": 0.05}
+    bounds = ", ".join(f"quantile_cont(coalesce({m}, 0), 0.1) AS lo_{m}, quantile_cont(coalesce({m}, 0), 0.9) AS hi_{m}, "
+                       f"count({m}) AS n_{m}" for m in ms)
+    terms, used = [], []
+    for m, w in ms.items():
+        v = f"coalesce({m}, 0)"
+        sc = f"(CASE WHEN hi_{m} = lo_{m} THEN 50.0 ELSE (least(greatest({v}, lo_{m}), hi_{m}) - lo_{m}) / (hi_{m} - lo_{m}) * 100 END)"
+        if m == "debt_to_equity":
+            sc = f"(100 - {sc})"
+        terms.append(f"CASE WHEN n_{m} > 0 THEN {sc} * {w} ELSE 0 END")
+        used.append(f"CASE WHEN n_{m} > 0 THEN {w} ELSE 0 END")
+    return f""",
+b AS (SELECT {bounds} FROM frame),
+scores AS (
+  SELECT company_id, round((0.05 * CASE WHEN coalesce(fcf, -1) > 0 THEN 100.0 ELSE 0.0 END + {' + '.join(terms)})
+                           / (0.05 + {' + '.join(used)}), 2) AS score
+  FROM frame, b)"""
+
+
+WINSORIZED_SCORE_SQL = _FRAME + _score_sql() + "\nSELECT * FROM scores"
+
+STOCK_SCREEN_SQL = _FRAME + _score_sql() + """
+SELECT f.company_id, f.company_name, s.score FROM frame f LEFT JOIN scores s USING (company_id)
+WHERE f.roe >= 15 AND (f.debt_to_equity <= 1 OR coalesce(lower(f.broad_sector) LIKE '%financ%', false))
+  AND f.fcf >= 0 AND f.sales_cagr_5y >= 10"""
+
+THRESHOLD_FLAGS_SQL = _FRAME + """,
+hits AS (SELECT * FROM frame WHERE roe >= 15 AND (debt_to_equity <= 1 OR coalesce(lower(broad_sector) LIKE '%financ%', false))
+  AND fcf >= 0 AND sales_cagr_5y >= 10),
+long AS (
+  SELECT company_id, 'roe_min' AS filter, roe AS value, roe >= 15 AS passed FROM hits
+  UNION ALL SELECT company_id, 'de_max', debt_to_equity, debt_to_equity <= 1 FROM hits
+  UNION ALL SELECT company_id, 'fcf_min', fcf, fcf >= 0 FROM hits
+  UNION ALL SELECT company_id, 'revenue_cagr_5yr_min', sales_cagr_5y, sales_cagr_5y >= 10 FROM hits)
+SELECT * FROM long WHERE value IS NOT NULL"""
+
+_FIN = "coalesce(lower(broad_sector) LIKE '%financ%', false)"
+_PRESETS_SQL = {
+    "quality_compounder": f"roe >= 15 AND (debt_to_equity <= 1 OR {_FIN}) AND fcf >= 0 AND sales_cagr_5y >= 10",
+    "value_pick": f"pe_ratio <= 25 AND pb_ratio <= 5 AND (debt_to_equity <= 2 OR {_FIN}) AND dividend_yield_pct >= 0.5",
+    "growth_accelerator": f"net_profit_cagr_5y >= 20 AND sales_cagr_5y >= 15 AND (debt_to_equity <= 2 OR {_FIN})",
+    "dividend_champion": "dividend_yield_pct >= 2 AND dividend_payout <= 80 AND fcf >= 0",
+    "debt_free_blue_chip": f"(debt_to_equity <= 0.01 OR {_FIN}) AND roe >= 12 AND sales >= 5000",
+    "turnaround_watch": "sales_cagr_3y >= 10 AND fcf >= 0 AND (prior_debt_to_equity IS NULL "
+                        "OR coalesce(debt_to_equity < prior_debt_to_equity, false))",
+}
+SCREENER_PRESETS_SQL = _FRAME + ",\nhits AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS preset, company_id FROM frame WHERE coalesce({cond}, false)"
+    for n, cond in _PRESETS_SQL.items()) + "),\nnames AS (" + " UNION ALL ".join(
+    f"SELECT '{n}' AS preset" for n in _PRESETS_SQL) + """),
+counts AS (SELECT preset, count(*) AS hits FROM hits GROUP BY 1)
+SELECT n.preset, h.company_id, coalesce(c.hits, 0) AS hits,
+       CASE WHEN coalesce(c.hits, 0) BETWEEN 5 AND 50 THEN 'OK' ELSE 'WARN' END AS status
+FROM names n LEFT JOIN hits h USING (preset) LEFT JOIN counts c USING (preset)"""
+
+_PEER_METRICS = ["roe", "roce", "net_margin", "debt_to_equity", "fcf", "net_profit_cagr_5y", "sales_cagr_5y",
+                 "eps_cagr_5y", "interest_coverage", "asset_turnover"]
+_PM = _M + ",\n" + growth_cte() + """,
+pm AS (SELECT m.*, g.* EXCLUDE (company_id, year), m.score AS quality_score FROM metrics m
+       LEFT JOIN growth g USING (company_id, year) WHERE m.year = '2024-03'),
+mem AS (SELECT g.peer_group_name, g.is_benchmark, pm.* FROM l_peer_groups g JOIN pm USING (company_id))"""
+
+
+def _long(metrics) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT peer_group_name, company_id, is_benchmark, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM mem"
+        for m in metrics)
+
+
+_PCT = _PM + ",\nlong AS (" + _long(_PEER_METRICS) + """),
+k AS (SELECT *, CASE WHEN metric = 'debt_to_equity' THEN -value ELSE value END AS key FROM long),
+r AS (SELECT *, count(value) OVER (PARTITION BY peer_group_name, metric) AS n,
+             rank() OVER (PARTITION BY peer_group_name, metric ORDER BY key NULLS LAST)
+             + (count(*) OVER (PARTITION BY peer_group_name, metric, key) - 1) / 2.0 AS avg_rank FROM k),
+pct AS (SELECT company_id, peer_group_name, metric, '2024-03' AS year, value,
+               CASE WHEN n <= 1 THEN 0.5 WHEN value IS NOT NULL THEN round((avg_rank - 1) / (n - 1), 4) END
+                 AS percentile_rank, is_benchmark FROM r)"""
+
+PEER_PERCENTILES_SQL = _PCT + "\nSELECT * EXCLUDE (is_benchmark) FROM pct"
+
+PEER_COMPARISON_SQL = _PCT + """
+SELECT peer_group_name, company_id, metric, value, percentile_rank, CAST(is_benchmark AS INTEGER) AS is_benchmark,
+       CASE WHEN percentile_rank IS NULL THEN NULL WHEN percentile_rank >= 0.75 THEN 'Top'
+            WHEN percentile_rank >= 0.25 THEN 'Middle' ELSE 'Bottom' END AS band FROM pct
+UNION ALL
+SELECT peer_group_name, 'MEDIAN', metric, quantile_cont(value, 0.5), NULL, NULL, NULL FROM pct GROUP BY 1, 3"""
+
+PEER_PROFILE_SQL = _PM + ",\nlong AS (" + _long(["roe", "roce", "net_margin", "debt_to_equity", "fcf",
+                                                  "net_profit_cagr_5y", "sales_cagr_5y", "quality_score"]) + """),
+p AS (SELECT *, avg(value) OVER (PARTITION BY peer_group_name, metric) AS gm FROM long),
+q AS (SELECT *, value / (1.5 * greatest(abs(value), coalesce(abs(gm), 1), 1)) AS rr FROM p)
+SELECT peer_group_name, company_id, metric,
+       CASE WHEN value IS NULL THEN 0.0
+            ELSE least(greatest(CASE WHEN metric = 'debt_to_equity' THEN (1 - rr) * 100 ELSE rr * 100 END, 0), 100)
+       END AS scaled FROM q"""
