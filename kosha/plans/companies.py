@@ -23,6 +23,22 @@ c = F.col
 DEFAULT_PERIOD = "2024-03"
 
 
+class MaterializedTables(dict):
+    """Loaded tables written out on first use, so later plans read files, not the load's lineage."""
+
+    def __init__(self, plans: dict[str, DataFrame]):
+        super().__init__()
+        self._plans = plans
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if not dict.__contains__(self, name):
+            dict.__setitem__(self, name, materialize(self._plans[name], name))
+        return dict.__getitem__(self, name)
+
+    def items(self):
+        return [(n, self[n]) for n in self._plans]
+
+
 class Companies:
     """Lazily built stages of the company jobs over one table folder."""
 
@@ -35,7 +51,7 @@ class Companies:
     def load(self) -> warehouse.CompanyLoad:
         ld = warehouse.load_companies({n: self.tables[n] for n in COMPANY_TABLES})
         if self.checkpoint:
-            ld.loaded = {n: materialize(df, n) for n, df in ld.loaded.items()}
+            ld.loaded = MaterializedTables(ld.loaded)
         return ld
 
     @cached_property

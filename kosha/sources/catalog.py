@@ -1,0 +1,48 @@
+"""A catalog of named header-CSV files in one folder, and an inventory of it."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def scan_catalog(spark: SparkSession, root: str, manifest: Mapping[str, str],
+                 schemas: Mapping[str, T.StructType] | None = None, strict: bool = True) -> dict[str, DataFrame]:
+    """Read the header CSVs named in ``manifest`` (dataset -> file name).
+
+    Strict mode fails on a missing file; lenient mode skips it.  A declared
+    schema, when given, is applied instead of inference.
+    """
+    out = {}
+    for name, file in manifest.items():
+        path = f"{root.rstrip('/')}/{file}"
+        if not _exists(spark, path):
+            if strict:
+                raise FileNotFoundError(path)
+            continue
+        reader = spark.read.option("header", True)
+        if schemas and name in schemas:
+            reader = reader.schema(schemas[name])
+        out[name] = reader.csv(path)
+    return out
+
+
+def source_inventory(spark: SparkSession, root: str, manifest: Mapping[str, str]) -> DataFrame:
+    """Dataset, file name, whether it exists and its size in KB (file contents are not read)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+             .select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "length"))
+    sizes = files.groupBy("file_name").agg(F.sum("length").alias("_bytes"))
+    wanted = spark.createDataFrame(list(manifest.items()), "dataset string, file_name string")
+    return wanted.join(sizes, "file_name", "left").select(
+        "dataset", "file_name", F.col("_bytes").isNotNull().alias("exists"),
+        F.round(F.col("_bytes") / 1024.0, 2).alias("size_kb"))
