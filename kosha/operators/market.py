@@ -96,7 +96,7 @@ def monthly_close(index: DataFrame, tx: DataFrame, index_name: str = "IDX 100")
     """Last close per month of one index beside that month's SIP inflow, every month of the span."""
     closes = (index.where((F.col("index_name") == index_name) & F.col("close_value").isNotNull())
               .groupBy(F.trunc("date", "month").alias("month"))
-              .agg(F.max_by("close_value", "date").alias("close")))
+              .agg(F.max_by("close_value", F.struct("date", "close_value")).alias("close")))
     sips = (tx.where(F.col("transaction_type") == "SIP")
             .groupBy(F.trunc("transaction_date", "month").alias("month"))
             .agg(F.sum("amount_inr").cast("long").alias("sip_inflow")))

@@ -26,8 +26,13 @@ def _cum(key, date) -> Window:
 
 def with_returns(series: DataFrame, key: str = "amfi_code", date: str = "nav_date",
                  value: str = "nav", out: str = "r") -> DataFrame:
-    """Add ``value / previous value - 1`` against the series' own previous row (NULL on the first)."""
-    prev = F.lag(value).over(_w(key, date))
+    """Add ``value / previous value - 1`` against the series' own previous row (NULL on the first).
+
+    Rows are ordered by date, then value, so two different values on one date
+    (possible in raw index closes) still give one fixed order.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    prev = F.lag(value).over(Window.partitionBy(*keys).orderBy(date, value))
     return series.withColumn(out, F.try_divide(F.col(value), prev) - F.lit(1.0))
 
 
@@ -82,7 +87,8 @@ def rebase(series: DataFrame, start: Column, key: str, date: str, value: str,
            out: str = "rebased") -> DataFrame:
     """Rows dated on or after ``start``: value over the series' first such value, times 100."""
     kept = series.where(F.col(date) >= start)
-    first = F.first(value).over(_w(key, date).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = F.first(value).over(Window.partitionBy(key).orderBy(date, value)
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return kept.withColumn(out, F.col(value) / first * 100.0)
 
 

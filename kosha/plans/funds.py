@@ -304,7 +304,7 @@ series AS (SELECT CAST(amfi_code AS VARCHAR) AS series, nav_date AS date, nav AS
 st AS (SELECT CAST(max(d) - INTERVAL 3 YEAR AS DATE) AS s FROM
        (SELECT nav_date AS d FROM clean_nav UNION ALL SELECT date FROM idx)),
 kept AS (SELECT series.* FROM series, st WHERE date >= st.s)
-SELECT series, date, value / first_value(value) OVER (PARTITION BY series ORDER BY date) * 100 AS rebased
+SELECT series, date, value / first_value(value) OVER (PARTITION BY series ORDER BY date, value) * 100 AS rebased
 FROM kept"""
 
 

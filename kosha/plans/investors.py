@@ -252,7 +252,7 @@ def monthly_index_close(spark: SparkSession, root: str, index_name: str = "IDX 1
 
 
 MONTHLY_INDEX_CLOSE_SQL = "WITH" + CLEAN_TX_CTE + r""",
-c AS (SELECT date_trunc('month', date)::DATE AS month, arg_max(close_value, date) AS close
+c AS (SELECT date_trunc('month', date)::DATE AS month, arg_max(close_value, (date, close_value)) AS close
       FROM index_history WHERE index_name = 'IDX 100' AND close_value IS NOT NULL GROUP BY 1),
 s AS (SELECT date_trunc('month', transaction_date)::DATE AS month, CAST(sum(amount_inr) AS BIGINT) AS sip_inflow
       FROM clean_tx WHERE transaction_type = 'SIP' GROUP BY 1),

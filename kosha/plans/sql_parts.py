@@ -26,7 +26,7 @@ clean_nav AS (
 NAV_RETURNS_CTE = CLEAN_NAV_CTE + r""",
 nav_r AS (
   SELECT amfi_code, nav_date, nav,
-         nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY nav_date) - 1 AS r
+         nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY nav_date, nav) - 1 AS r
   FROM clean_nav),
 fund_returns AS (SELECT amfi_code, nav_date, r FROM nav_r WHERE r IS NOT NULL)"""
 
@@ -63,7 +63,7 @@ def index_returns_cte(name: str, benchmark: str) -> str:
                  WHERE close_value IS NOT NULL AND index_name = '{benchmark}'),
 {name} AS (
   SELECT date, b FROM (
-    SELECT date, close_value / lag(close_value) OVER (ORDER BY date) - 1 AS b FROM {name}_closes)
+    SELECT date, close_value / lag(close_value) OVER (ORDER BY date, close_value) - 1 AS b FROM {name}_closes)
   WHERE b IS NOT NULL)"""
 
 
