@@ -152,3 +152,20 @@ def industry_kpis(tx: DataFrame, funds: DataFrame) -> DataFrame:
                       F.col("_l.sip_inflow").cast("long").alias("latest_sip_inflow"),
                       F.col("_l.accounts").alias("active_sip_accounts"), "folios", "schemes",
                       "fund_houses")
+
+
+def compare_indices(index: DataFrame, names: list[str]) -> DataFrame:
+    """Indices side by side: one row per date of any index, one column per index name.
+
+    ``names`` is the explicit column list (a short list of index names), so the
+    pivot needs no pass of its own to find its columns.  Where an index has two
+    closes on a date the higher is shown.
+    """
+    return (index.where(F.col("close_value").isNotNull()).groupBy("date")
+            .pivot("index_name", names).agg(F.max("close_value")))
+
+
+def unpivot_series(wide: DataFrame, names: list[str], date: str = "date") -> DataFrame:
+    """Inverse of :func:`compare_indices`: ``(date, index_name, close_value)`` rows, NULL cells dropped."""
+    long = wide.unpivot([date], names, "index_name", "close_value")
+    return long.where(F.col("close_value").isNotNull())

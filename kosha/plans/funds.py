@@ -9,7 +9,7 @@ from kosha.operators import cleaning, risk
 from kosha.operators import timeseries as ts
 from kosha.plans.sql_parts import (CLEAN_NAV_CTE, FUND_DIM_CTE, NAV_RETURNS_CTE, index_returns_cte,
                                    rnd)
-from kosha.session import output_path
+from kosha.session import materialize, output_path
 from kosha.sources import sinks
 from kosha.sources.tables import Tables
 
@@ -125,7 +125,8 @@ def fund_scorecard(spark: SparkSession, root: str) -> DataFrame:
     Writes ``fund_scorecard`` (sorted by Sharpe) and ``var_cvar_report`` as CSV
     under the session's output folder and returns the scorecard.
     """
-    card = scorecard_of(spark, root)
+    card = materialize(scorecard_of(spark, root), "fund_scorecard")
+    card = card.orderBy(F.col("sharpe_ratio").desc(), F.col("amfi_code"))
     sinks.write_csv(card, output_path(spark, "reports", "fund_scorecard"))
     sinks.write_csv(card.select("amfi_code", "scheme_name", "var_95_pct", "cvar_pct"),
                     output_path(spark, "reports", "var_cvar_report"))
@@ -537,3 +538,19 @@ rk AS (SELECT *,
   FROM base)
 SELECT amfi_code, cagr_3y, sharpe, alpha, expense_ratio_pct, max_drawdown,
        100 * (0.30 * r1 + 0.25 * r2 + 0.20 * r3 + 0.15 * r4 + 0.10 * r5) AS score FROM rk"""
+
+
+def compare_indices(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Index closes side by side on the union of their dates (default: every index)."""
+    from kosha.operators import market
+    index = cleaning.clean_index(Tables(spark, root).index_history)
+    if names is None:
+        names = sorted(r["index_name"] for r in index.select("index_name").distinct().collect())
+    return market.compare_indices(index, names)
+
+
+def source_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Expected raw table files of a folder: whether each exists and its size in KB."""
+    from kosha.sources.catalog import source_inventory as inventory
+    from kosha.sources.tables import SCHEMAS
+    return inventory(spark, root, {n: f"{n}.parquet" for n in SCHEMAS})
