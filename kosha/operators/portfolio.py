@@ -21,9 +21,11 @@ NORMAL_QUANTILES = {5: -1.6448536269514722, 10: -1.2815515655446004, 50: 0.0,
 
 def complete_date_returns(returns: DataFrame, chosen: DataFrame) -> DataFrame:
     """Returns of the chosen funds on the dates where every chosen fund has one."""
+    from kosha.operators.investors import attach_scalars
     picked = returns.join(F.broadcast(chosen.select("amfi_code")), "amfi_code", "left_semi")
-    k = chosen.count()
-    full = picked.groupBy("nav_date").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == k)
+    k = chosen.agg(F.count_distinct("amfi_code").alias("_k"))
+    per_date = picked.groupBy("nav_date").agg(F.count(F.lit(1)).alias("_n"))
+    full = attach_scalars(per_date, k).where(F.col("_n") == F.col("_k"))
     return picked.join(full.select("nav_date"), "nav_date", "left_semi")
 
 

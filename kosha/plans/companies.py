@@ -101,28 +101,40 @@ def standardize_periods(spark: SparkSession, root: str) -> DataFrame:
 def company_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Whole company load, written under ``company/`` in the output folder.
 
-    Writes the issue log of the key, statement and company rules (computed on
-    standardised rows before deduplication), then the seven loaded tables
-    (statements with ``fy`` and ``fy_month``), checks that no written child row
-    lacks its company, and returns rows read, loaded and rejected per table.
+    Writes the seven loaded tables (statements with ``fy`` and ``fy_month``),
+    then the issue log of the key, statement and company rules (computed on
+    standardised rows before deduplication, the leverage rule on the written
+    tables), checks that no written child row lacks its company, and returns
+    rows read, loaded and rejected per table.
     """
-    co = Companies(spark, root)
+    from pyspark.sql import Observation
+    co = Companies(spark, root, checkpoint=False)
     ld = co.load
+    loaded_rows = {}
+    for name in COMPANY_TABLES:
+        obs = Observation(name)
+        sinks.replace_table(ld.loaded[name].observe(obs, F.count(F.lit(1)).alias("rows")),
+                            output_path(spark, "company", name))
+        loaded_rows[name] = obs.get["rows"]
+    written = {n: spark.read.parquet(output_path(spark, "company", n)) for n in COMPANY_TABLES}
+    ld.loaded = written
     issues = (company_rules.key_rules(ld.standardized)
               .unionByName(company_rules.statement_rules(ld.standardized))
               .unionByName(company_rules.company_rules(ld.standardized["companies"], co.metrics)))
     sinks.replace_table(issues, output_path(spark, "company", "issue_log"))
-    for name in COMPANY_TABLES:
-        sinks.replace_table(ld[name], output_path(spark, "company", name))
-    written = {n: spark.read.parquet(output_path(spark, "company", n)) for n in COMPANY_TABLES}
     fk = warehouse.foreign_key_violations({n: written[n] for n in warehouse.CHILD_TABLES},
                                           written["companies"], standardize_ids=False)
     bad = fk.where(c("orphan_rows") > 0).count()
     if bad:
         raise RuntimeError(f"{bad} written company tables hold rows without a company")
-    audit = ld.audit()
-    return audit.select("table_name", "rows_read", "rows_loaded",
-                        (c("rows_read") - c("rows_loaded")).alias("rows_rejected"))
+    parts = [ld.raw[n].agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"), "rows_read")
+             for n in COMPANY_TABLES]
+    reads = parts[0]
+    for p in parts[1:]:
+        reads = reads.unionByName(p)
+    loaded = spark.createDataFrame(list(loaded_rows.items()), "table_name string, rows_loaded long")
+    return reads.join(loaded, "table_name").select(
+        "table_name", "rows_read", "rows_loaded", (c("rows_read") - c("rows_loaded")).alias("rows_rejected"))
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:

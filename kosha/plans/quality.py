@@ -282,17 +282,20 @@ def fund_star_load(spark: SparkSession, root: str) -> DataFrame:
     """Read, clean and write the fund star schema; report rows read and written per table.
 
     Tables are written as Parquet under ``fund_star/<table>`` in the output
-    folder, replacing earlier runs; the written counts are read back from them.
+    folder, replacing earlier runs.  Written rows are counted while writing
+    (an observed metric of the write itself), and the raw counts come from
+    one job over the Parquet footers.
     """
+    from pyspark.sql import Observation
     t = Tables(spark, root)
-    rows = []
+    written = {}
     for name, df in star_schema(t).items():
-        path = output_path(spark, "fund_star", name)
-        sinks.replace_table(df, path)
-        read = t[STAR_TABLES[name]].count()
-        written = spark.read.parquet(path).count()
-        rows.append((name, read, written))
-    return spark.createDataFrame(rows, "table_name string, rows_read long, rows_written long")
+        obs = Observation(name)
+        sinks.replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), output_path(spark, "fund_star", name))
+        written[name] = obs.get["rows"]
+    read = profiling.table_row_counts({name: t[src] for name, src in STAR_TABLES.items()})
+    counts = spark.createDataFrame(list(written.items()), "table_name string, rows_written long")
+    return read.withColumnRenamed("rows", "rows_read").join(counts, "table_name")
 
 
 FUND_STAR_LOAD_SQL = "WITH" + CLEAN_NAV_CTE + "," + CLEAN_TX_CTE + "," + FUND_DIM_CTE + r"""
