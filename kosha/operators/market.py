@@ -169,3 +169,34 @@ def unpivot_series(wide: DataFrame, names: list[str], date: str = "date") -> Dat
     """Inverse of :func:`compare_indices`: ``(date, index_name, close_value)`` rows, NULL cells dropped."""
     long = wide.unpivot([date], names, "index_name", "close_value")
     return long.where(F.col("close_value").isNotNull())
+
+
+def house_aum_series(tx: DataFrame, funds: DataFrame) -> DataFrame:
+    """Stand-in AUM per fund house and month: the running sum of its monthly net flows.
+
+    Flows are reduced to one row per house and month before the running sum,
+    whose window per house is bounded by the number of months.
+    """
+    flows = fund_flows(tx, F.trunc("transaction_date", "month"), "month")
+    dim = fund_dimension(funds).select("amfi_code", "fund_house")
+    monthly = flows.join(dim, "amfi_code").groupBy("fund_house", "month").agg(F.sum("net_flow").alias("_f"))
+    w = Window.partitionBy("fund_house").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select("fund_house", "month", F.sum("_f").over(w).cast("long").alias("aum"))
+
+
+def aum_trend(series: DataFrame) -> DataFrame:
+    """Total stand-in AUM per month over all houses (houses without flows that month carry their level)."""
+    from kosha.operators.investors import attach_scalars
+    houses = series.groupBy("fund_house").agg(F.min("month").alias("_start"))
+    last = series.agg(F.max("month").alias("_end"))
+    grid = attach_scalars(houses, last).select(
+        "fund_house", F.explode(F.sequence("_start", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    w = Window.partitionBy("fund_house").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = grid.join(series, ["fund_house", "month"], "left").withColumn(
+        "aum", F.last("aum", ignorenulls=True).over(w))
+    return filled.groupBy("month").agg(F.sum("aum").cast("long").alias("total_aum"))
+
+
+def yearly_aum(series: DataFrame) -> DataFrame:
+    """Mean month-end stand-in AUM per calendar year and fund house."""
+    return series.groupBy(F.year("month").alias("year"), "fund_house").agg(F.avg("aum").alias("avg_aum"))

@@ -314,3 +314,39 @@ def expense_anomalies(spark: SparkSession, root: str) -> DataFrame:
 EXPENSE_ANOMALIES_SQL = r"""
 SELECT amfi_code, scheme_name, expense_ratio_pct FROM fund_master
 WHERE expense_ratio_pct < 0.1 OR expense_ratio_pct > 2.5"""
+
+
+def aum_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Total assets per month, with cumulative net invested amounts standing in for AUM."""
+    t = Tables(spark, root)
+    series = market.house_aum_series(cleaning.clean_transactions(t.investor_transactions), t.fund_master)
+    return market.aum_trend(series)
+
+
+def yearly_aum(spark: SparkSession, root: str) -> DataFrame:
+    """Mean monthly stand-in AUM per year and fund house."""
+    t = Tables(spark, root)
+    series = market.house_aum_series(cleaning.clean_transactions(t.investor_transactions), t.fund_master)
+    return market.yearly_aum(series)
+
+
+HOUSE_AUM_CTE = CLEAN_TX_CTE + "," + FUND_DIM_CTE + r""",
+hm AS (SELECT d.fund_house, date_trunc('month', transaction_date)::DATE AS month,
+              sum(CASE WHEN transaction_type IN ('SIP', 'Lumpsum') THEN amount_inr
+                       WHEN transaction_type = 'Redemption' THEN -amount_inr ELSE 0 END) AS f
+       FROM clean_tx c JOIN fund_dim d USING (amfi_code) GROUP BY 1, 2),
+series AS (SELECT fund_house, month, CAST(sum(f) OVER (PARTITION BY fund_house ORDER BY month
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS aum FROM hm)"""
+
+AUM_TREND_SQL = "WITH" + HOUSE_AUM_CTE + r""",
+months AS (SELECT DISTINCT month FROM series),
+starts AS (SELECT fund_house, min(month) AS s FROM series GROUP BY 1),
+grid AS (SELECT h.fund_house, m.month FROM months m JOIN starts h ON m.month >= h.s),
+filled AS (SELECT g.fund_house, g.month,
+                  last_value(aum IGNORE NULLS) OVER (PARTITION BY g.fund_house ORDER BY g.month
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS aum
+           FROM grid g LEFT JOIN series s USING (fund_house, month))
+SELECT month, CAST(sum(aum) AS BIGINT) AS total_aum FROM filled GROUP BY 1"""
+
+YEARLY_AUM_SQL = "WITH" + HOUSE_AUM_CTE + r"""
+SELECT year(month) AS year, fund_house, avg(aum) AS avg_aum FROM series GROUP BY 1, 2"""
