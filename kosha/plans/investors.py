@@ -339,9 +339,9 @@ series AS (SELECT fund_house, month, CAST(sum(f) OVER (PARTITION BY fund_house O
                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS aum FROM hm)"""
 
 AUM_TREND_SQL = "WITH" + HOUSE_AUM_CTE + r""",
-months AS (SELECT DISTINCT month FROM series),
 starts AS (SELECT fund_house, min(month) AS s FROM series GROUP BY 1),
-grid AS (SELECT h.fund_house, m.month FROM months m JOIN starts h ON m.month >= h.s),
+grid AS (SELECT fund_house, CAST(unnest(generate_series(s, (SELECT max(month) FROM series), INTERVAL 1 MONTH))
+                                 AS DATE) AS month FROM starts),
 filled AS (SELECT g.fund_house, g.month,
                   last_value(aum IGNORE NULLS) OVER (PARTITION BY g.fund_house ORDER BY g.month
                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS aum
