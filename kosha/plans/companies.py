@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kosha.functions.keys import standard_ticker, with_standard_period
 from kosha.operators import company_rules, fundamentals, peers, screening, warehouse
+from kosha.plans.sql_parts import company_load_ctes, company_metric_ctes, growth_cte, period_ctes, ticker_sql
 from kosha.session import materialize, output_path
 from kosha.sources import sinks
 from kosha.sources.tables import COMPANY_TABLES, STATEMENT_TABLES, Tables
@@ -418,9 +419,7 @@ def peer_pairs(spark: SparkSession, root: str) -> DataFrame:
     return peers.peer_pairs(ld["peer_groups"], ld["companies"])
 
 
-# ------------------------------------------------------------------ reference SQL
-from kosha.plans.sql_parts import (company_load_ctes, company_metric_ctes, growth_cte,  # noqa: E402
-                                   period_ctes, ticker_sql)
+# ------------------------------------------------------------------ results as SQL
 
 STANDARDIZE_TICKERS_SQL = f"""
 SELECT raw_id, {ticker_sql('raw_id')} AS ticker FROM (

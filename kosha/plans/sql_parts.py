@@ -1,4 +1,4 @@
-"""Reusable SQL fragments for the reference SQL of the jobs (DuckDB dialect)."""
+"""Reusable SQL fragments for the SQL statements of the jobs' results (DuckDB dialect)."""
 
 
 def rnd(expr: str, digits: int = 2) -> str:

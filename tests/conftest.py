@@ -6,13 +6,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from kosha.session import get_session  # noqa: E402
-
 DATA = os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from kosha.session import get_session
     out = tempfile.mkdtemp(prefix="kosha-test-", dir="/tmp")
     s = get_session("local[*]", 8, "kosha-tests", {
         "spark.kosha.output.dir": out,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches it in DuckDB, on the odd table copy and at sf0.01."""
+"""Every job with a SQL statement of its result matches it in DuckDB, on the odd table copy and at sf0.01."""
 
 import os
 
