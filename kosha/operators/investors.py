@@ -79,17 +79,22 @@ def sip_continuity_summary(tx: DataFrame, min_sips: int = 6, gap: float = 35.0,
                            approx: bool = False) -> DataFrame:
     """SIP investors, qualified investors, at-risk count and share, mean and median gap.
 
-    The median is exact by default (``percentile``); ``approx=True`` switches to
-    ``percentile_approx`` for very large investor counts.
+    The median is exact by default, computed without gathering all investors in
+    one task; ``approx=True`` uses a sketch instead.
     """
     sip_investors = tx.where(_is("transaction_type", "SIP")).agg(
         F.count_distinct("investor_id").alias("sip_investors"))
+    from kosha.operators.quantiles import exact_percentiles
     cont = sip_continuity(tx, min_sips, gap)
-    median = (F.percentile_approx("mean_gap_days", 0.5, 100000) if approx
-              else F.percentile("mean_gap_days", 0.5))
     stats = cont.agg(
         F.count(F.lit(1)).alias("qualified"), F.count_if(_is("status", "At-Risk")).alias("at_risk"),
-        F.avg("mean_gap_days").alias("mean_gap"), median.alias("median_gap"))
+        F.avg("mean_gap_days").alias("mean_gap"))
+    if approx:
+        median = cont.agg(F.percentile_approx("mean_gap_days", 0.5, 100000).alias("median_gap"))
+    else:
+        median = exact_percentiles(cont, [], "mean_gap_days", [0.5], prefix="median_gap")
+        median = median.withColumnRenamed("median_gap0", "median_gap")
+    stats = stats.withColumn("_one", F.lit(1)).join(median.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
     out = attach_scalars(sip_investors, stats)
     return out.select("sip_investors", "qualified", "at_risk",
                       F.try_divide(F.col("at_risk") * 100.0, F.col("qualified")).alias("at_risk_pct"),
@@ -160,15 +165,19 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 def box_stats(df: DataFrame, by: str, value: str, approx: bool = False) -> DataFrame:
     """Quartiles, 1.5 IQR whisker ends and outlier counts of ``value`` per ``by`` group.
 
-    Exact quartiles by default.  The one-row-per-group quartiles are joined back
+    Exact quartiles by default, computed without gathering a group in one task
+    (``approx=True`` uses a sketch).  The one-row-per-group quartiles are joined back
     to the rows once; a row lies outside the whiskers exactly when it lies
     outside the fences, so the whiskers and the outlier count share one pass.
     """
-    pct = ((lambda c, p: F.percentile_approx(c, p, 100000)) if approx
-           else (lambda c, p: F.percentile(c, p)))
-    q = df.groupBy(by).agg(pct(value, 0.25).cast("double").alias("q1"),
-                           pct(value, 0.5).cast("double").alias("median"),
-                           pct(value, 0.75).cast("double").alias("q3"))
+    from kosha.operators.quantiles import exact_percentiles
+    if approx:
+        q = df.groupBy(by).agg(F.percentile_approx(value, [0.25, 0.5, 0.75], 100000).alias("_q")).select(
+            by, F.col("_q")[0].cast("double").alias("q1"), F.col("_q")[1].cast("double").alias("median"),
+            F.col("_q")[2].cast("double").alias("q3"))
+    else:
+        q = exact_percentiles(df, [by], value, [0.25, 0.5, 0.75], prefix="_q").select(
+            by, F.col("_q0").alias("q1"), F.col("_q1").alias("median"), F.col("_q2").alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).withColumnRenamed(by, "_g")
     v = F.col(value)

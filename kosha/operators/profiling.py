@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from kosha.functions.numeric import half_away
 from kosha.operators.cleaning import KYC_STATES, MASTER_CATEGORIES, RISK_GRADES, iso_date
 from kosha.operators.investors import attach_scalars
+from kosha.operators.quantiles import exact_percentiles
 
 ISSUE_COLUMNS = ["dataset", "check", "column_name", "count", "pct", "severity"]
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -57,7 +58,8 @@ def describe_columns(df: DataFrame, name: str, approx: bool = False) -> DataFram
     """Per column: numeric count, mean, sd, min, quartiles and max; or text count,
     distinct values, top value (ties: smallest) and its frequency.
 
-    Numeric statistics come from one aggregate.  Text and date columns are
+    Moments come from one aggregate and quartiles from the distributed exact
+    percentiles (``approx=True`` uses a sketch instead).  Text and date columns are
     unpivoted to ``(column, value)`` and counted with one grouped aggregate,
     so a column with many distinct values is spread over the cluster.
     """
@@ -68,16 +70,23 @@ def describe_columns(df: DataFrame, name: str, approx: bool = False) -> DataFram
         aggs = []
         for i, c in enumerate(numeric):
             v = _q(c).cast("double")
-            q = (F.percentile_approx(v, [0.25, 0.5, 0.75], 100000) if approx
-                 else F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
             aggs.append(F.struct(F.lit(c).alias("column_name"), F.count(v).alias("count"),
                                  F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                                 F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max")).alias(f"_n{i}"))
+                                 F.min(v).alias("min"), F.max(v).alias("max")).alias(f"_n{i}"))
         one = df.agg(*aggs)
         num = one.select(F.inline(F.array(*[F.col(f"_n{i}") for i in range(len(numeric))])))
+        long = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("value")) for c in numeric])))
+        if approx:
+            q = long.groupBy("column_name").agg(
+                F.percentile_approx("value", [0.25, 0.5, 0.75], 100000).alias("_q")).select(
+                "column_name", *[F.col("_q")[i].alias(f"_p{i}") for i in range(3)])
+        else:
+            q = exact_percentiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], prefix="_p")
+        num = num.join(q, "column_name", "left")
         parts.append(num.select(
-            "column_name", "count", "mean", "std", "min", F.col("_q")[0].cast("double").alias("p25"),
-            F.col("_q")[1].cast("double").alias("p50"), F.col("_q")[2].cast("double").alias("p75"),
+            "column_name", "count", "mean", "std", "min", F.col("_p0").cast("double").alias("p25"),
+            F.col("_p1").cast("double").alias("p50"), F.col("_p2").cast("double").alias("p75"),
             "max", F.lit(None).cast("long").alias("distinct"), F.lit(None).cast("string").alias("top"),
             F.lit(None).cast("long").alias("freq")))
     if text:

@@ -129,3 +129,22 @@ def test_histogram_keeps_empty_bins_and_maximum(spark):
     assert got == [(1, 2), (2, 0), (3, 0), (4, 0), (5, 1)]
     flat = spark.createDataFrame([(4.0,), (4.0,)], "v double")
     assert [(r.bin, r["count"]) for r in investors.histogram(flat, "v", 5).collect()] == [(1, 2)]
+
+
+def test_exact_percentiles_match_spark_percentile_on_both_paths(spark):
+    import math
+    import random
+    from kosha.operators.quantiles import exact_percentiles
+    rnd = random.Random(5)
+    rows = ([("a", float(rnd.randint(0, 50))) for _ in range(3000)] + [(None, rnd.random()) for _ in range(2000)]
+            + [("c", 7.0), ("d", 1.0), ("d", 2.0), ("e", None)] + [("f", 5.0)] * 1500 + [("f", 6.0)])
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
+    want = {r.g: list(r.q) for r in df.groupBy("g").agg(
+        F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect() if r.q is not None}
+    for small_max in (10 ** 6, 100):
+        got = {r.g: [r[f"p{i}"] for i in range(len(probs))]
+               for r in exact_percentiles(df, ["g"], "v", probs, accuracy=100, small_max=small_max).collect()}
+        assert set(got) == set(want)
+        for g in want:
+            assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got[g], want[g])), g
