@@ -35,23 +35,6 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _ordered(order: Sequence[Column | str], descending: bool) -> list[Column]:
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    return [c.desc_nulls_last() if descending else c.asc_nulls_last() for c in cols]
-
-
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """First row per key by ``order`` (ascending, NULLs last)."""
-    w = Window.partitionBy(*keys).orderBy(*_ordered(order, False))
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def dedup_keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Last row per key by ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*_ordered(order, True))
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def greatest_row_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """Keep, per key, the row that is greatest comparing ``order_cols`` in order (NULL lowest).
 

@@ -39,25 +39,34 @@ def investor_cohorts(tx: DataFrame) -> DataFrame:
     """Per cohort (year of each investor's first transaction): investors, mean SIP,
     SIP plus Lumpsum total and the most frequent fund (ties: lowest code).
 
-    First reduces to one row per investor and fund, so the join that attaches
-    the cohort moves at most (investors x funds) rows, not transactions.
+    One map-side-combined aggregate reduces the transactions to one row per
+    investor and fund; a window over those rows, partitioned by investor,
+    attaches the cohort (an investor holds at most one row per fund, so a hot
+    investor cannot overload a task).  Both the statistics and the top fund
+    then come from one small aggregate per cohort and fund, so the
+    transactions are scanned and deduplicated once.
     """
     sip = _is("transaction_type", "SIP")
     per_pair = tx.groupBy("investor_id", "amfi_code").agg(
         F.min("transaction_date").alias("_first"), F.count(F.lit(1)).alias("_rows"),
         F.sum(F.when(sip, F.col("amount_inr"))).alias("_sip_sum"), F.count(F.when(sip, 1)).alias("_sip_n"),
         F.sum(F.when(F.col("transaction_type").isin(*PURCHASES), F.col("amount_inr"))).alias("_inv"))
-    first = per_pair.groupBy("investor_id").agg(F.year(F.min("_first")).alias("cohort"))
-    tagged = per_pair.join(first, "investor_id")
-    fund_rows = tagged.groupBy("cohort", "amfi_code").agg(F.sum("_rows").alias("_rows"))
-    top = fund_rows.groupBy("cohort").agg(
-        F.min_by("amfi_code", F.struct(-F.col("_rows"), F.col("amfi_code"))).alias("top_fund"))
-    stats = tagged.groupBy("cohort").agg(
-        F.count_distinct("investor_id").alias("investors"),
+    inv = Window.partitionBy("investor_id")
+    tagged = per_pair.select(
+        "amfi_code", "_rows", "_sip_sum", "_sip_n", "_inv",
+        F.year(F.min("_first").over(inv)).alias("cohort"),
+        # exactly one row per investor carries the flag, so counting flags counts investors
+        (F.row_number().over(inv.orderBy("amfi_code")) == 1).alias("_one"))
+    per_fund = tagged.groupBy("cohort", "amfi_code").agg(
+        F.count_if("_one").alias("_investors"), F.sum("_rows").alias("_rows"),
+        F.sum("_sip_sum").alias("_sip_sum"), F.sum("_sip_n").alias("_sip_n"), F.sum("_inv").alias("_inv"))
+    out = per_fund.groupBy("cohort").agg(
+        F.sum("_investors").alias("investors"),
         F.try_divide(F.sum("_sip_sum"), F.sum("_sip_n")).alias("avg_sip"),
-        F.sum("_inv").alias("invested"))
-    return stats.join(top, "cohort").select(F.col("cohort").cast("int"), "investors", "avg_sip",
-                                            F.col("invested").cast("long"), "top_fund")
+        F.sum("_inv").alias("invested"),
+        F.min_by("amfi_code", F.struct(-F.col("_rows"), F.col("amfi_code"))).alias("top_fund"))
+    return out.select(F.col("cohort").cast("int"), F.col("investors").cast("long"), "avg_sip",
+                      F.col("invested").cast("long"), "top_fund")
 
 
 def sip_continuity(tx: DataFrame, min_sips: int = 6, gap: float = 35.0) -> DataFrame:
@@ -134,8 +143,9 @@ def monthly_transactions(tx: DataFrame) -> DataFrame:
 def amount_by_type(tx: DataFrame) -> DataFrame:
     """Total amount per type and its share of all types."""
     per = tx.groupBy("transaction_type").agg(F.sum("amount_inr").cast("long").alias("amount"))
-    total = F.sum("amount").over(Window.partitionBy())
-    return per.withColumn("share_pct", F.col("amount") * 100.0 / total)
+    total = per.agg(F.sum("amount").alias("_total"))
+    return attach_scalars(per, total).select(
+        "transaction_type", "amount", (F.col("amount") * 100.0 / F.col("_total")).alias("share_pct"))
 
 
 def redemption_volume(tx: DataFrame) -> DataFrame:
@@ -159,7 +169,9 @@ VALUE_COUNT_COLUMNS = ("state", "transaction_type", "age_group", "gender", "city
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Rows and share of all rows per value of ``col`` (NULL is a value)."""
     per = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    return per.withColumn("share_pct", F.col("rows") * 100.0 / F.sum("rows").over(Window.partitionBy()))
+    total = per.agg(F.sum("rows").alias("_total"))
+    return attach_scalars(per, total).select(
+        "value", "rows", (F.col("rows") * 100.0 / F.col("_total")).alias("share_pct"))
 
 
 def box_stats(df: DataFrame, by: str, value: str, approx: bool = False) -> DataFrame:

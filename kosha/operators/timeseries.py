@@ -92,13 +92,6 @@ def rebase(series: DataFrame, start: Column, key: str, date: str, value: str,
     return kept.withColumn(out, F.col(value) / first * 100.0)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The newest row per key by ``order`` descending (ties: first listed order column wins)."""
-    cols = [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in order]
-    w = Window.partitionBy(*keys).orderBy(*cols)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def fractional_rank(df: DataFrame, col: str, out: str, ascending: bool = True,
                     partition: Sequence[str] = ()) -> DataFrame:
     """Average 1-based rank among ties divided by the count of non-null values.
@@ -115,20 +108,6 @@ def fractional_rank(df: DataFrame, col: str, out: str, ascending: bool = True,
     return df.withColumn(out, F.when(v.isNotNull(), avg_rank / n))
 
 
-def asof_start(series: DataFrame, years: int, key: str = "amfi_code", date: str = "nav_date",
-               value: str = "nav", end_col: str = "_end") -> DataFrame:
-    """Forward as-of lookup: per series the first row on or after its own last date minus ``years``.
-
-    Returns ``(key, start_date, start_value)``; a shorter series starts at its first row.
-    """
-    w = Window.partitionBy(key)
-    tagged = series.withColumn(end_col, F.max(date).over(w))
-    target = F.add_months(F.col(end_col), -12 * years)
-    on_or_after = F.when(F.col(date) >= target, F.col(date))
-    return tagged.groupBy(key).agg(F.min(on_or_after).alias("start_date"),
-                                   F.min_by(value, on_or_after).alias("start_value"))
-
-
 def series_landmarks(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     """First, last and peak value with their dates (earliest peak), and the row count."""
     return df.groupBy(key).agg(

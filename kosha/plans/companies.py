@@ -108,15 +108,10 @@ def company_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     tables), checks that no written child row lacks its company, and returns
     rows read, loaded and rejected per table.
     """
-    from pyspark.sql import Observation
     co = Companies(spark, root, checkpoint=False)
     ld = co.load
-    loaded_rows = {}
-    for name in COMPANY_TABLES:
-        obs = Observation(name)
-        sinks.replace_table(ld.loaded[name].observe(obs, F.count(F.lit(1)).alias("rows")),
-                            output_path(spark, "company", name))
-        loaded_rows[name] = obs.get["rows"]
+    loaded_rows = sinks.replace_tables_counted(
+        {name: (ld.loaded[name], output_path(spark, "company", name)) for name in COMPANY_TABLES})
     written = {n: spark.read.parquet(output_path(spark, "company", n)) for n in COMPANY_TABLES}
     ld.loaded = written
     issues = (company_rules.key_rules(ld.standardized)

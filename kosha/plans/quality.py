@@ -282,19 +282,16 @@ def fund_star_load(spark: SparkSession, root: str) -> DataFrame:
     """Read, clean and write the fund star schema; report rows read and written per table.
 
     Tables are written as Parquet under ``fund_star/<table>`` in the output
-    folder, replacing earlier runs.  Written rows are counted while writing
-    (an observed metric of the write itself), and the raw counts come from
-    one job over the Parquet footers.
+    folder, replacing earlier runs.  The five writes are independent and run
+    as concurrent jobs; written rows are counted while writing (an observed
+    metric of the write itself), and the raw counts come from one job over
+    the Parquet footers.
     """
-    from pyspark.sql import Observation
     t = Tables(spark, root)
-    written = {}
-    for name, df in star_schema(t).items():
-        obs = Observation(name)
-        sinks.replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), output_path(spark, "fund_star", name))
-        written[name] = obs.get["rows"]
+    written = sinks.replace_tables_counted(
+        {name: (df, output_path(spark, "fund_star", name)) for name, df in star_schema(t).items()})
     read = profiling.table_row_counts({name: t[src] for name, src in STAR_TABLES.items()})
-    counts = spark.createDataFrame(list(written.items()), "table_name string, rows_written long")
+    counts = spark.createDataFrame(sorted(written.items()), "table_name string, rows_written long")
     return read.withColumnRenamed("rows", "rows_read").join(counts, "table_name")
 
 

@@ -5,9 +5,11 @@ All writes overwrite, so rerunning a job replaces its previous output.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -23,6 +25,24 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def replace_tables_counted(tables: Mapping[str, tuple[DataFrame, str]], parallel: int = 8) -> dict[str, int]:
+    """Replace several independent Parquet tables at once and return the rows written to each.
+
+    ``tables`` maps a name to ``(frame, path)``.  Each write is its own Spark job,
+    submitted from its own thread, so the scheduler runs the jobs side by side and
+    a job whose stage has few tasks leaves the other cores to the rest.  Rows are
+    counted by an observed metric of the write itself, not by a second pass.
+    """
+    def write(item: tuple[str, tuple[DataFrame, str]]) -> tuple[str, int]:
+        name, (df, path) = item
+        obs = Observation(name)
+        replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+        return name, obs.get["rows"]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        return dict(pool.map(write, tables.items()))
+
+
 def write_by_group(df: DataFrame, path: str, key: str, fmt: str = "parquet") -> None:
     """One output folder per value of ``key`` (``key=value`` sub-folders)."""
     df.repartition(key).write.mode("overwrite").partitionBy(key).format(fmt).option(
