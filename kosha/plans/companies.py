@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kosha.functions.keys import standard_ticker, with_standard_period
 from kosha.operators import company_rules, fundamentals, peers, screening, warehouse
 from kosha.plans.sql_parts import company_load_ctes, company_metric_ctes, growth_cte, period_ctes, ticker_sql
-from kosha.session import materialize, output_path
+from kosha.session import materialize_all, output_path
 from kosha.sources import sinks
 from kosha.sources.tables import COMPANY_TABLES, STATEMENT_TABLES, Tables
 
@@ -25,7 +25,11 @@ DEFAULT_PERIOD = "2024-03"
 
 
 class MaterializedTables(dict):
-    """Loaded tables written out on first use, so later plans read files, not the load's lineage."""
+    """Loaded tables written out on first use, so later plans read files, not the load's lineage.
+
+    The first lookup writes all of them at once, as concurrent jobs: the seven
+    loads are independent and mostly small, so they overlap instead of queueing.
+    """
 
     def __init__(self, plans: dict[str, DataFrame]):
         super().__init__()
@@ -33,7 +37,7 @@ class MaterializedTables(dict):
 
     def __getitem__(self, name: str) -> DataFrame:
         if not dict.__contains__(self, name):
-            dict.__setitem__(self, name, materialize(self._plans[name], name))
+            self.update(materialize_all({n: p for n, p in self._plans.items() if not dict.__contains__(self, n)}))
         return dict.__getitem__(self, name)
 
     def items(self):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -84,3 +85,10 @@ def materialize(df, name: str = "table"):
     path = f"{scratch_root(spark)}/kosha-{uuid.uuid4().hex}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_all(frames: dict, parallel: int = 8) -> dict:
+    """``materialize`` several independent frames as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+        done = pool.map(lambda item: (item[0], materialize(item[1], item[0])), frames.items())
+        return dict(done)
