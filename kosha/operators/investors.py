@@ -9,6 +9,8 @@ no hot key is ever shuffled row by row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,32 +71,45 @@ def investor_cohorts(tx: DataFrame) -> DataFrame:
                       F.col("invested").cast("long"), "top_fund")
 
 
+def sip_schedule(tx: DataFrame) -> DataFrame:
+    """Per SIP investor: number of SIP instalments and the first and last SIP date."""
+    return tx.where(_is("transaction_type", "SIP")).groupBy("investor_id").agg(
+        F.count(F.lit(1)).alias("sips"), F.min("transaction_date").alias("_a"),
+        F.max("transaction_date").alias("_b"))
+
+
+def _continuity(schedule: DataFrame, min_sips: int, gap: float) -> DataFrame:
+    kept = schedule.where(F.col("sips") >= min_sips)
+    mean_gap = F.datediff("_b", "_a") / (F.col("sips") - 1)
+    return kept.select("investor_id", "sips", mean_gap.cast("double").alias("mean_gap_days"),
+                       F.when(mean_gap > gap, "At-Risk").otherwise("Regular").alias("status"))
+
+
 def sip_continuity(tx: DataFrame, min_sips: int = 6, gap: float = 35.0) -> DataFrame:
     """Mean days between an investor's SIP instalments and a Regular / At-Risk status.
 
     The mean of successive gaps telescopes to ``(last - first) / (n - 1)``, so
     one map-side-combined aggregate replaces an ordered window per investor.
     """
-    sips = tx.where(_is("transaction_type", "SIP")).groupBy("investor_id").agg(
-        F.count(F.lit(1)).alias("sips"), F.min("transaction_date").alias("_a"),
-        F.max("transaction_date").alias("_b"))
-    kept = sips.where(F.col("sips") >= min_sips)
-    mean_gap = F.datediff("_b", "_a") / (F.col("sips") - 1)
-    return kept.select("investor_id", "sips", mean_gap.cast("double").alias("mean_gap_days"),
-                       F.when(mean_gap > gap, "At-Risk").otherwise("Regular").alias("status"))
+    return _continuity(sip_schedule(tx), min_sips, gap)
 
 
 def sip_continuity_summary(tx: DataFrame, min_sips: int = 6, gap: float = 35.0,
-                           approx: bool = False) -> DataFrame:
+                           approx: bool = False,
+                           stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """SIP investors, qualified investors, at-risk count and share, mean and median gap.
 
-    The median is exact by default, computed without gathering all investors in
-    one task; ``approx=True`` uses a sketch instead.
+    Every figure comes from the per-investor SIP schedule, so the transactions
+    are reduced once; ``stage`` (for instance writing it to the checkpoint
+    folder) is applied to that schedule before its three uses.  The median is
+    exact by default, computed without gathering all investors in one task;
+    ``approx=True`` uses a sketch instead.
     """
-    sip_investors = tx.where(_is("transaction_type", "SIP")).agg(
-        F.count_distinct("investor_id").alias("sip_investors"))
     from kosha.operators.quantiles import exact_percentiles
-    cont = sip_continuity(tx, min_sips, gap)
+    schedule = sip_schedule(tx)
+    if stage is not None:
+        schedule = stage(schedule)
+    cont = _continuity(schedule, min_sips, gap)
     stats = cont.agg(
         F.count(F.lit(1)).alias("qualified"), F.count_if(_is("status", "At-Risk")).alias("at_risk"),
         F.avg("mean_gap_days").alias("mean_gap"))
@@ -104,7 +119,7 @@ def sip_continuity_summary(tx: DataFrame, min_sips: int = 6, gap: float = 35.0,
         median = exact_percentiles(cont, [], "mean_gap_days", [0.5], prefix="median_gap")
         median = median.withColumnRenamed("median_gap0", "median_gap")
     stats = stats.withColumn("_one", F.lit(1)).join(median.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
-    out = attach_scalars(sip_investors, stats)
+    out = attach_scalars(schedule.agg(F.count(F.lit(1)).alias("sip_investors")), stats)
     return out.select("sip_investors", "qualified", "at_risk",
                       F.try_divide(F.col("at_risk") * 100.0, F.col("qualified")).alias("at_risk_pct"),
                       "mean_gap", F.col("median_gap").cast("double"))

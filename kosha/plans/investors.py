@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kosha.operators import cleaning, investors, market
 from kosha.plans.sql_parts import CLEAN_TX_CTE, FUND_DIM_CTE
+from kosha.session import materialize
 from kosha.sources.tables import Tables
 
 
@@ -57,7 +58,7 @@ SELECT investor_id, sips, mean_gap_days,
 
 def sip_continuity_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of SIP investors and their continuity."""
-    return investors.sip_continuity_summary(clean_tx_of(spark, root))
+    return investors.sip_continuity_summary(clean_tx_of(spark, root), stage=materialize)
 
 
 SIP_CONTINUITY_SUMMARY_SQL = "WITH" + SIP_CONTINUITY_CTE + r"""
