@@ -11,17 +11,25 @@ from pyspark.sql import SparkSession
 OUTPUT_CONF = "spark.kosha.output.dir"
 
 
-def get_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def get_session(master: str | None = None, shuffle_partitions: int | None = None,
                 app: str = "kosha", extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with adaptive execution and the UI off.
 
-    Adaptive query execution coalesces small shuffle partitions, splits
-    skewed ones in joins and turns joins into broadcasts once the real size
-    of a side is known, so no operator has to guess sizes up front.
+    ``master`` and ``shuffle_partitions`` are set only when given, so on a
+    cluster the values passed to ``spark-submit`` stay in force (a master set
+    in code would override them).  Adaptive query execution coalesces small
+    shuffle partitions, splits skewed ones in joins and turns joins into
+    broadcasts once the real size of a side is known, so no operator has to
+    guess sizes up front; a large ``spark.sql.shuffle.partitions`` is
+    therefore safe, small partitions are merged at run time.
     """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
