@@ -384,15 +384,29 @@ SELECT risk_grade, count(*) AS funds, avg(cagr_1y) * 100 AS avg_return_1y_pct, a
 FROM scorecard LEFT JOIN trailing_growth USING (amfi_code) GROUP BY 1 ORDER BY 3 DESC NULLS LAST, 1"""
 
 
-def _chosen_funds(spark: SparkSession, root: str, n: int) -> tuple[DataFrame, DataFrame]:
-    nav = clean_nav_of(spark, root)
-    return nav, most_observed(nav, n).select("amfi_code")
+def chosen_funds(spark: SparkSession, root: str, n: int | None = None,
+                 funds_list=None) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Clean NAVs of a short list of funds, the list as a table and as codes.
+
+    The list is ``funds_list`` or the ``n`` most observed funds.  Its length is
+    bounded by the parameter, so its codes are gathered once and used as
+    literals: ``amfi_code IN (...)`` reaches the Parquet scans of later plans,
+    which then read only those funds' rows, and the list is not recomputed from
+    the whole NAV table at each of its uses.  NAV cleaning works fund by fund,
+    so cleaning the chosen funds' rows equals choosing from the clean table.
+    """
+    if funds_list is None:
+        funds_list = [r["amfi_code"] for r in most_observed(clean_nav_of(spark, root), n).collect()]
+    codes = [int(x) for x in funds_list]
+    chosen = spark.createDataFrame([(x,) for x in codes], "amfi_code long")
+    nav = cleaning.clean_nav(Tables(spark, root).nav_history.where(F.col("amfi_code").isin(codes)))
+    return nav, chosen, codes
 
 
 def return_correlation(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """Correlation matrix of the most observed funds' daily returns on complete dates."""
     from kosha.operators import portfolio
-    nav, chosen = _chosen_funds(spark, root, top)
+    nav, chosen, _ = chosen_funds(spark, root, top)
     return portfolio.return_correlation(ts.daily_returns(nav), chosen)
 
 
@@ -416,17 +430,13 @@ FROM chosen a CROSS JOIN chosen b LEFT JOIN st ON st.fund_a = a.amfi_code AND st
 
 def moments_of(spark: SparkSession, root: str, funds_list=None, k: int = 5):
     from kosha.operators import portfolio
-    nav = clean_nav_of(spark, root)
-    if funds_list is None:
-        chosen = most_observed(nav, k).select("amfi_code")
-    else:
-        chosen = spark.createDataFrame([(int(c),) for c in funds_list], "amfi_code long")
-    return nav, chosen, portfolio.return_covariance(ts.daily_returns(nav), chosen)
+    nav, chosen, codes = chosen_funds(spark, root, k, funds_list)
+    return nav, chosen, codes, portfolio.return_covariance(ts.daily_returns(nav), chosen)
 
 
 def return_covariance(spark: SparkSession, root: str, funds_list=None) -> DataFrame:
     """Annualised mean returns and covariance of chosen funds (default: five most observed)."""
-    return moments_of(spark, root, funds_list)[2]
+    return moments_of(spark, root, funds_list)[3]
 
 
 RETURN_COVARIANCE_CTE = _complete_cte(5) + r""",
@@ -439,8 +449,13 @@ RETURN_COVARIANCE_SQL = "WITH" + RETURN_COVARIANCE_CTE + "\nSELECT * FROM moment
 def portfolio_scores_of(spark: SparkSession, root: str):
     from kosha.operators import portfolio
     from kosha.plans.investors import clean_tx_of
-    _, chosen, moments = moments_of(spark, root)
-    weights = portfolio.investor_weights(clean_tx_of(spark, root), chosen)
+    _, chosen, codes, moments = moments_of(spark, root)
+    # the k x k moment table feeds three joins: written once, it is not recomputed from the NAVs
+    moments = materialize(moments, "moments")
+    tx = clean_tx_of(spark, root).where(F.col("amfi_code").isin(codes))
+    # weights feed the return, the variance self-join and the chosen allocations: written once,
+    # the transactions are deduplicated and reduced a single time
+    weights = materialize(portfolio.investor_weights(tx, chosen), "weights")
     return chosen, weights, portfolio.score_portfolios(weights, moments)
 
 
