@@ -246,8 +246,9 @@ TRAILING_CAGR_SQL = "WITH" + TRAILING_CTE + "\nSELECT * FROM trailing_growth"
 def composite_fund_score(spark: SparkSession, root: str) -> DataFrame:
     """Weighted percentile score per fund from five metrics."""
     t = Tables(spark, root)
-    return risk.composite_fund_score(cleaning.clean_nav(t.nav_history), t.fund_master,
-                                     cleaning.clean_index(t.index_history))
+    # five metrics read the clean series: it is cleaned and written once instead of five times
+    nav = materialize(cleaning.clean_nav(t.nav_history), "clean_nav")
+    return risk.composite_fund_score(nav, t.fund_master, cleaning.clean_index(t.index_history))
 
 
 def recommend(card: DataFrame, appetite: str, n: int = 3) -> DataFrame:
