@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kosha.operators import cleaning
 from kosha.plans import companies, funds, investors, quality
@@ -60,3 +61,26 @@ def test_no_orphans_after_load(spark, data_dir):
     out = companies.company_warehouse_load(spark, os.path.join(data_dir, "odd")).collect()
     assert {r.table_name for r in out} == {"companies", "company_sectors", "peer_groups", "profit_loss",
                                            "balance_sheet", "cash_flow", "valuations"}
+
+
+def test_chosen_funds_filter_reaches_the_scan_and_equals_choosing_from_clean(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    nav, chosen, codes = funds.chosen_funds(spark, root, 5)
+    plan = nav._jdf.queryExecution().executedPlan().toString()
+    assert "In(amfi_code" in plan
+    assert sorted(r.amfi_code for r in chosen.collect()) == sorted(codes) and len(codes) == 5
+    # cleaning only the chosen funds gives the same series as cleaning everything and then choosing
+    whole = cleaning.clean_nav(read_table(spark, root, "nav_history")).where(F.col("amfi_code").isin(codes))
+    assert nav.exceptAll(whole).count() == 0 and whole.exceptAll(nav).count() == 0
+
+
+def test_concurrent_table_writes_count_rows(spark, tmp_path):
+    from kosha.session import materialize_all
+    from kosha.sources.sinks import replace_tables_counted
+    a = spark.range(10)
+    b = spark.range(3).union(spark.range(3))
+    counts = replace_tables_counted({"a": (a, str(tmp_path / "a")), "b": (b, str(tmp_path / "b"))})
+    assert counts == {"a": 10, "b": 6}
+    assert spark.read.parquet(str(tmp_path / "b")).count() == 6
+    staged = materialize_all({"a": a, "b": b})
+    assert staged["a"].count() == 10 and staged["b"].count() == 6
