@@ -55,3 +55,28 @@ def test_nav_payload_flatten(spark):
     df = spark.createDataFrame([(d,) for d in docs], "payload string")
     got = sorted((r.amfi_code, str(r.nav_date), r.nav) for r in flatten_nav_payloads(parse_payloads(df)).collect())
     assert got == [(101, "2024-01-05", 10.5), (104, "2024-01-08", 4.25)]
+
+
+def test_scan_table_reads_one_period_of_the_written_warehouse(spark, data_dir, tmp_path):
+    from kosha.plans import companies
+    from kosha.sources.warehouse import register_views, scan_table
+    root = os.path.join(data_dir, "odd")
+    before = spark.conf.get("spark.kosha.output.dir", None)
+    spark.conf.set("spark.kosha.output.dir", str(tmp_path))
+    try:
+        companies.company_warehouse_load(spark, root).collect()
+        pl = scan_table(spark, "profit_loss", "2024-03", ["company_id", "year", "sales"])
+        plan = pl._jdf.queryExecution().executedPlan().toString()
+        assert "EqualTo(year,2024-03)" in plan
+        assert pl.columns == ["company_id", "year", "sales"]
+        whole = spark.read.parquet(str(tmp_path / "company" / "profit_loss"))
+        want = whole.where("year = '2024-03'").select("company_id", "year", "sales")
+        assert pl.exceptAll(want).count() == 0 and want.exceptAll(pl).count() == 0
+        names = register_views(spark)
+        assert "profit_loss" in names and "financial_ratios" not in names
+        assert spark.sql("SELECT count(*) AS n FROM profit_loss").first().n == whole.count()
+    finally:
+        if before is None:
+            spark.conf.unset("spark.kosha.output.dir")
+        else:
+            spark.conf.set("spark.kosha.output.dir", before)
