@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -57,28 +57,30 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    if "://" not in fallback:
-        os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    Where it is unset, a local session (one machine, as in tests) uses its
+    output folder.  A cluster has no safe substitute, because its executors
+    share no local folder, so there the setting is required.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if re.match(r"local(\[|$)", spark.sparkContext.master):
+        return output_path(spark, "_checkpoints")
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for intermediate tables: the cluster's checkpoint folder, else the output folder."""
-    base = checkpoint_dir(spark) or output_path(spark, "_checkpoints")
-    return base.rstrip("/")
+    """This application's own folder for intermediate tables, inside the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/kosha-{spark.sparkContext.applicationId}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables this application has written; frames that read them end with it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(scratch_root(spark))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df, name: str = "table"):
@@ -87,10 +89,11 @@ def materialize(df, name: str = "table"):
     Used where a small derived table feeds many branches of a later plan: the
     branches read the written files instead of recomputing the table, and a
     lost executor re-reads files instead of replaying the lineage.  Each call
-    writes a fresh folder, so concurrent jobs never share one.
+    writes a fresh folder, so concurrent jobs never share one;
+    ``clear_scratch`` deletes them all once the results are written.
     """
     spark = df.sparkSession
-    path = f"{scratch_root(spark)}/kosha-{uuid.uuid4().hex}/{name}"
+    path = f"{scratch_root(spark)}/{uuid.uuid4().hex}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
