@@ -10,7 +10,7 @@ from kosha.session import materialize
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Everything that ends a word once A-Z are lower-cased: ASCII other than digits and a-z.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A side of a join is sent to every executor only below this many rows of bounded width.
+#: Rows of bounded width that are sent to every executor at once.
 BROADCAST_ROWS = 200_000
 
 
@@ -25,13 +25,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
-def sent_if_small(side: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a written side for broadcast when its counted rows stay within ``limit``.
+def blocks(side: DataFrame, rows: int = BROADCAST_ROWS) -> list[DataFrame]:
+    """Split a written side of a join into parts of about ``rows`` rows, each safe to broadcast.
 
-    Beyond the limit the plain join stands, which shuffles both sides and
-    splits skewed keys at run time; the result is the same.
+    Rows are dealt by the hash of all their columns.  A side that fits is one
+    part; a larger one costs one pass over the other side for each part.
     """
-    return F.broadcast(side) if side.count() <= limit else side
+    n = -(-side.count() // rows) or 1
+    if n == 1:
+        return [side]
+    return [side.where(F.pmod(F.xxhash64(*side.columns), F.lit(n)) == i) for i in range(n)]
 
 
 def connected_components(links: DataFrame) -> DataFrame:

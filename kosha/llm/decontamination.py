@@ -8,17 +8,20 @@ word for word.  The search is a prefix-filtered set join:
 2. a window can only occur where its rarest shingle does, so each window is
    indexed under that one shingle, and neighbouring windows that share it form
    one entry;
-3. document shingles are joined with these entries; a match fixes where the
-   windows would have to start, and starts outside the document are discarded;
+3. document shingles are joined with these entries, in blocks small enough to
+   send to every executor; a match fixes where the windows would have to start,
+   and starts outside the document are discarded;
 4. the surviving windows are compared with the document word for word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kosha.llm.common import sent_if_small, words
+from kosha.llm.common import blocks, words
 from kosha.session import materialize
 
 WINDOW = 10
@@ -28,7 +31,10 @@ def _shingles(source: DataFrame, keep: list[str]) -> DataFrame:
     """One row per word position: the hashes of the word pair that starts there and of the word alone."""
     w = F.col("words")
     pairs = F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda x, y: F.xxhash64(x, y))
-    return source.select(*keep, F.size(w).alias("n_words"), F.posexplode(pairs).alias("pos", "shingle"))
+    # the pairs are a column of their own, so that exploding them stays in generated code, where a
+    # document's words are passed on by reference and copied only for the rows that a join keeps
+    return source.select(*keep, F.size(w).alias("n_words"), pairs.alias("pairs")).select(
+        *keep, "n_words", F.posexplode("pairs").alias("pos", "shingle"))
 
 
 def benchmark_entries(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
@@ -57,8 +63,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     ``benchmark`` has ``item_id`` and ``text``.  A document with a NULL or
     wordless text has zero counts; an item with none is never found; items
     with equal texts are all listed; an item with a NULL id counts its words
-    as hit but is not listed.  Repeated document ids are rows of their own
-    only in count: their hits are those of all rows with that id together.
+    as hit but is not listed.  Document ids are expected to be unique: rows that
+    share one get the hits of all of them.
     Other columns are ignored.
     """
     docs = documents.select(F.col(id_column).alias("doc_id"), words(F.col(text_column)).alias("words"))
@@ -75,35 +81,31 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         return found
 
     wanted = materialize(_shingles(items, []).select("shingle").distinct(), "shingles")
-    counts = document_shingles([]).select("shingle").join(sent_if_small(wanted), "shingle").groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = reduce(DataFrame.unionByName, [
+        document_shingles([]).select("shingle").join(F.broadcast(block), "shingle").groupBy("shingle").agg(
+            F.count(F.lit(1)).alias("n")) for block in blocks(wanted)])
     entries = materialize(benchmark_entries(items, counts, window), "entries")
 
     start = F.col("pos") - F.col("ahead")
-    # at least one of the entry's windows has to lie inside the document
-    candidates = (document_shingles(["doc_id"]).join(sent_if_small(entries), "shingle")
-                  .where((start + F.size("passage") - F.col("len") >= 0) & (start + F.col("len") <= F.col("n_words")))
-                  .groupBy("doc_id").agg(F.collect_list(F.struct(start.alias("start"), "len", "passage", "item_id"))
-                                         .alias("candidates")))
-    joined = docs.join(materialize(candidates, "candidates"), "doc_id", "left").select(
-        "doc_id", "words", F.size("words").alias("n_words"), "candidates")
-
-    def occurring(c):
-        """Starts, in the document, of the entry's windows that stand there word for word."""
-        return F.filter(
-            F.sequence(F.greatest(c["start"], F.lit(0)),
-                       F.least(c["start"] + F.size(c["passage"]), F.size("words")) - c["len"]),
-            lambda s: F.slice("words", s + 1, c["len"]) == F.slice(c["passage"], s - c["start"] + 1, c["len"]))
-
-    hits = F.filter(F.transform("candidates", lambda c: F.struct(occurring(c).alias("starts"), c["len"].alias("len"),
-                                                                 c["item_id"].alias("item_id"))),
-                    lambda h: F.size(h["starts"]) > 0)
-    found = joined.select("doc_id", "n_words", hits.alias("hits"))
+    starts = F.sequence(F.greatest(start, F.lit(0)), F.least(start + F.size("passage"), F.col("n_words")) - F.col("len"))
+    word_for_word = F.filter(starts, lambda s: F.slice("words", s + 1, F.col("len"))
+                             == F.slice("passage", s - start + 1, F.col("len")))
+    shingled = document_shingles(["doc_id", "words"])
+    hits = [shingled.join(F.broadcast(block), "shingle")
+            # at least one of the entry's windows has to lie inside the document
+            .where((start + F.size("passage") - F.col("len") >= 0) & (start + F.col("len") <= F.col("n_words")))
+            .select("doc_id", "item_id", "len", word_for_word.alias("starts"))
+            for block in blocks(entries)]
     covered = F.array_distinct(F.flatten(F.flatten(F.transform(
         "hits", lambda h: F.transform(h["starts"], lambda s: F.sequence(s, s + h["len"] - 1))))))
-    return found.select(
-        "doc_id", "n_words", F.coalesce(F.size(covered), F.lit(0)).alias("n_hit"),
-        F.coalesce(F.array_distinct(F.array_compact("hits.item_id")), F.array().cast("array<bigint>")).alias("item_ids"))
+    per_document = (reduce(DataFrame.unionByName, hits).groupBy("doc_id")
+                    .agg(F.collect_list(F.struct("starts", "len", "item_id")).alias("hits"))
+                    .select("doc_id", F.filter("hits", lambda h: F.size(h["starts"]) > 0).alias("hits"))
+                    .select("doc_id", F.size(covered).alias("n_hit"),
+                            F.array_distinct(F.array_compact("hits.item_id")).alias("item_ids")))
+    return docs.select("doc_id", F.size("words").alias("n_words")).join(per_document, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"))
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
