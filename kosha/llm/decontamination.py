@@ -32,9 +32,10 @@ def _shingles(source: DataFrame, keep: list[str]) -> DataFrame:
     w = F.col("words")
     pairs = F.zip_with(w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda x, y: F.xxhash64(x, y))
     # the pairs are a column of their own, so that exploding them stays in generated code, where a
-    # document's words are passed on by reference and copied only for the rows that a join keeps
+    # document's words are passed on by reference and copied only for the rows that a join keeps;
+    # the outer form spares a filter on the size of the pairs, which would compute them twice
     return source.select(*keep, F.size(w).alias("n_words"), pairs.alias("pairs")).select(
-        *keep, "n_words", F.posexplode("pairs").alias("pos", "shingle"))
+        *keep, "n_words", F.posexplode_outer("pairs").alias("pos", "shingle")).where(F.col("shingle").isNotNull())
 
 
 def benchmark_entries(items: DataFrame, counts: DataFrame, window: int) -> DataFrame:
