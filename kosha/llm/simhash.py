@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.llm.common import connected_components
+from kosha.llm.forest import join_rows
 from kosha.session import materialize
 
 SHINGLE_WORDS = 4
@@ -99,18 +100,7 @@ def _compare(root: np.ndarray, prints: np.ndarray, distance: int, a, b, c, d) ->
         nth = np.arange(len(each)) - np.repeat(np.cumsum(size[part]) - size[part], size[part])
         x, y = a[each] + nth // wide[each], c[each] + nth % wide[each]
         near = (x != y) & (np.bitwise_count(prints[x] ^ prints[y]) <= distance)
-        _join(root, x[near], y[near])
-
-
-def _join(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
-    """Join components: ``root`` maps every row to the smallest row of its component."""
-    while len(x):
-        x, y = root[x], root[y]
-        open_ = x != y
-        x, y = x[open_], y[open_]
-        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-        while (root[root] != root).any():
-            root[:] = root[root]
+        join_rows(root, x[near], y[near])
 
 
 def _links_of(distance: int):
