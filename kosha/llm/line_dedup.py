@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kosha.session import materialize
+
 WINDOW_LINES = 3
 
 
@@ -24,18 +26,18 @@ def remove_repeated_lines(documents: DataFrame, lines: int = WINDOW_LINES, id_co
     without any visible character are never removed.  NULL texts stay NULL.
     Ids are expected to be unique; all other columns are returned as they are.
     """
-    split = documents.select(F.col(id_column).alias("id"), F.split(text_column, "\n").alias("lines")).where(
-        F.col("lines").isNotNull())
+    split = documents.select(F.col(id_column).alias("id"), F.split(F.coalesce(text_column, F.lit("")), "\n").alias("lines"))
 
     def window(start):
         part = F.slice("lines", start + 1, lines)
         # two hashes make one of 128 bits: at a trillion windows 64 would no longer tell all of them apart
-        return F.when(F.exists(part, lambda x: F.trim(x) != ""),
-                      F.struct(start.alias("start"), F.xxhash64(part).alias("h"), F.xxhash64(F.lit(1), part).alias("k")))
+        return F.struct(start.alias("start"), F.xxhash64(part).alias("h"), F.xxhash64(F.lit(1), part).alias("k"),
+                        F.exists(part, lambda x: F.trim(x) != "").alias("visible"))
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - lines, F.lit(0)))
-    windows = split.select("id", F.size("lines").alias("n"), F.array_compact(F.transform(starts, window)).alias("w")).select(
-        "id", F.inline("w")).select("id", "start", "h", "k")
+    # written once for both uses; the outer form spares a filter that would hash all windows a second time
+    windows = materialize(split.select("id", F.size("lines").alias("n"), F.transform(starts, window).alias("w")).select(
+        "id", F.inline_outer("w")).where("visible").select("id", "start", "h", "k"), "windows")
     first = (windows.groupBy("h", "k").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where(F.col("n") > 1).select("h", "k", "first"))
     # merge joins for any size: their skewed keys are split, so a passage in a third of all documents is no hot spot
