@@ -20,7 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kosha.llm.common import BROADCAST_ROWS
 from kosha.llm.url_filter import host_of
+from kosha.session import materialize
 
 #: Words that a run needs to count as repeated, and the share of a block that runs must cover.
 RUN_WORDS, COVERED = 8, 0.8
@@ -160,8 +162,12 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
                         F.coalesce(html_column, F.lit("")).alias("html"), host_of(F.col(url_column)).alias("host"))
-    parts = rows.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / stream).alias("parts"))
-    dealt = rows.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("page_id"), F.col("parts")))
+    large = materialize(rows.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / stream).alias("parts"))
+                        .where(F.col("parts") > 1), "large_hosts")
+    if large.count() <= BROADCAST_ROWS:  # then the pages themselves are shuffled only once
+        large = F.broadcast(large)
+    dealt = rows.join(large, "host", "left").withColumn(
+        "part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1))))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Read the sorted rows of a task one host part at a time."""
