@@ -184,19 +184,23 @@ def house_aum_series(tx: DataFrame, funds: DataFrame) -> DataFrame:
     return monthly.select("fund_house", "month", F.sum("_f").over(w).cast("long").alias("aum"))
 
 
-def aum_trend(series: DataFrame) -> DataFrame:
-    """Total stand-in AUM per month over all houses (houses without flows that month carry their level)."""
+def every_month(series: DataFrame) -> DataFrame:
+    """The series with a row for each house and month since its first; months without flows carry the level."""
     from kosha.operators.investors import attach_scalars
     houses = series.groupBy("fund_house").agg(F.min("month").alias("_start"))
     last = series.agg(F.max("month").alias("_end"))
     grid = attach_scalars(houses, last).select(
         "fund_house", F.explode(F.sequence("_start", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     w = Window.partitionBy("fund_house").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = grid.join(series, ["fund_house", "month"], "left").withColumn(
+    return grid.join(series, ["fund_house", "month"], "left").withColumn(
         "aum", F.last("aum", ignorenulls=True).over(w))
-    return filled.groupBy("month").agg(F.sum("aum").cast("long").alias("total_aum"))
+
+
+def aum_trend(series: DataFrame) -> DataFrame:
+    """Total stand-in AUM per month over all houses (houses without flows that month carry their level)."""
+    return every_month(series).groupBy("month").agg(F.sum("aum").cast("long").alias("total_aum"))
 
 
 def yearly_aum(series: DataFrame) -> DataFrame:
-    """Mean month-end stand-in AUM per calendar year and fund house."""
-    return series.groupBy(F.year("month").alias("year"), "fund_house").agg(F.avg("aum").alias("avg_aum"))
+    """Mean month-end stand-in AUM per calendar year and fund house, over every month."""
+    return every_month(series).groupBy(F.year("month").alias("year"), "fund_house").agg(F.avg("aum").alias("avg_aum"))

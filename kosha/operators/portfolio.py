@@ -60,10 +60,11 @@ def return_correlation(returns: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def return_covariance(returns: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Annualised mean return of ``fund_a`` and annualised covariance per ordered pair."""
+    """Annualised mean return of ``fund_a`` and annualised covariance per ordered pair; NULL without common dates."""
     p = _pairs(complete_date_returns(returns, chosen))
-    return p.groupBy("fund_a", "fund_b").agg(
+    stats = p.groupBy("fund_a", "fund_b").agg(
         (F.avg("ra") * TRADING_DAYS).alias("mean_a"), (F.covar_samp("ra", "rb") * TRADING_DAYS).alias("cov"))
+    return ordered_pairs(chosen).join(stats, ["fund_a", "fund_b"], "left")
 
 
 def score_portfolios(weights: DataFrame, moments: DataFrame, rf: float = RISK_FREE) -> DataFrame:
@@ -74,6 +75,7 @@ def score_portfolios(weights: DataFrame, moments: DataFrame, rf: float = RISK_FR
     one row per chosen fund, so its self-join is bounded by the fund count
     squared and the moment table is broadcast.
     """
+    moments = moments.where(F.col("mean_a").isNotNull())
     means = moments.where(F.col("fund_a") == F.col("fund_b")).select(
         F.col("fund_a").alias("amfi_code"), "mean_a")
     ret = weights.join(F.broadcast(means), "amfi_code").groupBy("portfolio").agg(

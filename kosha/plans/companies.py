@@ -357,9 +357,9 @@ DEFAULT_FILTERS = screening.PRESETS["quality_compounder"]
 
 def stock_screen(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
                  filters: dict | None = None) -> DataFrame:
-    """Companies passing all filters (default: the quality-compounder preset), by score."""
+    """Companies passing all filters (default: the quality-compounder preset; an empty map: all), by score."""
     co = Companies(spark, root)
-    return screening.stock_screen(co.frame(period), _scores(co, period), filters or DEFAULT_FILTERS)
+    return screening.stock_screen(co.frame(period), _scores(co, period), DEFAULT_FILTERS if filters is None else filters)
 
 
 def screener_presets(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -374,7 +374,7 @@ def threshold_flags(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD
                     filters: dict | None = None) -> DataFrame:
     """Pass/fail per screen hit and plain threshold, without exemptions."""
     co = Companies(spark, root)
-    f = filters or DEFAULT_FILTERS
+    f = DEFAULT_FILTERS if filters is None else filters
     frame = co.frame(period)
     hits = screening.stock_screen(frame, _scores(co, period), f)
     return screening.threshold_flags(frame, hits, f)

@@ -281,7 +281,8 @@ def rebase_100(spark: SparkSession, root: str, years: int = 3, top: int = 5) ->
     """The best-Sharpe funds and every index rebased to 100 over the last ``years`` years."""
     t = Tables(spark, root)
     nav = cleaning.clean_nav(t.nav_history)
-    index = cleaning.clean_index(t.index_history)
+    # an index can have two closes on one date; the higher one counts
+    index = cleaning.clean_index(t.index_history).groupBy("index_name", "date").agg(F.max("close_value").alias("close_value"))
     card = risk.scorecard_metrics(nav)
     best = card.orderBy(F.col("sharpe_ratio").desc(), F.col("amfi_code")).limit(top).select("amfi_code")
     funds_s = nav.join(F.broadcast(best), "amfi_code", "left_semi").select(
@@ -297,7 +298,8 @@ def rebase_100(spark: SparkSession, root: str, years: int = 3, top: int = 5) ->
 
 
 REBASE_100_SQL = "WITH" + SCORECARD_CTE + r""",
-idx AS (SELECT DISTINCT * FROM index_history WHERE close_value IS NOT NULL),
+idx AS (SELECT index_name, date, max(close_value) AS close_value FROM index_history
+        WHERE close_value IS NOT NULL GROUP BY 1, 2),
 best AS (SELECT amfi_code FROM sc_agg a ORDER BY
          """ + rnd("CASE WHEN se <> 0 THEN me / se * sqrt(252) ELSE 0.0 END", 4) + r""" DESC, amfi_code LIMIT 5),
 series AS (SELECT CAST(amfi_code AS VARCHAR) AS series, nav_date AS date, nav AS value FROM clean_nav
@@ -563,10 +565,3 @@ def compare_indices(spark: SparkSession, root: str, names: list[str] | None = No
     if names is None:
         names = sorted(r["index_name"] for r in index.select("index_name").distinct().collect())
     return market.compare_indices(index, names)
-
-
-def source_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Expected raw table files of a folder: whether each exists and its size in KB."""
-    from kosha.sources.catalog import source_inventory as inventory
-    from kosha.sources.tables import SCHEMAS
-    return inventory(spark, root, {n: f"{n}.parquet" for n in SCHEMAS})

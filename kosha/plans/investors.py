@@ -339,15 +339,17 @@ hm AS (SELECT d.fund_house, date_trunc('month', transaction_date)::DATE AS month
 series AS (SELECT fund_house, month, CAST(sum(f) OVER (PARTITION BY fund_house ORDER BY month
                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS aum FROM hm)"""
 
-AUM_TREND_SQL = "WITH" + HOUSE_AUM_CTE + r""",
+EVERY_MONTH_CTE = HOUSE_AUM_CTE + r""",
 starts AS (SELECT fund_house, min(month) AS s FROM series GROUP BY 1),
 grid AS (SELECT fund_house, CAST(unnest(generate_series(s, (SELECT max(month) FROM series), INTERVAL 1 MONTH))
                                  AS DATE) AS month FROM starts),
 filled AS (SELECT g.fund_house, g.month,
                   last_value(aum IGNORE NULLS) OVER (PARTITION BY g.fund_house ORDER BY g.month
                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS aum
-           FROM grid g LEFT JOIN series s USING (fund_house, month))
+           FROM grid g LEFT JOIN series s USING (fund_house, month))"""
+
+AUM_TREND_SQL = "WITH" + EVERY_MONTH_CTE + r"""
 SELECT month, CAST(sum(aum) AS BIGINT) AS total_aum FROM filled GROUP BY 1"""
 
-YEARLY_AUM_SQL = "WITH" + HOUSE_AUM_CTE + r"""
-SELECT year(month) AS year, fund_house, avg(aum) AS avg_aum FROM series GROUP BY 1, 2"""
+YEARLY_AUM_SQL = "WITH" + EVERY_MONTH_CTE + r"""
+SELECT year(month) AS year, fund_house, avg(aum) AS avg_aum FROM filled GROUP BY 1, 2"""

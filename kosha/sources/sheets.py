@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 from kosha.functions.numeric import nan_to_null, strip_ws
 
 
-def scan_sheet_export(spark: SparkSession, path: str, schema: T.StructType, banner: bool = True) -> DataFrame:
+def scan_sheet_export(spark: SparkSession, path: str, schema: T.StructType, title: str | None = None) -> DataFrame:
     """Read sheet exports under ``path`` into ``schema``.
 
-    Rows whose cells equal the column names are headers.  With ``banner``,
-    rows whose first cell is filled and every other cell empty are titles.
+    Rows whose cells equal the column names are headers.  Rows
+    that hold nothing but ``title`` in their first cell are banners.
     """
     names = [f.name for f in schema.fields]
     text = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
@@ -31,11 +31,11 @@ def scan_sheet_export(spark: SparkSession, path: str, schema: T.StructType, bann
     for n, c in zip(names, cells):
         is_header = is_header & F.coalesce(F.lower(c) == n.lower(), F.lit(False))
     keep = ~is_header
-    if banner and len(names) > 1:
+    if title is not None:
         rest_empty = F.lit(True)
         for c in cells[1:]:
             rest_empty = rest_empty & (c.isNull() | (c == ""))
-        keep = keep & ~(cells[0].isNotNull() & rest_empty)
+        keep = keep & ~(F.coalesce(cells[0] == title, F.lit(False)) & rest_empty)
     body = raw.where(keep)
     out = []
     for f, c in zip(schema.fields, cells):

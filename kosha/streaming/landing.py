@@ -3,8 +3,8 @@
 New NAV payload files and transaction files are picked up as they land.
 The per-row steps (payload flattening, type canonicalisation, amount and
 date checks) are the same functions the batch jobs use.  Exact repeats are
-dropped with a watermark on the event date, so the deduplication state is
-bounded instead of growing for ever.
+dropped however late they arrive, and late rows are kept: the state holds every
+row seen, so long-running streams want the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -23,19 +23,17 @@ def stream_nav_payloads(spark: SparkSession, path: str, max_files: int = 100) ->
     return flatten_nav_payloads(raw)
 
 
-def stream_transactions(spark: SparkSession, path: str, late: str = "40 days") -> DataFrame:
+def stream_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Streaming clean transactions from Parquet files landing in ``path``.
 
-    Rows of unknown type, non-positive amount or no date are dropped; exact
-    repeats arriving within ``late`` of the newest date seen are dropped once.
+    Rows of unknown type, non-positive amount or no date are dropped, and so
+    are exact repeats.
     """
     raw = spark.readStream.schema(INVESTOR_TRANSACTIONS).parquet(path)
     kept = raw.where(canonical_type("transaction_type").isNotNull() & (F.col("amount_inr") > 0)
                      & F.col("transaction_date").isNotNull())
-    ts = F.col("transaction_date").cast("timestamp")
-    deduped = (kept.withColumn("_event_ts", ts).withWatermark("_event_ts", late)
-               .dropDuplicatesWithinWatermark(INVESTOR_TRANSACTIONS.fieldNames()))
-    return deduped.withColumn("transaction_type", canonical_type("transaction_type")).drop("_event_ts")
+    return kept.dropDuplicates(INVESTOR_TRANSACTIONS.fieldNames()).withColumn(
+        "transaction_type", canonical_type("transaction_type"))
 
 
 def start_sink(df: DataFrame, path: str, checkpoint: str, trigger_once: bool = True):

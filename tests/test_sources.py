@@ -35,11 +35,12 @@ def test_catalog_strict_and_lenient(spark):
 def test_sheet_scan_drops_banner_and_header(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(root, "pl.csv"), "w") as f:
-        f.write("Profit and loss,,\ncompany_id,year,sales\n ABC ,Mar 2021, 10.5\nXYZ,2021,n/a\n")
+        f.write("Profit and loss,,\ncompany_id,year,sales\n ABC ,Mar 2021, 10.5\nXYZ,2021,n/a\n\"A,B\",,\n")
     schema = T.StructType([T.StructField("company_id", T.StringType()), T.StructField("year", T.StringType()),
                            T.StructField("sales", T.DoubleType())])
-    rows = sorted(scan_sheet_export(spark, root, schema).collect())
-    assert [tuple(r) for r in rows] == [("ABC", "Mar 2021", 10.5), ("XYZ", "2021", None)]
+    rows = sorted(scan_sheet_export(spark, root, schema, "Profit and loss").collect(), key=str)
+    # a company row with nothing but its id is no banner
+    assert [tuple(r) for r in rows] == [("A,B", None, None), ("ABC", "Mar 2021", 10.5), ("XYZ", "2021", None)]
 
 
 def test_nav_payload_flatten(spark):
