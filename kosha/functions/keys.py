@@ -115,15 +115,6 @@ def with_standard_period(df: DataFrame, col: str, period: str = "period",
     return out.drop("_pt", *_period_parts(F.col("_pt")).keys())
 
 
-def standard_period(col: Column | str) -> Column:
-    """Column form of :func:`with_standard_period`: struct(period, rejected)."""
-    s = strip_ws(col)
-    parts = _period_parts(s)
-    period = _period_from_parts(s, lambda k: parts[k])
-    rejected = s.isNotNull() & (s != "") & period.isNull()
-    return F.struct(period.alias("period"), rejected.alias("rejected"))
-
-
 def fiscal_year(period: Column | str) -> Column:
     """Integer fiscal year of a standard period; NULL for TTM."""
     p = F.col(period) if isinstance(period, str) else period

@@ -60,7 +60,6 @@ def ratio_columns(p: DataFrame | None = None) -> dict[str, Column]:
         "roce": half_away(F.when(capital > 0, earnings / capital * 100.0)),
         "roa": half_away(ratio(c("net_profit"), c("total_assets")) * 100.0),
         "debt_to_equity": de,
-        "_de": de,
         "interest_coverage": icr,
         "icr_label": (F.when(c("interest").isNull() | (c("interest") == 0), "Debt Free")
                       .when(icr < 1.5, "At Risk").otherwise("")),
@@ -73,12 +72,15 @@ RATIO_CORE_COLUMNS = ["company_id", "year", "net_margin", "op_margin", "roe", "r
                       "leverage_flag", "interest_coverage", "icr_label", "net_debt", "asset_turnover"]
 
 
+def leverage_flag(max_leverage: float = 5.0) -> Column:
+    """1 when debt to equity is above ``max_leverage`` outside financials."""
+    return F.when((c("debt_to_equity") > max_leverage) & ~is_financial(c("broad_sector")), 1).otherwise(0).cast("int")
+
+
 def ratio_core(panel: DataFrame, max_leverage: float = 5.0) -> DataFrame:
-    """Ratios per company period; ``leverage_flag`` 1 when D/E above 5 outside financials."""
-    cols = ratio_columns()
-    out = panel.select("company_id", "year", "broad_sector", *[v.alias(k) for k, v in cols.items()])
-    flag = F.when((c("_de") > max_leverage) & ~is_financial(c("broad_sector")), 1).otherwise(0)
-    return out.withColumn("leverage_flag", flag.cast("int")).select(*RATIO_CORE_COLUMNS)
+    """Ratios and leverage flag per company period."""
+    out = panel.select("company_id", "year", "broad_sector", *[v.alias(k) for k, v in ratio_columns().items()])
+    return out.withColumn("leverage_flag", leverage_flag(max_leverage)).select(*RATIO_CORE_COLUMNS)
 
 
 def sign(col: Column) -> Column:
@@ -162,21 +164,20 @@ def prior_value(col: str, years: int) -> Column:
 
 
 def growth_panel(pl: DataFrame, metrics: Sequence[str] = GROWTH_METRICS,
-                 years: Sequence[int] = GROWTH_YEARS) -> DataFrame:
+                 years: Sequence[int] = GROWTH_YEARS, keep: Sequence[str] = ("company_id", "year")) -> DataFrame:
     """3, 5 and 10 year growth of sales, net profit and EPS per company period, with flags.
 
     All lookbacks share one window partitioning (company, closing month), so
-    the panel is shuffled once.
+    the panel is shuffled once.  ``keep`` names the columns returned beside them.
     """
     ttm = c("year") == "TTM"
     cols = []
-    starts = pl.select("company_id", "year", *metrics, *[
-        prior_value(m, n).alias(f"_s_{m}_{n}") for m in metrics for n in years])
+    starts = pl.withColumns({f"_s_{m}_{n}": prior_value(m, n) for m in metrics for n in years})
     for m in metrics:
         for n in years:
             g, f = growth_rate(c(f"_s_{m}_{n}"), c(m), n, ttm)
             cols += [g.alias(f"{m}_cagr_{n}y"), f.alias(f"{m}_cagr_{n}y_flag")]
-    return starts.select("company_id", "year", *cols)
+    return starts.select(*keep, *cols)
 
 
 def quality_points_column(roe: str = "roe", roce: str = "roce", net_margin: str = "net_margin",
@@ -195,11 +196,18 @@ def quality_points_column(roe: str = "roe", roce: str = "roce", net_margin: str
 
 
 def company_metrics(panel: DataFrame) -> DataFrame:
-    """Ratios, cash-flow KPIs and quality score of each panel row, in one projection."""
-    rc = ratio_core(panel)
-    kpis = cash_flow_kpis(panel)
-    both = rc.join(kpis, ["company_id", "year"])
-    return both.withColumn("score", quality_points_column())
+    """The panel with ratios, cash-flow KPIs and quality score of each row, in one projection."""
+    out = panel.withColumns(ratio_columns() | cash_flow_columns())
+    return out.withColumns({"leverage_flag": leverage_flag(), "score": quality_points_column()})
+
+
+def with_history(metrics: DataFrame) -> DataFrame:
+    """Company metrics with their growth columns and the debt to equity of the year before.
+
+    All of them look back in the same window partitions, so the rows are shuffled once.
+    """
+    before = metrics.withColumn("prior_debt_to_equity", prior_value("debt_to_equity", 1))
+    return growth_panel(before, keep=before.columns)
 
 
 def financial_ratios(panel: DataFrame, growth: DataFrame, face_value: float = 10.0) -> DataFrame:

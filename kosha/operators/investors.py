@@ -193,8 +193,8 @@ def box_stats(df: DataFrame, by: str, value: str, approx: bool = False) -> DataF
     """Quartiles, 1.5 IQR whisker ends and outlier counts of ``value`` per ``by`` group.
 
     Exact quartiles by default, computed without gathering a group in one task
-    (``approx=True`` uses a sketch).  The one-row-per-group quartiles are joined back
-    to the rows once; a row lies outside the whiskers exactly when it lies
+    (``approx=True`` uses a sketch).  The one-row-per-group quartiles are joined
+    to the distinct values with their counts, not to the rows; a row lies outside the whiskers exactly when it lies
     outside the fences, so the whiskers and the outlier count share one pass.
     """
     from kosha.operators.quantiles import exact_percentiles
@@ -208,12 +208,14 @@ def box_stats(df: DataFrame, by: str, value: str, approx: bool = False) -> DataF
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).withColumnRenamed(by, "_g")
     v = F.col(value)
-    joined = df.join(q, df[by].eqNullSafe(q["_g"]))
+    counts = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = counts.join(q, counts[by].eqNullSafe(q["_g"]))
+    outside = (v < F.col("_lo")) | (v > F.col("_hi"))
     return joined.groupBy(by).agg(
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("_lo"), v)).cast("double").alias("lower"),
         F.max(F.when(v <= F.col("_hi"), v)).cast("double").alias("upper"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"))
+        F.sum(F.when(outside, F.col("_rows")).otherwise(0)).alias("outliers"))
 
 
 def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:

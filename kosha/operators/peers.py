@@ -1,18 +1,20 @@
 """Peer-group comparison: percentiles, profile scaling, the comparison table
 with medians, and peer pairs.
 
-Windows partition by (peer group, metric), so each task holds one group's
-members for one metric.
+Ranks and means are computed from grouped counts and sums, so no task has to
+hold a whole peer group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kosha.functions.numeric import half_away
+from kosha.operators.quantiles import average_ranks
+from kosha.session import materialize
 
 c = F.col
 
@@ -40,19 +42,13 @@ def peer_percentiles(groups: DataFrame, period_metrics: DataFrame, period: str,
 
     D/E ranks descending.  With one or no non-null value every member gets 0.5.
     """
-    long = long_metrics(members(groups, period_metrics), metrics)
-    desc = c("metric").isin(list(LOWER_IS_BETTER))
-    key = F.when(desc, -c("value")).otherwise(c("value"))
-    long = long.withColumn("_k", key)
-    part = Window.partitionBy("peer_group_name", "metric")
-    ordered = part.orderBy(c("_k").asc_nulls_last())
-    ties = Window.partitionBy("peer_group_name", "metric", "_k")
-    n = F.count("value").over(part)
-    avg_rank = F.rank().over(ordered) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
-    pct = (F.when(n <= 1, F.lit(0.5))
-           .when(c("value").isNotNull(), half_away((avg_rank - 1) / (n - 1), 4)))
-    return long.select("company_id", "peer_group_name", "metric", F.lit(period).alias("year"), "value",
-                       pct.alias("percentile_rank"), "is_benchmark")
+    key = F.when(c("metric").isin(list(LOWER_IS_BETTER)), -c("value")).otherwise(c("value"))
+    long = materialize(long_metrics(members(groups, period_metrics), metrics).withColumn("_k", key), "peer_metrics")
+    ranked = average_ranks(long, ["peer_group_name", "metric"], "_k")
+    n = F.coalesce("n", F.lit(0))
+    pct = F.when(n <= 1, F.lit(0.5)).otherwise(half_away((c("rank") - 1) / (n - 1), 4))
+    return ranked.select("company_id", "peer_group_name", "metric", F.lit(period).alias("year"), "value",
+                         pct.alias("percentile_rank"), "is_benchmark")
 
 
 def peer_profile(groups: DataFrame, period_metrics: DataFrame,
@@ -62,8 +58,8 @@ def peer_profile(groups: DataFrame, period_metrics: DataFrame,
     D/E uses one minus that ratio; results are clamped to 0-100 and a NULL value gives 0.
     """
     long = long_metrics(members(groups, period_metrics), metrics)
-    p = F.avg("value").over(Window.partitionBy("peer_group_name", "metric"))
-    long = long.withColumn("_p", p)
+    means = long.groupBy("peer_group_name", "metric").agg(F.avg("value").alias("_p"))
+    long = long.join(means, ["peer_group_name", "metric"])
     r = c("value") / (1.5 * F.greatest(F.abs(c("value")), F.abs(c("_p")), F.lit(1.0)))
     raw = F.when(c("metric").isin(list(LOWER_IS_BETTER)), (1.0 - r) * 100.0).otherwise(r * 100.0)
     scaled = F.when(c("value").isNull(), F.lit(0.0)).otherwise(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)))

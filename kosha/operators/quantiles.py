@@ -1,101 +1,90 @@
-"""Exact, linearly interpolated percentiles without gathering a large group in one task.
-
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not scale to whole-table columns.  Groups
-of bounded size still use it; for larger groups the value at a rank is found
-in three distributed steps:
-
-1. a mergeable sketch (``percentile_approx``) gives a value bracket that must
-   hold the wanted ranks: its rank error is at most ``n / accuracy`` and the
-   bracket is four such errors wide on each side;
-2. rows below the bracket are counted, and rows inside it are reduced to
-   ``(value, count)`` pairs, so heavy ties cost one row;
-3. a window over the pairs of each bracket accumulates counts and picks the
-   values at ranks ``floor((n - 1) p)`` and the next one, interpolated exactly
-   as ``percentile`` does.
+"""Exact ranks and linearly interpolated percentiles of groups of any size.
+
+Rows are first reduced to ``(group, value, count)``.  These are sorted over all
+tasks, so that each task holds one range of groups and values; the totals of
+the ranges give every range the number of rows before it, and a running count
+inside the range does the rest.  No task ever holds a whole group, and equal
+values count once however many rows have them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kosha.session import materialize
+
+
+def ordered_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Distinct non-null values per group with ``_count`` rows, ``_before`` rows of smaller values and ``_n`` in the group."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_count"))
+    # written, because the number of a range has to stay the same for both of its uses
+    dealt = materialize(counts.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = (Window.unboundedPreceding, -1)
+    # one row per range, and one more for each group that begins inside a range
+    ranges = dealt.groupBy("_range", *groups).agg(F.sum("_count").alias("_rows")).select(
+        "_range", *groups, F.sum("_rows").over(Window.partitionBy(*groups)).alias("_n"),
+        F.coalesce(F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_range").rowsBetween(*before)), F.lit(0))
+        .alias("_ranges_before"))
+    inside = F.sum("_count").over(Window.partitionBy("_range", *groups).orderBy(value).rowsBetween(*before))
+    return _join(dealt.withColumn("_inside", F.coalesce(inside, F.lit(0))), ranges, ["_range", *groups]).select(
+        *groups, value, "_count", (F.col("_ranges_before") + F.col("_inside")).alias("_before"), "_n")
+
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                      accuracy: int = 100000, small_max: int = 1000000, prefix: str = "p") -> DataFrame:
+                      prefix: str = "p") -> DataFrame:
     """One row per group with columns ``{prefix}0, {prefix}1, ...`` for ``probs`` (NULLs ignored).
 
     Groups with no non-null value give no row; a NULL group key is a group.
-    When no group holds more than ``small_max`` values (checked with one
-    count per group), every group uses the plain exact aggregate.
+    Without ``groups`` there is one row, of NULLs if there is no value.
+    """
+    counts = ordered_counts(df.select(*groups, F.col(value).cast("double").alias("_v")), groups, "_v")
+
+    def at(rank):
+        return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_count")), F.col("_v")))
+
+    found = []
+    for i, p in enumerate(probs):
+        place = (F.col("_n") - 1) * F.lit(float(p))
+        found += [at(F.floor(place)).alias(f"_lo{i}"), at(F.ceil(place)).alias(f"_hi{i}"),
+                  F.max(place - F.floor(place)).alias(f"_part{i}")]
+    lo, hi, part = ([F.col(f"_{x}{i}") for i in range(len(probs))] for x in ("lo", "hi", "part"))
+    return counts.groupBy(*groups).agg(*found).select(*groups, *[
+        F.when(a == b, a).otherwise(a + (b - a) * f).alias(f"{prefix}{i}") for i, (a, b, f) in enumerate(zip(lo, hi, part))])
+
+
+def average_ranks(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Add ``rank`` (from 1, the average among ties, NULL for a NULL value) and ``n``, the group's non-null values.
+
+    ``df`` is read twice.  ``n`` is NULL in a group without any value.
+    """
+    counts = ordered_counts(df, groups, value)
+    ranks = counts.select(*groups, value, (F.col("_before") + (F.col("_count") + 1) / 2).alias("rank"))
+    sizes = df.groupBy(*groups).agg(F.nullif(F.count(value), F.lit(0)).alias("n"))
+    return _join(_join(df, ranks, [*groups, value], "left"), sizes, groups)
+
+
+def fractional_ranks(df: DataFrame, key: str, columns: Mapping[str, bool]) -> DataFrame:
+    """Add ``{column}_rank`` for each column: its average rank among the column's values, divided by their number.
+
+    ``columns`` says whether small values rank first.  ``key`` is unique and
+    not NULL.  A NULL value has a NULL rank.
     """
-    whole = not groups
-    groups = list(groups) or ["_all"]
-    base = df.withColumn("_all", F.lit(1)) if whole else df
-    src = base.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    k = len(probs)
-    names = [f"{prefix}{i}" for i in range(k)]
-
-    def plain(rows: DataFrame) -> DataFrame:
-        return (rows.groupBy(*groups).agg(F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs])).alias("_q"))
-                .select(*groups, *[F.col("_q")[i].alias(names[i]) for i in range(k)]))
-
-    largest = src.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= small_max:
-        out = plain(src)
-        return out.drop("_all") if whole else out
-
-    margin = 4.0 / accuracy
-    sketch = src.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, p - margin) for p in probs], accuracy).alias("_lo"),
-        F.percentile_approx("_v", [min(1.0, p + margin) for p in probs], accuracy).alias("_hi"))
-    small = plain(_semi(src, sketch.where(F.col("_n") <= accuracy), groups))
-
-    large = sketch.where(F.col("_n") > accuracy).select(*groups, "_n", F.inline(F.arrays_zip(
-        F.sequence(F.lit(0), F.lit(k - 1)).alias("_i"), F.col("_lo").alias("_a"), F.col("_hi").alias("_b"),
-        F.array(*[F.lit(float(p)) for p in probs]).alias("_p"))))
-    tagged = _join(src, large, groups)
-    below = tagged.groupBy(*groups, "_i").agg(
-        F.count_if(F.col("_v") < F.col("_a")).alias("_below"),
-        F.min(F.when(F.col("_v") > F.col("_b"), F.col("_v"))).alias("_next"))
-    inside = (tagged.where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
-              .groupBy(*groups, "_i", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*groups, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = _join(_join(inside, below, [*groups, "_i"]), large.select(*groups, "_i", "_n", "_p"), [*groups, "_i"])
-    ranked = ranked.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-    pos = (F.col("_n") - 1) * F.col("_p")
-    k_lo = F.floor(pos)
-    k_hi = F.least(k_lo + 1, F.col("_n") - 1)
-    # the value at 0-based rank r is the smallest bracket value whose cumulative count exceeds r;
-    # a rank just past the bracket's last value is the first value above the bracket
-    picked = ranked.groupBy(*groups, "_i").agg(
-        F.min(F.when(F.col("_cum") > k_lo, F.col("_v"))).alias("_x"),
-        F.coalesce(F.min(F.when(F.col("_cum") > k_hi, F.col("_v"))), F.first("_next")).alias("_y"),
-        F.first(pos - k_lo).alias("_f"))
-    value_at = F.col("_x") + (F.col("_y") - F.col("_x")) * F.col("_f")
-    wide = picked.groupBy(*groups).pivot("_i", list(range(k))).agg(F.first(value_at))
-    large_out = wide.select(*groups, *[F.col(str(i)).alias(names[i]) for i in range(k)])
-    out = small.unionByName(large_out)
-    return out.drop("_all") if whole else out
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` treating NULL keys as equal; the key columns appear once."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for c in keys:
-        e = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = e if cond is None else cond & e
-    return left.join(r, cond).drop(*[f"_r_{c}" for c in keys])
-
-
-def _semi(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys])
-    cond = None
-    for c in keys:
-        e = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = e if cond is None else cond & e
-    return left.join(r, cond, "left_semi")
+    staged = materialize(df, "ranked")
+    long = staged.select(key, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("_column"), (F.col(c) if up else -F.col(c)).cast("double").alias("_value"))
+        for c, up in columns.items()])))
+    ranks = average_ranks(long, ["_column"], "_value").groupBy(key).agg(*[
+        F.max(F.when(F.col("_column") == c, F.col("rank") / F.col("n"))).alias(f"{c}_rank") for c in columns])
+    return staged.join(ranks, key)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating NULL keys as equal; the key columns appear once."""
+    other = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    return left.join(other, reduce(and_, [left[k].eqNullSafe(other[f"_r_{k}"]) for k in keys]), how).drop(
+        *[f"_r_{k}" for k in keys])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kosha.functions.numeric import RISK_FREE, SQRT_252, TRADING_DAYS, half_away
 from kosha.operators import timeseries as ts
 from kosha.operators.cleaning import fund_dimension
+from kosha.operators.quantiles import fractional_ranks
 
 
 def _daily_rf(rf: float) -> Column:
@@ -200,11 +201,9 @@ def composite_fund_score(nav: DataFrame, funds: DataFrame, index: DataFrame,
             .join(cagr, "amfi_code", "left").join(sharpe, "amfi_code", "left")
             .join(alpha, "amfi_code", "left").join(dim, "amfi_code", "left")
             .join(dd, "amfi_code", "left"))
-    ranked = base
-    for col, asc in (("cagr_3y", True), ("sharpe", True), ("alpha", True),
-                     ("expense_ratio_pct", False), ("max_drawdown", True)):
-        ranked = ts.fractional_rank(ranked, col, f"_rk_{col}", ascending=asc)
-    score = 100.0 * (0.30 * F.col("_rk_cagr_3y") + 0.25 * F.col("_rk_sharpe") + 0.20 * F.col("_rk_alpha")
-                     + 0.15 * F.col("_rk_expense_ratio_pct") + 0.10 * F.col("_rk_max_drawdown"))
+    ranked = fractional_ranks(base, "amfi_code", {
+        "cagr_3y": True, "sharpe": True, "alpha": True, "expense_ratio_pct": False, "max_drawdown": True})
+    score = 100.0 * (0.30 * F.col("cagr_3y_rank") + 0.25 * F.col("sharpe_rank") + 0.20 * F.col("alpha_rank")
+                     + 0.15 * F.col("expense_ratio_pct_rank") + 0.10 * F.col("max_drawdown_rank"))
     return ranked.select("amfi_code", "cagr_3y", "sharpe", "alpha", "expense_ratio_pct", "max_drawdown",
                          score.alias("score"))

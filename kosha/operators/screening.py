@@ -1,9 +1,8 @@
 """Stock screener: the one-period universe, the winsorised score, threshold
 screens, presets and per-threshold flags.
 
-The universe holds one row per company for the chosen period.  Percentiles
-for winsorising are one global aggregate over it (a single row), attached to
-every company with a broadcast equi-join.
+The universe holds one row per company for the chosen period.  Its winsorising
+limits are one row, attached to every company with a broadcast equi-join.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from kosha.functions.numeric import half_away
 from kosha.operators.fundamentals import is_financial
 from kosha.operators.investors import attach_scalars
+from kosha.operators.quantiles import exact_percentiles
 
 c = F.col
 
@@ -49,40 +49,30 @@ PRESETS = {
 }
 
 
-def screen_frame(metrics: DataFrame, panel: DataFrame, growth: DataFrame, valuations: DataFrame,
-                 companies: DataFrame, period: str) -> DataFrame:
-    """One row per loaded company with a P&L row for ``period``: universe columns plus the
-    extra metrics the score and filters use (ROCE, margins, growth, payout, prior D/E)."""
-    m = metrics.where(c("year") == period)
-    p = panel.where(c("year") == period).select("company_id", "sales", "dividend_payout", "broad_sector",
-                                                "fy", "fy_month")
-    g = growth.where(c("year") == period).select(
-        "company_id", "sales_cagr_3y", "sales_cagr_5y", "net_profit_cagr_5y", "eps_cagr_5y")
+def screen_frame(period_metrics: DataFrame, valuations: DataFrame, companies: DataFrame, period: str) -> DataFrame:
+    """One row per loaded company with a P&L row for ``period``: its metrics, valuation and name."""
     v = valuations.where(c("year") == period).select("company_id", "pe_ratio", "pb_ratio", "dividend_yield_pct")
-    prior = metrics.join(panel.select("company_id", "year", "fy", "fy_month"), ["company_id", "year"]).select(
-        "company_id", (c("fy") + 1).alias("fy"), "fy_month", c("debt_to_equity").alias("prior_debt_to_equity"))
     names = companies.select(c("id").alias("company_id"), "company_name")
-    return (m.join(p, "company_id").join(g, "company_id", "left").join(v, "company_id", "left")
-            .join(prior, ["company_id", "fy", "fy_month"], "left").join(names, "company_id", "left"))
+    return period_metrics.join(v, "company_id", "left").join(names, "company_id", "left")
 
 
 def screen_universe(frame: DataFrame) -> DataFrame:
     return frame.select(*UNIVERSE_COLUMNS)
 
 
-def winsorized_score(frame: DataFrame) -> DataFrame:
-    """Score 0-100: each metric NULL->0, clipped to its P10-P90 and scaled, then weighted.
+def with_winsorized_score(frame: DataFrame) -> DataFrame:
+    """Add ``score`` (0-100): each metric NULL->0, clipped to its P10-P90 and scaled, then weighted.
 
     A metric NULL for every company is left out and the weights renormalised;
     the FCF-positive term always counts.
     """
-    aggs = []
-    for m in SCORE_WEIGHTS:
-        v0 = F.coalesce(c(m).cast("double"), F.lit(0.0))
-        aggs += [F.percentile(v0, F.array(F.lit(0.1), F.lit(0.9))).alias(f"_p_{m}"),
-                 F.count(c(m)).alias(f"_n_{m}")]
-    bounds = frame.agg(*aggs)
-    f = attach_scalars(frame, bounds)
+    long = frame.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.coalesce(c(m).cast("double"), F.lit(0.0)).alias("value"))
+        for m in SCORE_WEIGHTS])))
+    limits = exact_percentiles(long, ["metric"], "value", [0.1, 0.9])
+    bounds = limits.agg(*[F.max(F.when(c("metric") == m, F.array("p0", "p1"))).alias(f"_p_{m}") for m in SCORE_WEIGHTS])
+    known = frame.agg(*[F.count(c(m)).alias(f"_n_{m}") for m in SCORE_WEIGHTS])
+    f = attach_scalars(attach_scalars(frame, bounds), known)
     total = F.lit(FCF_POSITIVE_WEIGHT) * F.when(F.coalesce(c("fcf"), F.lit(-1.0)) > 0, 100.0).otherwise(0.0)
     used = F.lit(FCF_POSITIVE_WEIGHT)
     for m, w in SCORE_WEIGHTS.items():
@@ -95,7 +85,7 @@ def winsorized_score(frame: DataFrame) -> DataFrame:
         present = c(f"_n_{m}") > 0
         total = total + F.when(present, scaled * w).otherwise(0.0)
         used = used + F.when(present, F.lit(w)).otherwise(0.0)
-    return f.select("company_id", half_away(total / used, 2).alias("score"))
+    return f.select(*frame.columns, half_away(total / used, 2).alias("score"))
 
 
 def _check_filters(filters: Mapping[str, object]) -> None:
@@ -125,36 +115,36 @@ def filter_condition(filters: Mapping[str, object]) -> Column:
     return cond
 
 
-def stock_screen(frame: DataFrame, scores: DataFrame, filters: Mapping[str, object]) -> DataFrame:
+def stock_screen(scored: DataFrame, filters: Mapping[str, object]) -> DataFrame:
     """Companies passing every filter, by score descending (ties: smaller ticker)."""
-    hits = frame.where(filter_condition(filters)).select("company_id", "company_name")
-    return hits.join(scores, "company_id", "left").orderBy(c("score").desc_nulls_last(), c("company_id"))
+    return scored.where(filter_condition(filters)).select("company_id", "company_name", "score").orderBy(
+        c("score").desc_nulls_last(), c("company_id"))
 
 
-def screen_presets(frame: DataFrame, scores: DataFrame, presets: Mapping[str, Mapping] = PRESETS,
-                   low: int = 5, high: int = 50) -> DataFrame:
-    """Hits per preset; status OK for ``low``..``high`` hits, else WARN; empty presets keep one row.
+def screen_presets(scored: DataFrame, presets: Mapping[str, Mapping] = PRESETS, low: int = 5, high: int = 50) -> DataFrame:
+    """Hits per preset with their figures and score.
 
-    All presets are evaluated in one pass: each company gets the array of the
-    presets it passes, which is exploded.
+    Status OK for ``low``..``high`` hits, else WARN; empty presets keep one
+    row.  All presets are evaluated in one pass: each company gets the array
+    of the presets it passes, which is exploded.
     """
-    names = frame.sparkSession.createDataFrame([(n,) for n in presets], "preset string")
+    names = scored.sparkSession.createDataFrame([(n,) for n in presets], "preset string")
     matched = F.array_compact(F.array(*[F.when(filter_condition(f), F.lit(n)) for n, f in presets.items()]))
-    hits = frame.select("company_id", F.explode(matched).alias("preset"))
+    figures = [*UNIVERSE_COLUMNS, *[m for m in SCORE_WEIGHTS if m not in UNIVERSE_COLUMNS], "score"]
+    hits = scored.select(*figures, F.explode(matched).alias("preset"))
     counts = hits.groupBy("preset").agg(F.count(F.lit(1)).alias("hits"))
     out = names.join(hits, "preset", "left").join(counts, "preset", "left")
     n = F.coalesce(c("hits"), F.lit(0)).cast("long")
-    return out.select("preset", "company_id", n.alias("hits"),
-                      F.when((n >= low) & (n <= high), "OK").otherwise("WARN").alias("status"))
+    return out.withColumns({"hits": n, "status": F.when((n >= low) & (n <= high), "OK").otherwise("WARN")})
 
 
-def threshold_flags(frame: DataFrame, hits: DataFrame, filters: Mapping[str, object]) -> DataFrame:
-    """Pass/fail of each plain threshold for each hit, without exemptions; NULL metrics give no row."""
+def threshold_flags(frame: DataFrame, filters: Mapping[str, object]) -> DataFrame:
+    """Pass/fail of each plain threshold for each company that the filters select, without exemptions; NULL metrics give no row."""
     _check_filters(filters)
     plain = {k: v for k, v in filters.items() if k != "de_declining"}
     if not plain:
         return frame.sparkSession.createDataFrame([], "company_id string, filter string, value double, passed boolean")
-    rows = frame.join(hits.select("company_id"), "company_id", "left_semi")
+    rows = frame.where(filter_condition(filters))
     items = []
     for name, bound in plain.items():
         col, kind = FILTERS[name]
@@ -163,4 +153,3 @@ def threshold_flags(frame: DataFrame, hits: DataFrame, filters: Mapping[str, obj
         items.append(F.struct(F.lit(name).alias("filter"), v.alias("value"), passed.alias("passed")))
     long = rows.select("company_id", F.inline(F.array(*items)))
     return long.where(c("value").isNotNull())
-

@@ -59,11 +59,6 @@ def align_benchmark(returns: DataFrame, bench: DataFrame, date: str = "nav_date"
     return returns.join(b, date, "inner")
 
 
-def forward_fill_series(df: DataFrame, key: str, date: str, col: str) -> DataFrame:
-    w = _cum(key, date)
-    return df.withColumn(col, F.last(col, ignorenulls=True).over(w))
-
-
 def drawdown(series: DataFrame, key: str = "amfi_code", date: str = "nav_date",
              value: str = "nav") -> DataFrame:
     """Running peak, drawdown ``value / peak - 1`` and the series' worst drawdown."""
@@ -92,22 +87,6 @@ def rebase(series: DataFrame, start: Column, key: str, date: str, value: str,
     return kept.withColumn(out, F.col(value) / first * 100.0)
 
 
-def fractional_rank(df: DataFrame, col: str, out: str, ascending: bool = True,
-                    partition: Sequence[str] = ()) -> DataFrame:
-    """Average 1-based rank among ties divided by the count of non-null values.
-
-    NULL stays NULL.  Use it on tables already reduced to one row per fund or
-    company: without ``partition`` the window runs in a single task.
-    """
-    v = F.col(col)
-    order = v.asc_nulls_last() if ascending else v.desc_nulls_last()
-    w = Window.partitionBy(*partition).orderBy(order)
-    ties = Window.partitionBy(*partition, col)
-    n = F.count(v).over(Window.partitionBy(*partition))
-    avg_rank = F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
-    return df.withColumn(out, F.when(v.isNotNull(), avg_rank / n))
-
-
 def series_landmarks(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     """First, last and peak value with their dates (earliest peak), and the row count."""
     return df.groupBy(key).agg(

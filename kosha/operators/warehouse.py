@@ -40,16 +40,6 @@ def key_columns(name: str) -> list[str]:
     return [id_col]
 
 
-def period_dictionary(labels: DataFrame, col: str = "_raw_year") -> DataFrame:
-    """Distinct raw labels with their standard period and reject flag.
-
-    Labels are few (fiscal years times spellings) however many rows carry
-    them, so parsing the distinct labels and joining back parses each label
-    once; Spark broadcasts the dictionary when its measured size allows.
-    """
-    return with_standard_period(labels.select(col).distinct(), col, "year", "_rejected")
-
-
 def standardize(df: DataFrame, name: str) -> DataFrame:
     """Add ``_raw_id`` (and ``_raw_year``) and rewrite the keys to standard form.
 
@@ -58,9 +48,7 @@ def standardize(df: DataFrame, name: str) -> DataFrame:
     id_col = ID_COLUMN[name]
     out = df.withColumn("_raw_id", F.col(id_col)).withColumn(id_col, standard_ticker(id_col))
     if name in PERIOD_TABLES:
-        out = out.withColumnRenamed("year", "_raw_year")
-        labels = period_dictionary(out)
-        out = out.join(labels, out["_raw_year"].eqNullSafe(labels["_raw_year"])).drop(labels["_raw_year"])
+        out = with_standard_period(out.withColumnRenamed("year", "_raw_year"), "_raw_year", "year", "_rejected")
         out = out.select(*df.columns, "_raw_id", "_raw_year", "_rejected")
     return out
 

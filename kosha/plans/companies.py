@@ -8,6 +8,7 @@ reuse.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from kosha.functions.keys import standard_ticker, with_standard_period
 from kosha.operators import company_rules, fundamentals, peers, screening, warehouse
 from kosha.plans.sql_parts import company_load_ctes, company_metric_ctes, growth_cte, period_ctes, ticker_sql
-from kosha.session import materialize_all, output_path
+from kosha.session import materialize, materialize_all, output_path
 from kosha.sources import sinks
 from kosha.sources.tables import COMPANY_TABLES, STATEMENT_TABLES, Tables
 
@@ -27,21 +28,21 @@ DEFAULT_PERIOD = "2024-03"
 class MaterializedTables(dict):
     """Loaded tables written out on first use, so later plans read files, not the load's lineage.
 
-    The first lookup writes all of them at once, as concurrent jobs: the seven
-    loads are independent and mostly small, so they overlap instead of queueing.
+    Only the tables a job asks for are loaded; ``write`` loads several as concurrent jobs.
     """
 
     def __init__(self, plans: dict[str, DataFrame]):
         super().__init__()
         self._plans = plans
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if not dict.__contains__(self, name):
-            self.update(materialize_all({n: p for n, p in self._plans.items() if not dict.__contains__(self, n)}))
-        return dict.__getitem__(self, name)
+    def write(self, names: Iterable[str]) -> None:
+        new = {n: self._plans[n] for n in names if n not in self}
+        if new:
+            self.update(materialize_all(new))
 
-    def items(self):
-        return [(n, self[n]) for n in self._plans]
+    def __missing__(self, name: str) -> DataFrame:
+        self.write([name])
+        return self[name]
 
 
 class Companies:
@@ -59,9 +60,15 @@ class Companies:
             ld.loaded = MaterializedTables(ld.loaded)
         return ld
 
+    def use(self, *names: str) -> warehouse.CompanyLoad:
+        """The load, with these of its tables ready to read."""
+        if self.checkpoint:
+            self.load.loaded.write(names)
+        return self.load
+
     @cached_property
     def panel(self) -> DataFrame:
-        ld = self.load
+        ld = self.use("profit_loss", "balance_sheet", "cash_flow", "company_sectors")
         return fundamentals.statement_panel(ld["profit_loss"], ld["balance_sheet"], ld["cash_flow"],
                                             ld["company_sectors"])
 
@@ -74,14 +81,18 @@ class Companies:
         return fundamentals.growth_panel(self.load["profit_loss"])
 
     def period_metrics(self, period: str) -> DataFrame:
-        m = self.metrics.where(c("year") == period)
-        g = self.growth.where(c("year") == period).drop("year")
-        return m.join(g, "company_id", "left").withColumnRenamed("score", "quality_score")
+        """Ratios, growth and quality score of every company with a P&L row for the period."""
+        history = fundamentals.with_history(self.metrics.withColumnRenamed("score", "quality_score"))
+        return history.where(c("year") == period)
 
     def frame(self, period: str) -> DataFrame:
-        ld = self.load
-        return screening.screen_frame(self.metrics, self.panel, self.growth, ld["valuations"],
-                                      ld["companies"], period)
+        """The period's screen universe, written once for its percentiles and its rows."""
+        ld = self.use("profit_loss", "balance_sheet", "cash_flow", "company_sectors", "valuations", "companies")
+        return materialize(screening.screen_frame(self.period_metrics(period), ld["valuations"], ld["companies"], period),
+                           "universe")
+
+    def scored(self, period: str) -> DataFrame:
+        return screening.with_winsorized_score(self.frame(period))
 
 
 def standardize_tickers(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +197,7 @@ def quality_points(spark: SparkSession, root: str) -> DataFrame:
 
 def cfo_quality_average(spark: SparkSession, root: str) -> DataFrame:
     """Average cash conversion per company with its band."""
-    ld = Companies(spark, root).load
+    ld = Companies(spark, root).use("profit_loss", "cash_flow")
     return fundamentals.cfo_quality_average(ld["profit_loss"], ld["cash_flow"])
 
 
@@ -207,9 +218,7 @@ def financial_ratio_table(spark: SparkSession, root: str) -> DataFrame:
 def margin_reconciliation(spark: SparkSession, root: str, tol: float = 1.0) -> DataFrame:
     """Periods whose computed operating margin differs from the reported one by more than ``tol``."""
     co = Companies(spark, root)
-    rc = fundamentals.ratio_core(co.panel).select("company_id", "year", c("op_margin").alias("computed"))
-    rep = co.load["profit_loss"].select("company_id", "year", c("opm_percentage").alias("reported"))
-    j = rc.join(rep, ["company_id", "year"])
+    j = co.metrics.select("company_id", "year", c("op_margin").alias("computed"), c("opm_percentage").alias("reported"))
     return j.where(F.abs(c("computed") - c("reported")) > tol).select(
         "company_id", "year", "computed", "reported", (c("computed") - c("reported")).alias("difference"))
 
@@ -242,7 +251,7 @@ def balance_discrepancies(spark: SparkSession, root: str, tol: float = 1.0) -> D
 
 def unified_statements(spark: SparkSession, root: str) -> DataFrame:
     """Periods present in all three statements, key figures, newest first within a company."""
-    ld = Companies(spark, root).load
+    ld = Companies(spark, root).use("profit_loss", "balance_sheet", "cash_flow")
     j = (ld["profit_loss"].select("company_id", "year", "sales", "net_profit")
          .join(ld["balance_sheet"].select("company_id", "year", "total_assets", "borrowings"), ["company_id", "year"])
          .join(ld["cash_flow"].select("company_id", "year", "operating_activity", "net_cash_flow"),
@@ -252,13 +261,14 @@ def unified_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def companies_by_sector(spark: SparkSession, root: str) -> DataFrame:
     """Number of loaded companies per broad sector (NULL for companies without one)."""
-    ld = Companies(spark, root).load
+    ld = Companies(spark, root).use("companies", "company_sectors")
     sec = ld["company_sectors"].select("company_id", F.trim(c("broad_sector")).alias("broad_sector"))
     j = ld["companies"].select(c("id").alias("company_id")).join(sec, "company_id", "left")
     return j.groupBy("broad_sector").agg(F.count(F.lit(1)).alias("companies"))
 
 
 def _period_counts(co: Companies) -> DataFrame:
+    co.use("profit_loss", "companies")
     pl = co.load["profit_loss"].groupBy("company_id").agg(F.count(F.lit(1)).alias("periods"))
     comp = co.load["companies"].select(c("id").alias("company_id"))
     return comp.join(pl, "company_id", "left").select(
@@ -279,7 +289,7 @@ def short_history(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 def top_margins(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Company periods with the highest operating margin among positive sales."""
     from kosha.functions.numeric import half_away
-    ld = Companies(spark, root).load
+    ld = Companies(spark, root).use("profit_loss", "companies")
     pl = ld["profit_loss"].where((c("sales") > 0) & c("operating_profit").isNotNull())
     m = pl.select("company_id", "year", half_away(c("operating_profit") / c("sales") * 100.0).alias("margin"))
     names = ld["companies"].select(c("id").alias("company_id"), "company_name")
@@ -294,7 +304,7 @@ def sector_price_volume(spark: SparkSession, root: str) -> DataFrame:
     daily share prices, so market capitalisation and enterprise value stand
     in for price and the number of valuation points for volume.
     """
-    ld = Companies(spark, root).load
+    ld = Companies(spark, root).use("valuations", "company_sectors")
     sec = ld["company_sectors"].select("company_id", F.trim(c("broad_sector")).alias("broad_sector"))
     j = ld["valuations"].join(sec, "company_id", "left")
     from kosha.functions.numeric import half_away
@@ -343,13 +353,9 @@ def screen_universe(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD
     return screening.screen_universe(Companies(spark, root).frame(period))
 
 
-def _scores(co: Companies, period: str) -> DataFrame:
-    return screening.winsorized_score(co.frame(period))
-
-
 def winsorized_score(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Winsorised 0-100 screener score per company of the period's universe."""
-    return _scores(Companies(spark, root), period)
+    return Companies(spark, root).scored(period).select("company_id", "score")
 
 
 DEFAULT_FILTERS = screening.PRESETS["quality_compounder"]
@@ -358,30 +364,30 @@ DEFAULT_FILTERS = screening.PRESETS["quality_compounder"]
 def stock_screen(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
                  filters: dict | None = None) -> DataFrame:
     """Companies passing all filters (default: the quality-compounder preset; an empty map: all), by score."""
-    co = Companies(spark, root)
-    return screening.stock_screen(co.frame(period), _scores(co, period), DEFAULT_FILTERS if filters is None else filters)
+    return screening.stock_screen(Companies(spark, root).scored(period), DEFAULT_FILTERS if filters is None else filters)
 
 
-def screener_presets(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """The six preset screens, written as one folder per preset under ``screens/``."""
-    co = Companies(spark, root)
-    out = screening.screen_presets(co.frame(period), _scores(co, period))
+def screener_presets(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
+                     presets: Mapping[str, Mapping] = screening.PRESETS) -> DataFrame:
+    """Preset screens (the six built-in ones, or the caller's own).
+
+    Each preset's hits are also written with their figures and score, as one
+    folder per preset under ``screens/``.
+    """
+    out = materialize(screening.screen_presets(Companies(spark, root).scored(period), presets), "screens")
     sinks.write_by_group(out, output_path(spark, "screens", period), "preset")
-    return out
+    return out.select("preset", "company_id", "hits", "status")
 
 
 def threshold_flags(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
                     filters: dict | None = None) -> DataFrame:
     """Pass/fail per screen hit and plain threshold, without exemptions."""
-    co = Companies(spark, root)
-    f = DEFAULT_FILTERS if filters is None else filters
-    frame = co.frame(period)
-    hits = screening.stock_screen(frame, _scores(co, period), f)
-    return screening.threshold_flags(frame, hits, f)
+    return screening.threshold_flags(Companies(spark, root).frame(period), DEFAULT_FILTERS if filters is None else filters)
 
 
 def _percentiles(co: Companies, period: str) -> DataFrame:
-    return peers.peer_percentiles(co.load["peer_groups"], co.period_metrics(period), period)
+    ld = co.use("profit_loss", "balance_sheet", "cash_flow", "company_sectors", "peer_groups")
+    return peers.peer_percentiles(ld["peer_groups"], co.period_metrics(period), period)
 
 
 def peer_percentiles(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -400,7 +406,7 @@ def peer_profile(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -
 
 def peer_comparison(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Member values, percentiles and bands with a median row, one folder per peer group."""
-    out = peers.peer_comparison(_percentiles(Companies(spark, root), period))
+    out = materialize(peers.peer_comparison(_percentiles(Companies(spark, root), period)), "peers")
     sinks.write_by_group(out, output_path(spark, "peers", period), "peer_group_name")
     return out
 
@@ -414,7 +420,7 @@ def quality_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Company to peer pairs per peer group, with names."""
-    ld = Companies(spark, root).load
+    ld = Companies(spark, root).use("peer_groups", "companies")
     return peers.peer_pairs(ld["peer_groups"], ld["companies"])
 
 

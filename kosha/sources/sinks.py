@@ -44,6 +44,6 @@ def replace_tables_counted(tables: Mapping[str, tuple[DataFrame, str]], parallel
 
 
 def write_by_group(df: DataFrame, path: str, key: str, fmt: str = "parquet") -> None:
-    """One output folder per value of ``key`` (``key=value`` sub-folders)."""
-    df.repartition(key).write.mode("overwrite").partitionBy(key).format(fmt).option(
+    """One output folder per value of ``key`` (``key=value`` sub-folders); a large group is written by several tasks."""
+    df.hint("rebalance", key).write.mode("overwrite").partitionBy(key).format(fmt).option(
         "header", True).save(path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kosha.operators import cleaning, investors, market, peers, risk
 from kosha.operators import timeseries as ts
+from kosha.operators.quantiles import average_ranks, exact_percentiles, fractional_ranks
 
 
 def nav_rows(spark, series):
@@ -118,9 +119,25 @@ def test_peer_percentile_ties_and_singletons(spark):
 
 
 def test_fractional_rank_is_not_cume_dist(spark):
-    df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 2.0), (4, 3.0), (5, None)], "k int, v double")
-    got = {r.k: r.fr for r in ts.fractional_rank(df, "v", "fr").collect()}
-    assert got == {1: 0.25, 2: 0.625, 3: 0.625, 4: 1.0, 5: None}
+    df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 2.0), (4, 3.0), (5, None)], "k int, v double").withColumn("w", F.col("v"))
+    got = {r.k: (r.v_rank, r.w_rank) for r in fractional_ranks(df, "k", {"v": True, "w": False}).collect()}
+    assert got == {1: (0.25, 1.0), 2: (0.625, 0.625), 3: (0.625, 0.625), 4: (1.0, 0.25), 5: (None, None)}
+
+
+def test_average_ranks_across_ranges_match_counting(spark):
+    """Every value's rank is the number of smaller values and half of the ties, also where a range ends inside a group."""
+    rows = [(g, float(i * i % 37)) for g in ("a", "b", None) for i in range(200)] + [("a", None), ("z", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep the ranges apart
+    try:
+        got = average_ranks(df, ["g"], "v").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == len(rows)
+    for r in got:
+        same = [v for g, v in rows if g == r.g and v is not None]
+        want = None if r.v is None else sum(v < r.v for v in same) + (sum(v == r.v for v in same) + 1) / 2
+        assert (r["rank"], r.n) == (want, len(same) or None)
 
 
 def test_histogram_keeps_empty_bins_and_maximum(spark):
@@ -131,10 +148,9 @@ def test_histogram_keeps_empty_bins_and_maximum(spark):
     assert [(r.bin, r["count"]) for r in investors.histogram(flat, "v", 5).collect()] == [(1, 2)]
 
 
-def test_exact_percentiles_match_spark_percentile_on_both_paths(spark):
+def test_exact_percentiles_match_spark_percentile(spark):
     import math
     import random
-    from kosha.operators.quantiles import exact_percentiles
     rnd = random.Random(5)
     rows = ([("a", float(rnd.randint(0, 50))) for _ in range(3000)] + [(None, rnd.random()) for _ in range(2000)]
             + [("c", 7.0), ("d", 1.0), ("d", 2.0), ("e", None)] + [("f", 5.0)] * 1500 + [("f", 6.0)])
@@ -142,9 +158,10 @@ def test_exact_percentiles_match_spark_percentile_on_both_paths(spark):
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
     want = {r.g: list(r.q) for r in df.groupBy("g").agg(
         F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect() if r.q is not None}
-    for small_max in (10 ** 6, 100):
-        got = {r.g: [r[f"p{i}"] for i in range(len(probs))]
-               for r in exact_percentiles(df, ["g"], "v", probs, accuracy=100, small_max=small_max).collect()}
+    for coalesce in ("true", "false"):  # one range, or ranges that end inside groups
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        got = {r.g: [r[f"p{i}"] for i in range(len(probs))] for r in exact_percentiles(df, ["g"], "v", probs).collect()}
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         assert set(got) == set(want)
         for g in want:
             assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got[g], want[g])), g

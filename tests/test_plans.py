@@ -57,6 +57,16 @@ def test_percentiles_lie_in_unit_interval_and_best_roe_ranks_top(spark, data_dir
             assert best.percentile_rank == max(r.percentile_rank for r in rows)
 
 
+def test_company_jobs_read_what_they_need(spark, data_dir):
+    """Metrics of a period are one pass over one panel; a job loads no table that it doesn't use."""
+    co = companies.Companies(spark, os.path.join(data_dir, "sf0.001"))
+    plan = co.period_metrics("2024-03")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 3
+    assert set(co.load.loaded) == {"profit_loss", "balance_sheet", "cash_flow", "company_sectors"}
+    co = companies.Companies(spark, os.path.join(data_dir, "sf0.001"))
+    assert co.load["cash_flow"].count() and set(co.load.loaded) == {"cash_flow"}
+
+
 def test_no_orphans_after_load(spark, data_dir):
     out = companies.company_warehouse_load(spark, os.path.join(data_dir, "odd")).collect()
     assert {r.table_name for r in out} == {"companies", "company_sectors", "peer_groups", "profit_loss",
