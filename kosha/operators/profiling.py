@@ -8,6 +8,7 @@ pct, severity)``.  Only checks that found something produce a row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,41 +55,45 @@ def sample_rows(df: DataFrame, name: str, n: int = 5) -> DataFrame:
                               .alias("row"))
 
 
-def describe_columns(df: DataFrame, name: str, approx: bool = False) -> DataFrame:
-    """Per column: numeric count, mean, sd, min, quartiles and max; or text count,
+def describe_columns(tables: Mapping[str, DataFrame], approx: bool = False) -> DataFrame:
+    """Per column of every table: numeric count, mean, sd, min, quartiles and max; or text count,
     distinct values, top value (ties: smallest) and its frequency.
 
-    Moments come from one aggregate and quartiles from the distributed exact
-    percentiles (``approx=True`` uses a sketch instead).  Text and date columns are
-    unpivoted to ``(column, value)`` and counted with one grouped aggregate,
-    so a column with many distinct values is spread over the cluster.
+    Moments come from one aggregate per table and the quartiles of all columns
+    from one call of the distributed exact percentiles (``approx=True`` uses a
+    sketch instead).  Text and date columns are unpivoted to ``(column, value)``
+    and counted with one grouped aggregate, so a column with many distinct
+    values is spread over the cluster.
     """
+    stats = reduce(DataFrame.unionByName, [part for name, df in tables.items() for part in _column_stats(df, name)])
+    key = ["dataset", "column_name"]
+    nothing = F.struct(F.lit("").alias("column_name"), F.lit(None).cast("double").alias("value"))
+    values = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("dataset"), F.inline(F.array(nothing, *[
+        F.struct(F.lit(f.name).alias("column_name"), _q(f.name).cast("double").alias("value"))
+        for f in df.schema.fields if is_numeric(f)]))) for name, df in tables.items()]).where(F.col("value").isNotNull())
+    if approx:
+        quartiles = values.groupBy(*key).agg(F.percentile_approx("value", [0.25, 0.5, 0.75], 100000).alias("_q")).select(
+            *key, *[F.col("_q")[i].alias(f"_p{i}") for i in range(3)])
+    else:
+        quartiles = exact_percentiles(values, key, "value", [0.25, 0.5, 0.75], prefix="_p")
+    return stats.join(quartiles, key, "left").select(
+        *key, "count", "mean", "std", "min", F.col("_p0").alias("p25"), F.col("_p1").alias("p50"), F.col("_p2").alias("p75"),
+        "max", "distinct", "top", "freq")
+
+
+def _column_stats(df: DataFrame, name: str) -> list[DataFrame]:
+    """Everything but the quartiles, for the numeric and for the other columns of one table."""
     numeric = [f.name for f in df.schema.fields if is_numeric(f)]
     text = [f.name for f in df.schema.fields if not is_numeric(f)]
     parts = []
     if numeric:
-        aggs = []
-        for i, c in enumerate(numeric):
-            v = _q(c).cast("double")
-            aggs.append(F.struct(F.lit(c).alias("column_name"), F.count(v).alias("count"),
-                                 F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                                 F.min(v).alias("min"), F.max(v).alias("max")).alias(f"_n{i}"))
-        one = df.agg(*aggs)
-        num = one.select(F.inline(F.array(*[F.col(f"_n{i}") for i in range(len(numeric))])))
-        long = df.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("value")) for c in numeric])))
-        if approx:
-            q = long.groupBy("column_name").agg(
-                F.percentile_approx("value", [0.25, 0.5, 0.75], 100000).alias("_q")).select(
-                "column_name", *[F.col("_q")[i].alias(f"_p{i}") for i in range(3)])
-        else:
-            q = exact_percentiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], prefix="_p")
-        num = num.join(q, "column_name", "left")
-        parts.append(num.select(
-            "column_name", "count", "mean", "std", "min", F.col("_p0").cast("double").alias("p25"),
-            F.col("_p1").cast("double").alias("p50"), F.col("_p2").cast("double").alias("p75"),
-            "max", F.lit(None).cast("long").alias("distinct"), F.lit(None).cast("string").alias("top"),
-            F.lit(None).cast("long").alias("freq")))
+        none = [F.lit(None).cast("long").alias("distinct"), F.lit(None).cast("string").alias("top"),
+                F.lit(None).cast("long").alias("freq")]
+        one = df.agg(*[
+            F.struct(F.lit(name).alias("dataset"), F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+                     F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"), *none).alias(f"_n{i}")
+            for i, (c, v) in enumerate((c, _q(c).cast("double")) for c in numeric)])
+        parts.append(one.select(F.inline(F.array(*one.columns))))
     if text:
         long = df.select(F.inline(F.array(*[
             F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("value")) for c in text])))
@@ -96,16 +101,14 @@ def describe_columns(df: DataFrame, name: str, approx: bool = False) -> DataFram
             F.count(F.lit(1)).alias("_n"))
         per = counts.groupBy("column_name").agg(
             F.sum("_n").alias("count"), F.count(F.lit(1)).alias("distinct"),
-            F.min(F.struct(-F.col("_n"), F.col("value"))).alias("_top"))
+            F.min(F.struct((-F.col("_n")).alias("minus"), F.col("value"))).alias("_top"))
         names = df.sparkSession.createDataFrame([(c,) for c in text], "column_name string")
-        per = names.join(per, "column_name", "left")
-        parts.append(per.select(
-            "column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-            *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")],
+        parts.append(names.join(per, "column_name", "left").select(
+            F.lit(name).alias("dataset"), "column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+            *[F.lit(None).cast("double").alias(c) for c in ("mean", "std", "min", "max")],
             F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
-            F.col("_top.value").alias("top"), (-F.col("_top.col1")).cast("long").alias("freq")))
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return out.select(F.lit(name).alias("dataset"), "*")
+            F.col("_top.value").alias("top"), (-F.col("_top.minus")).cast("long").alias("freq")))
+    return parts
 
 
 def _issue(dataset: str, check: str, column: str, count: Column, rows: Column, severity: str,

@@ -54,7 +54,7 @@ PROFILE_TABLES_SQL = "\nUNION ALL\n".join(_profile_sql(n) for n in FUND_TABLES)
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics per column of every raw fund table."""
     t = Tables(spark, root)
-    return _union([profiling.describe_columns(t[n], n) for n in FUND_TABLES])
+    return profiling.describe_columns({n: t[n] for n in FUND_TABLES})
 
 
 def _describe_sql(name: str) -> str:
