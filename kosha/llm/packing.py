@@ -9,13 +9,14 @@ squared fills, until the emptiest sequences are empty.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from functools import cache
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,34 +30,43 @@ BLOCK_PIECES = 20_000
 #: Sequences in a row that may resist emptying before the search ends.
 PATIENCE = 30
 _PIECE = "array<struct<piece:int,start:long,length:int,ids_crc32:long>>"
-#: How the byte-level vocabulary splits a text before it merges bytes.
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_KEPT_WORDS = 400_000
+#: How byte-level vocabularies split a text before they merge bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes that stand for themselves in the words of such a vocabulary; the others follow from code point 256 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers; words seen before are looked up."""
+    """Token ids of texts as little-endian 32-bit numbers, equal to those of the ``tokenizers`` library.
+
+    That library spends most of its time on offsets, which nobody asks for
+    here.  Plain byte-level vocabularies are therefore merged by ``tiktoken``,
+    which gives the same ids in a quarter of the time; texts that hold special
+    tokens, and other kinds of tokenizer, go through ``tokenizers`` itself.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self._merge = self._byte_level()
+
+    def _byte_level(self) -> tiktoken.Encoding | None:
+        kind = json.loads(self._tokenizer.to_str())
+        split, model = kind["pre_tokenizer"] or {}, kind["model"]
+        if (kind["normalizer"] or kind["post_processor"] or model["type"] != "BPE" or split.get("type") != "ByteLevel"
+                or split["add_prefix_space"] or not split["use_regex"]):
+            return None
+        hidden = [b for b in range(256) if b not in _SHOWN]
+        byte = {chr(b): b for b in _SHOWN} | {chr(256 + n): b for n, b in enumerate(hidden)}
+        ranks = {bytes(byte[c] for c in word): i for word, i in model["vocab"].items() if word not in self._special}
+        return tiktoken.Encoding(name="byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> bytes:
-        if any(s in text for s in self._special):
-            return self._encode(text)
-        known, ids = self._known, []
-        for word in _SPLIT.findall(text):
-            found = known.get(word)
-            if found is None:
-                if len(known) >= _KEPT_WORDS:
-                    known.clear()
-                found = known[word] = self._encode(word)
-            ids.append(found)
-        return b"".join(ids)
+        if self._merge is None or any(s in text for s in self._special):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self._merge.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 @cache

@@ -136,6 +136,15 @@ def test_packing_is_a_round_trip(spark):
     assert max(map(len, ids.values())) <= 256 and len(ids) <= -(-total // 256) + 2
 
 
+def test_token_ids_are_those_of_the_tokenizer_file():
+    encode, pick = packing.encoder(TOKENIZER), random.Random(9)
+    texts = ["", "a  b \n\n c\t\t", " '  's don't", "\x1c\x85\u200b x", "<|endoftext|> y", "a" * 5000, " " * 3000 + "x"] + [
+        "".join(chr(pick.choice([pick.randint(0, 0xd7ff), pick.randint(32, 126), 32, 10, 0x1f642])) for _ in range(80)) for _ in range(2000)]
+    assert encode._merge is not None
+    for text in texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == encode._tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_main_text():
     menu = "<div>Home News Sport Weather Travel Money Games Video Radio</div>"
     pages = [f"{menu}<p>{prose(k)}</p><div class='comments'>no</div>" for k in range(3)]
