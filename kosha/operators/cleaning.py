@@ -146,23 +146,27 @@ def conform_columns(df: DataFrame, required: Sequence[str], optional: Sequence[s
     return out.withColumnsRenamed(renames) if renames else out
 
 
+def listings(funds: DataFrame, houses=None, categories=None, risks=None) -> DataFrame:
+    """Fund listings whose house, category and risk grade are in the given lists; an absent list restricts nothing."""
+    for column, chosen in (("fund_house", houses), ("category", categories), ("risk_category", risks)):
+        if chosen is not None:
+            funds = funds.where(F.col(column).isin(list(chosen)))
+    return funds
+
+
 def slice_facts(fact: DataFrame, funds: DataFrame | None = None, *, codes=None, houses=None,
-                categories=None, date_col: str | None = None, start=None, end=None,
+                categories=None, risks=None, date_col: str | None = None, start=None, end=None,
                 types=None) -> DataFrame:
     """Dashboard slicers: inclusion lists and an inclusive date range, all ANDed.
 
-    House and category lists are resolved through the fund dimension with a
-    semi join, so the fact table is never widened.
+    House, category and risk grade lists are resolved through the fund dimension
+    with a semi join, so the fact table is never widened.
     """
     out = fact
     if codes is not None:
         out = out.where(F.col("amfi_code").isin(list(codes)))
-    if houses is not None or categories is not None:
-        dim = fund_dimension(funds)
-        if houses is not None:
-            dim = dim.where(F.col("fund_house").isin(list(houses)))
-        if categories is not None:
-            dim = dim.where(F.col("category").isin(list(categories)))
+    if (houses, categories, risks) != (None, None, None):
+        dim = listings(fund_dimension(funds), houses, categories, risks)
         out = out.join(dim.select("amfi_code"), "amfi_code", "left_semi")
     if date_col is not None and start is not None:
         out = out.where(F.col(date_col) >= F.lit(start).cast("date"))

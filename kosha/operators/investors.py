@@ -9,7 +9,8 @@ no hot key is ever shuffled row by row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,6 +150,66 @@ def investor_kpis(tx: DataFrame) -> DataFrame:
                   F.sum("amount_inr").cast("long").alias("total_amount"))
 
 
+def investor_dashboard(tx: DataFrame, types: Sequence[str] | None = None,
+                       stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Headline figures and the month, type, gender and state panels as ``(panel, label, ...)`` rows.
+
+    ``types`` restricts every panel but ``total``, which is there even without
+    any row.  In ``gender`` and ``state`` an investor belongs to the value on the
+    earliest of their transactions (ties: the smallest, NULL last).  All panels
+    come from one row per investor, month and type; ``stage`` (for instance
+    writing it to the checkpoint folder) is applied to those rows.
+    """
+    def earliest(column: str) -> Column:
+        return F.min(F.struct("transaction_date", F.col(column).isNull().alias("none"), F.col(column).alias("value")))
+
+    base = tx.groupBy("investor_id", F.date_format("transaction_date", "yyyy-MM").alias("month"),
+                      F.col("transaction_type").alias("type")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount_inr").alias("amount"),
+        earliest("gender").alias("gender"), earliest("state").alias("state"))
+    if stage is not None:
+        base = stage(base)
+    passing = base if types is None else base.where(F.col("type").isin(list(types)))
+    own = passing.groupBy("investor_id").agg(
+        F.sum("rows").alias("rows"), F.sum("amount").alias("amount"), F.min("gender").alias("gender"), F.min("state").alias("state"))
+
+    def panel(name: str, rows: DataFrame, label: Column, *by: str) -> DataFrame:
+        return rows.groupBy(*by).agg(
+            F.count_distinct("investor_id").alias("investors"), F.coalesce(F.sum("rows"), F.lit(0)).alias("transactions"),
+            F.coalesce(F.sum("amount"), F.lit(0)).alias("amount_inr")).select(
+            F.lit(name).alias("panel"), label.alias("label"), "investors", "transactions", "amount_inr")
+
+    return reduce(DataFrame.unionByName, [
+        panel("total", base, F.lit("all")), panel("month", passing, F.col("month"), "month"),
+        panel("type", passing, F.col("type"), "type"),
+        *[panel(k, own.withColumn("label", F.col(f"{k}.value")), F.col("label"), "label") for k in ("gender", "state")]])
+
+
+def holdings_value(tx: DataFrame, nav: DataFrame) -> DataFrame:
+    """Units, net invested amount and present value per investor and fund.
+
+    A transaction buys or redeems at the first NAV on or after its date, or at
+    the fund's last one if none follows; units are valued at the last NAV.  A
+    fund without any NAV keeps its row with NULL units and value.  The price is
+    found once for each fund and day, so the transactions of a popular fund are
+    spread over tasks by their dates.
+    """
+    flows = tx.groupBy("investor_id", "amfi_code", F.col("transaction_date").alias("day")).agg(F.sum(net_amount()).alias("net"))
+    days = tx.select("amfi_code", F.col("transaction_date").alias("day")).distinct()
+    dated = days.join(nav.withColumnRenamed("nav_date", "day"), ["amfi_code", "day"], "full")
+    fund = Window.partitionBy("amfi_code")
+    last = F.max_by("nav", F.when(F.col("nav").isNotNull(), F.col("day"))).over(fund)
+    # backwards in time, the last value seen is the next one to come
+    following = F.last("nav", ignorenulls=True).over(
+        fund.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    prices = dated.select("amfi_code", "day", last.alias("last_nav"), following.alias("next_nav")).select(
+        "amfi_code", "day", "last_nav", F.coalesce("next_nav", "last_nav").alias("price"))
+    held = flows.join(prices, ["amfi_code", "day"]).groupBy("investor_id", "amfi_code").agg(
+        F.sum(F.col("net") / F.col("price")).alias("units"), F.sum("net").cast("long").alias("net_invested"),
+        F.max("last_nav").alias("last_nav"))
+    return held.select("investor_id", "amfi_code", "units", "net_invested", (F.col("units") * F.col("last_nav")).alias("value"))
+
+
 def monthly_transactions(tx: DataFrame) -> DataFrame:
     """Count and amount of transactions per month (first day of month)."""
     return tx.groupBy(F.trunc("transaction_date", "month").alias("month")).agg(

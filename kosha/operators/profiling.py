@@ -162,6 +162,13 @@ def fund_master_issues(funds: DataFrame, name: str = "fund_master") -> DataFrame
     ])
 
 
+def performance_issues(scorecard: DataFrame, name: str = "fund_scorecard") -> DataFrame:
+    """Scorecard rows whose risk grade is missing or isn't exactly one of the five grades."""
+    bad = ~F.coalesce(F.col("risk_grade").isin(RISK_GRADES), F.lit(False))
+    one = scorecard.agg(F.count(F.lit(1)).alias("_rows"), F.count_if(bad).alias("_risk"))
+    return _issues(one, [_issue(name, "invalid_risk_grade", "risk_grade", F.col("_risk"), F.col("_rows"), "MEDIUM")])
+
+
 def nav_issues(nav: DataFrame, name: str = "nav_history") -> DataFrame:
     """Non-positive NAVs and non-blank dates that are not ``yyyy-MM-dd``."""
     d = F.col("date")

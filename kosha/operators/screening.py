@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kosha.functions.numeric import half_away
 from kosha.operators.fundamentals import is_financial
 from kosha.operators.investors import attach_scalars
-from kosha.operators.quantiles import exact_percentiles
+from kosha.operators.quantiles import exact_percentiles, ordered_counts
 
 c = F.col
 
@@ -138,6 +138,24 @@ def screen_presets(scored: DataFrame, presets: Mapping[str, Mapping] = PRESETS,
     return out.withColumns({"hits": n, "status": F.when((n >= low) & (n <= high), "OK").otherwise("WARN")})
 
 
+REPORT_COLUMNS = ["company_id", "company_name", "broad_sector", "roe", "roce", "net_margin", "debt_to_equity", "interest_coverage",
+                  "asset_turnover", "fcf", "sales_cagr_5y", "net_profit_cagr_5y", "eps_cagr_5y", "cfo_quality",
+                  "capex_intensity", "pe_ratio", "pb_ratio", "dividend_yield_pct", "dividend_payout", "score"]
+
+
+def passed_presets(presets: Mapping[str, Mapping]) -> Column:
+    """Names of the presets whose filters a company passes, in alphabetical order."""
+    return F.array_compact(F.array(*[F.when(filter_condition(presets[n]), F.lit(n)) for n in sorted(presets)]).cast("array<string>"))
+
+
+def screener_report(scored: DataFrame, presets: Mapping[str, Mapping] = PRESETS) -> DataFrame:
+    """Every company that passes a preset, with its figures and its position by score (ties: smaller ticker)."""
+    hits = scored.select(*REPORT_COLUMNS, F.explode(passed_presets(presets)).alias("preset"))
+    places = ordered_counts(hits.withColumn("_place", F.struct((-c("score")).alias("s"), "company_id")), ["preset"], "_place")
+    return hits.join(places.select("preset", c("_place.company_id").alias("company_id"), (c("_before") + 1).alias("position")),
+                     ["preset", "company_id"]).select("preset", "position", *REPORT_COLUMNS)
+
+
 def threshold_flags(frame: DataFrame, filters: Mapping[str, object]) -> DataFrame:
     """Pass/fail of each plain threshold for each company that the filters select, without exemptions; NULL metrics give no row."""
     _check_filters(filters)

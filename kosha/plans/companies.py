@@ -8,6 +8,7 @@ reuse.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 
@@ -20,6 +21,7 @@ from kosha.plans.sql_parts import company_load_ctes, company_metric_ctes, growth
 from kosha.session import materialize, materialize_all, output_path
 from kosha.sources import sinks
 from kosha.sources.tables import COMPANY_TABLES, STATEMENT_TABLES, Tables
+from kosha.sources.warehouse import scan_table, warehouse_path
 
 c = F.col
 DEFAULT_PERIOD = "2024-03"
@@ -60,6 +62,13 @@ class Companies:
             ld.loaded = MaterializedTables(ld.loaded)
         return ld
 
+    @classmethod
+    def written(cls, spark: SparkSession, folder: str | None = None) -> Companies:
+        """The same stages over an already written warehouse; raw tables are never read."""
+        stages = cls(spark, "", checkpoint=False)
+        stages.load = {n: scan_table(spark, n, folder=folder) for n in COMPANY_TABLES}
+        return stages
+
     def use(self, *names: str) -> warehouse.CompanyLoad:
         """The load, with these of its tables ready to read."""
         if self.checkpoint:
@@ -379,6 +388,49 @@ def screener_presets(spark: SparkSession, root: str, period: str = DEFAULT_PERIO
     return out.select("preset", "company_id", "hits", "status")
 
 
+def read_presets(spark: SparkSession, path: str) -> dict[str, dict]:
+    """Presets from a JSON file that maps each name to its filters, such as ``{"cheap": {"pe_max": 15}}``."""
+    return json.loads(spark.read.text(path, wholetext=True).first()[0])
+
+
+def screener_report(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
+                    presets: Mapping[str, Mapping] = screening.PRESETS) -> DataFrame:
+    """Every company passing each preset with its figures, score and position.
+
+    The rows are also written as one folder per preset under ``screener_report/``,
+    and ``screener_status/`` tells the number of hits of every preset.
+    """
+    scored = materialize(Companies(spark, root).scored(period), "scored")
+    out = materialize(screening.screener_report(scored, presets), "report")
+    sinks.write_by_group(out, output_path(spark, "screener_report", period), "preset")
+    status = screening.screen_presets(scored, presets).select("preset", "hits", "status").distinct()
+    sinks.write_csv(status, output_path(spark, "screener_status", period))
+    return out
+
+
+def company_overview(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Whole company run: write the warehouse once, then sum up each company from the written tables."""
+    company_warehouse_load(spark, root)
+    return warehouse_overview(spark, period)
+
+
+def warehouse_overview(spark: SparkSession, period: str = DEFAULT_PERIOD, folder: str | None = None) -> DataFrame:
+    """Returns, score, passed presets and peer rank per company, from a written warehouse alone.
+
+    Writes the ratio table and the peer percentiles beside the tables they come from.
+    """
+    co = Companies.written(spark, folder)
+    sinks.replace_table(fundamentals.financial_ratios(co.panel, co.growth), warehouse_path(spark, "financial_ratios", folder), ["year"])
+    sinks.replace_table(_percentiles(co, period).drop("is_benchmark"), warehouse_path(spark, "peer_percentiles", folder))
+    ranks = scan_table(spark, "peer_percentiles", folder=folder).groupBy("company_id").agg(
+        F.count_distinct("peer_group_name").alias("peer_groups"),
+        F.max(F.when(c("metric") == "roe", c("percentile_rank"))).alias("roe_percentile"))
+    own = co.scored(period).select("company_id", "roe", "debt_to_equity", "score",
+                                   screening.passed_presets(screening.PRESETS).alias("presets"))
+    return own.join(ranks, "company_id", "left").select(
+        *own.columns, F.coalesce("peer_groups", F.lit(0)).alias("peer_groups"), "roe_percentile")
+
+
 def threshold_flags(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
                     filters: dict | None = None) -> DataFrame:
     """Pass/fail per screen hit and plain threshold, without exemptions."""
@@ -660,3 +712,24 @@ SELECT peer_group_name, company_id, metric,
        CASE WHEN value IS NULL THEN 0.0
             ELSE least(greatest(CASE WHEN metric = 'debt_to_equity' THEN (1 - rr) * 100 ELSE rr * 100 END, 0), 100)
        END AS scaled FROM q"""
+
+SCREENER_REPORT_SQL = f"""
+SELECT p.preset, row_number() OVER (PARTITION BY p.preset ORDER BY s.score DESC, p.company_id) AS position, p.company_id,
+       u.company_name, u.broad_sector, r.roe, r.roce, r.net_margin, r.debt_to_equity, r.interest_coverage, r.asset_turnover,
+       k.fcf, g.sales_cagr_5y, g.net_profit_cagr_5y, g.eps_cagr_5y, k.cfo_quality, k.capex_intensity, u.pe_ratio, u.pb_ratio,
+       u.dividend_yield_pct, l.dividend_payout, s.score
+FROM ({SCREENER_PRESETS_SQL}) p JOIN ({SCREEN_UNIVERSE_SQL}) u USING (company_id)
+JOIN ({WINSORIZED_SCORE_SQL}) s USING (company_id)
+LEFT JOIN ({RATIO_CORE_SQL}) r ON r.company_id = p.company_id AND r.year = '{DEFAULT_PERIOD}'
+LEFT JOIN ({CASH_FLOW_KPIS_SQL}) k ON k.company_id = p.company_id AND k.year = '{DEFAULT_PERIOD}'
+LEFT JOIN ({GROWTH_PANEL_SQL}) g ON g.company_id = p.company_id AND g.year = '{DEFAULT_PERIOD}'
+LEFT JOIN (WITH {company_load_ctes()} SELECT * FROM l_profit_loss) l ON l.company_id = p.company_id AND l.year = '{DEFAULT_PERIOD}'"""
+
+COMPANY_OVERVIEW_SQL = f"""
+WITH presets AS (SELECT company_id, list(preset ORDER BY preset) AS presets FROM ({SCREENER_PRESETS_SQL}) GROUP BY 1),
+ranks AS (SELECT company_id, count(DISTINCT peer_group_name) AS peer_groups,
+                 max(percentile_rank) FILTER (WHERE metric = 'roe') AS roe_percentile FROM ({PEER_PERCENTILES_SQL}) GROUP BY 1)
+SELECT company_id, u.roe, u.debt_to_equity, s.score, coalesce(presets, []) AS presets,
+       coalesce(peer_groups, 0) AS peer_groups, roe_percentile
+FROM ({SCREEN_UNIVERSE_SQL}) u JOIN ({WINSORIZED_SCORE_SQL}) s USING (company_id)
+LEFT JOIN presets USING (company_id) LEFT JOIN ranks USING (company_id)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.operators import cleaning, investors, market
-from kosha.plans.sql_parts import CLEAN_TX_CTE, FUND_DIM_CTE
+from kosha.plans.sql_parts import CLEAN_NAV_CTE, CLEAN_TX_CTE, FUND_DIM_CTE
 from kosha.session import materialize
 from kosha.sources.tables import Tables
 
@@ -15,6 +15,13 @@ def clean_tx_of(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_transactions(Tables(spark, root).investor_transactions)
 
 
+def sliced_tx(spark: SparkSession, root: str, **slicers) -> DataFrame:
+    """Clean transactions under the slicers of ``slice_facts``: ``codes``, ``houses``, ``categories``, ``risks``,
+    ``start``, ``end`` and ``types``.  Without any, all of them."""
+    return cleaning.slice_facts(clean_tx_of(spark, root), Tables(spark, root).fund_master,
+                                date_col="transaction_date", **slicers)
+
+
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned transactions: canonical types, positive amounts, dated, distinct."""
     return clean_tx_of(spark, root)
@@ -70,9 +77,9 @@ SELECT (SELECT count(DISTINCT investor_id) FROM clean_tx WHERE transaction_type
 FROM sip_cont"""
 
 
-def investor_demographics(spark: SparkSession, root: str, dim: str = "gender") -> DataFrame:
+def investor_demographics(spark: SparkSession, root: str, dim: str = "gender", **slicers) -> DataFrame:
     """Investors by gender (or by state, top ten) from each one's first transaction."""
-    return investors.investor_demographics(clean_tx_of(spark, root), dim)
+    return investors.investor_demographics(sliced_tx(spark, root, **slicers), dim)
 
 
 INVESTOR_DEMOGRAPHICS_SQL = "WITH" + CLEAN_TX_CTE + r""",
@@ -81,14 +88,9 @@ firsts AS (SELECT investor_id, first(gender ORDER BY transaction_date, gender NU
 SELECT value, count(*) AS investors FROM firsts GROUP BY 1"""
 
 
-def investor_kpis(spark: SparkSession, root: str, codes=None, houses=None, categories=None,
-                  start=None, end=None, types=None) -> DataFrame:
-    """Headline investor figures, optionally sliced by fund, house, category, dates and type."""
-    t = Tables(spark, root)
-    tx = cleaning.slice_facts(cleaning.clean_transactions(t.investor_transactions), t.fund_master,
-                              codes=codes, houses=houses, categories=categories,
-                              date_col="transaction_date", start=start, end=end, types=types)
-    return investors.investor_kpis(tx)
+def investor_kpis(spark: SparkSession, root: str, **slicers) -> DataFrame:
+    """Headline investor figures."""
+    return investors.investor_kpis(sliced_tx(spark, root, **slicers))
 
 
 INVESTOR_KPIS_SQL = "WITH" + CLEAN_TX_CTE + r"""
@@ -96,9 +98,54 @@ SELECT count(DISTINCT investor_id) AS investors, count(*) AS transactions, avg(a
        CAST(sum(amount_inr) AS BIGINT) AS total_amount FROM clean_tx"""
 
 
-def monthly_transactions(spark: SparkSession, root: str) -> DataFrame:
+def investor_dashboard(spark: SparkSession, root: str, houses=None, categories=None, risks=None, types=None,
+                       start=None, end=None) -> DataFrame:
+    """Headline figures and the month, type, gender and state panels under the same slicers.
+
+    A fund passes if one of its listings meets all fund slicers; funds that
+    aren't listed never count.  ``types`` leaves the headline figures alone.
+    """
+    t = Tables(spark, root)
+    tx = cleaning.slice_facts(cleaning.clean_transactions(t.investor_transactions), date_col="transaction_date", start=start, end=end)
+    funds = cleaning.listings(t.fund_master, houses, categories, risks).select("amfi_code")
+    return investors.investor_dashboard(tx.join(funds, "amfi_code", "left_semi"), types, stage=materialize)
+
+
+INVESTOR_DASHBOARD_SQL = "WITH" + CLEAN_TX_CTE + r""",
+t AS (SELECT *, strftime(transaction_date, '%Y-%m') AS month FROM clean_tx
+      WHERE amfi_code IN (SELECT amfi_code FROM fund_master)),
+own AS (SELECT investor_id, first(gender ORDER BY transaction_date, gender NULLS LAST) AS own_gender,
+               first(state ORDER BY transaction_date, state NULLS LAST) AS own_state FROM t GROUP BY 1),
+rows AS (SELECT t.*, own_gender, own_state FROM t JOIN own USING (investor_id)),
+panels AS (
+  SELECT 'total' AS panel, 'all' AS label, investor_id, amount_inr FROM rows
+  UNION ALL SELECT 'month', month, investor_id, amount_inr FROM rows
+  UNION ALL SELECT 'type', transaction_type, investor_id, amount_inr FROM rows
+  UNION ALL SELECT 'gender', own_gender, investor_id, amount_inr FROM rows
+  UNION ALL SELECT 'state', own_state, investor_id, amount_inr FROM rows)
+SELECT panel, label, count(DISTINCT investor_id) AS investors, count(*) AS transactions,
+       CAST(sum(amount_inr) AS BIGINT) AS amount_inr FROM panels GROUP BY 1, 2"""
+
+
+def investor_holdings_value(spark: SparkSession, root: str) -> DataFrame:
+    """Units, net invested amount and present value of every investor's funds."""
+    t = Tables(spark, root)
+    return investors.holdings_value(cleaning.clean_transactions(t.investor_transactions), cleaning.clean_nav(t.nav_history))
+
+
+INVESTOR_HOLDINGS_VALUE_SQL = "WITH" + CLEAN_TX_CTE + "," + CLEAN_NAV_CTE + r""",
+ends AS (SELECT amfi_code, arg_max(nav, nav_date) AS last_nav FROM clean_nav GROUP BY 1),
+priced AS (
+  SELECT c.investor_id, c.amfi_code, CASE WHEN transaction_type = 'Redemption' THEN -amount_inr ELSE amount_inr END AS net, n.nav
+  FROM clean_tx c ASOF LEFT JOIN clean_nav n ON c.amfi_code = n.amfi_code AND c.transaction_date <= n.nav_date)
+SELECT investor_id, amfi_code, sum(net / coalesce(nav, last_nav)) AS units, CAST(sum(net) AS BIGINT) AS net_invested,
+       sum(net / coalesce(nav, last_nav)) * any_value(last_nav) AS value
+FROM priced LEFT JOIN ends USING (amfi_code) GROUP BY 1, 2"""
+
+
+def monthly_transactions(spark: SparkSession, root: str, **slicers) -> DataFrame:
     """Number and amount of cleaned transactions per month."""
-    return investors.monthly_transactions(clean_tx_of(spark, root))
+    return investors.monthly_transactions(sliced_tx(spark, root, **slicers))
 
 
 MONTHLY_TRANSACTIONS_SQL = "WITH" + CLEAN_TX_CTE + r"""
@@ -106,9 +153,9 @@ SELECT date_trunc('month', transaction_date)::DATE AS month, count(*) AS transac
        CAST(sum(amount_inr) AS BIGINT) AS amount FROM clean_tx GROUP BY 1"""
 
 
-def amount_by_type(spark: SparkSession, root: str) -> DataFrame:
+def amount_by_type(spark: SparkSession, root: str, **slicers) -> DataFrame:
     """Total amount and share per transaction type."""
-    return investors.amount_by_type(clean_tx_of(spark, root))
+    return investors.amount_by_type(sliced_tx(spark, root, **slicers))
 
 
 AMOUNT_BY_TYPE_SQL = "WITH" + CLEAN_TX_CTE + r"""
@@ -116,9 +163,9 @@ SELECT transaction_type, CAST(sum(amount_inr) AS BIGINT) AS amount,
        sum(amount_inr) * 100.0 / sum(sum(amount_inr)) OVER () AS share_pct FROM clean_tx GROUP BY 1"""
 
 
-def redemption_volume(spark: SparkSession, root: str) -> DataFrame:
+def redemption_volume(spark: SparkSession, root: str, **slicers) -> DataFrame:
     """Total redeemed and the number of redemptions."""
-    return investors.redemption_volume(clean_tx_of(spark, root))
+    return investors.redemption_volume(sliced_tx(spark, root, **slicers))
 
 
 REDEMPTION_VOLUME_SQL = "WITH" + CLEAN_TX_CTE + r"""
@@ -126,20 +173,20 @@ SELECT CAST(coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'Redemptio
        count(*) FILTER (WHERE transaction_type = 'Redemption') AS redemptions FROM clean_tx"""
 
 
-def average_by_age(spark: SparkSession, root: str, tx_type: str | None = None) -> DataFrame:
+def average_by_age(spark: SparkSession, root: str, tx_type: str | None = None, **slicers) -> DataFrame:
     """Mean amount per age group over all types (or one type)."""
-    return investors.average_by_age(clean_tx_of(spark, root), tx_type)
+    return investors.average_by_age(sliced_tx(spark, root, **slicers), tx_type)
 
 
 AVERAGE_BY_AGE_SQL = "WITH" + CLEAN_TX_CTE + r"""
 SELECT age_group, avg(amount_inr) AS avg_amount, count(*) AS transactions FROM clean_tx GROUP BY 1"""
 
 
-def value_counts(spark: SparkSession, root: str, col: str = "state") -> DataFrame:
+def value_counts(spark: SparkSession, root: str, col: str = "state", **slicers) -> DataFrame:
     """Rows and share of cleaned transactions per value of one column."""
     if col not in investors.VALUE_COUNT_COLUMNS:
         raise ValueError(f"unsupported column: {col!r}")
-    return investors.value_counts(clean_tx_of(spark, root), col)
+    return investors.value_counts(sliced_tx(spark, root, **slicers), col)
 
 
 VALUE_COUNTS_SQL = "WITH" + CLEAN_TX_CTE + r"""
@@ -186,9 +233,9 @@ SELECT CAST(bins.bin AS INTEGER) AS bin, r.lo + (bins.bin - 1) * (r.hi - r.lo) /
 FROM bins CROSS JOIN r LEFT JOIN c ON c.bin = bins.bin"""
 
 
-def top_states(spark: SparkSession, root: str, tx_type: str | None = None, n: int = 10) -> DataFrame:
+def top_states(spark: SparkSession, root: str, tx_type: str | None = None, n: int = 10, **slicers) -> DataFrame:
     """States ranked by invested amount."""
-    return investors.top_states(clean_tx_of(spark, root), tx_type, n)
+    return investors.top_states(sliced_tx(spark, root, **slicers), tx_type, n)
 
 
 TOP_STATES_SQL = "WITH" + CLEAN_TX_CTE + r"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kosha.operators import cleaning, profiling
 from kosha.operators.market import quarter_label
+from kosha.plans import funds
 from kosha.plans.sql_parts import CLEAN_NAV_CTE, CLEAN_TX_CTE, FUND_DIM_CTE, rnd
 from kosha.session import output_path
 from kosha.sources import sinks
@@ -143,6 +144,19 @@ FUND_MASTER_ISSUES_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join([
 ]) + ") WHERE count > 0"
 
 
+def performance_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Missing or unknown risk grades in the fund scorecard."""
+    return profiling.performance_issues(funds.scorecard_of(spark, root))
+
+
+PERFORMANCE_ISSUES_SQL = f"""
+WITH card AS ({funds.FUND_SCORECARD_SQL}),
+n AS (SELECT count(*) AS rows, count(*) FILTER (WHERE risk_grade IS NULL OR risk_grade NOT IN
+             ('Low', 'Moderate', 'Moderately High', 'High', 'Very High')) AS bad FROM card)
+SELECT 'fund_scorecard' AS dataset, 'invalid_risk_grade' AS "check", 'risk_grade' AS column_name, bad AS count,
+       round(bad * 100.0 / rows, 2) AS pct, 'MEDIUM' AS severity FROM n WHERE bad > 0"""
+
+
 def nav_issues(spark: SparkSession, root: str) -> DataFrame:
     """Raw NAV rows with non-positive values or unreadable dates."""
     return profiling.nav_issues(Tables(spark, root).nav_history)

@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from kosha.sources.tables import SCHEMAS
@@ -16,6 +17,8 @@ def duck(root):
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
