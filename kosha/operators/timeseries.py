@@ -43,8 +43,9 @@ def daily_returns(series: DataFrame, key: str = "amfi_code", date: str = "nav_da
 
 
 def index_returns(index: DataFrame, name: str | None = None) -> DataFrame:
-    """Daily returns of cleaned index closes: ``(index_name, date, b)``."""
-    src = index if name is None else index.where(F.col("index_name") == name)
+    """Daily returns of index closes: ``(index_name, date, b)``; of several closes on one date the highest counts."""
+    src = (index if name is None else index.where(F.col("index_name") == name)).where(F.col("close_value").isNotNull())
+    src = src.groupBy("index_name", "date").agg(F.max("close_value").alias("close_value"))
     return (with_returns(src, "index_name", "date", "close_value", "b")
             .where(F.col("b").isNotNull()).select("index_name", "date", "b"))
 

@@ -307,20 +307,19 @@ def top_margins(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def sector_price_volume(spark: SparkSession, root: str) -> DataFrame:
-    """Mean market value per broad sector from the valuation history.
+    """Mean closing price and traded volume per broad sector (NULL for companies without one).
 
-    Stand-in for mean closing price and traded volume: the tables carry no
-    daily share prices, so market capitalisation and enterprise value stand
-    in for price and the number of valuation points for volume.
+    A company's price counts once for each date; rows sent again differ only in
+    their adjusted close.  Missing closes and those that aren't positive are left out.
     """
-    ld = Companies(spark, root).use("valuations", "company_sectors")
-    sec = ld["company_sectors"].select("company_id", F.trim(c("broad_sector")).alias("broad_sector"))
-    j = ld["valuations"].join(sec, "company_id", "left")
-    from kosha.functions.numeric import half_away
-    return j.groupBy("broad_sector").agg(
+    co = Companies(spark, root)
+    prices = (co.tables.stock_prices.where(c("close_price") > 0)
+              .groupBy(standard_ticker("company_id").alias("company_id"), "price_date")
+              .agg(F.max("close_price").alias("close_price"), F.max("volume").alias("volume")))
+    sectors = co.load["company_sectors"].select("company_id", F.trim(c("broad_sector")).alias("broad_sector"))
+    return prices.join(sectors, "company_id", "left").groupBy("broad_sector").agg(
         F.count_distinct("company_id").alias("companies"), F.count(F.lit(1)).alias("observations"),
-        half_away(F.avg("market_cap_crore"), 2).alias("avg_market_cap_crore"),
-        half_away(F.avg("enterprise_value_crore"), 2).alias("avg_enterprise_value_crore"))
+        F.avg("close_price").alias("avg_close"), F.avg("volume").alias("avg_volume"))
 
 
 def company_notes(spark: SparkSession, root: str) -> DataFrame:
@@ -733,3 +732,11 @@ SELECT company_id, u.roe, u.debt_to_equity, s.score, coalesce(presets, []) AS pr
        coalesce(peer_groups, 0) AS peer_groups, roe_percentile
 FROM ({SCREEN_UNIVERSE_SQL}) u JOIN ({WINSORIZED_SCORE_SQL}) s USING (company_id)
 LEFT JOIN presets USING (company_id) LEFT JOIN ranks USING (company_id)"""
+
+SECTOR_PRICE_VOLUME_SQL = f"""
+WITH {company_load_ctes()},
+prices AS (SELECT {ticker_sql('company_id')} AS company_id, price_date, max(close_price) AS close_price, max(volume) AS volume
+           FROM stock_prices WHERE close_price > 0 GROUP BY 1, 2)
+SELECT trim(s.broad_sector) AS broad_sector, count(DISTINCT p.company_id) AS companies, count(*) AS observations,
+       avg(close_price) AS avg_close, avg(volume) AS avg_volume
+FROM prices p LEFT JOIN l_company_sectors s USING (company_id) GROUP BY 1"""

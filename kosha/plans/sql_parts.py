@@ -57,13 +57,13 @@ fund_dim AS (
 
 
 def index_returns_cte(name: str, benchmark: str) -> str:
-    """Daily returns of one index from its closes, NULL closes and repeats dropped."""
+    """Daily returns of one index from its closes, the highest of each date."""
     return f"""
-{name}_closes AS (SELECT DISTINCT * FROM index_history
-                 WHERE close_value IS NOT NULL AND index_name = '{benchmark}'),
+{name}_closes AS (SELECT date, max(close_value) AS close_value FROM index_history
+                 WHERE close_value IS NOT NULL AND index_name = '{benchmark}' GROUP BY 1),
 {name} AS (
   SELECT date, b FROM (
-    SELECT date, close_value / lag(close_value) OVER (ORDER BY date, close_value) - 1 AS b FROM {name}_closes)
+    SELECT date, close_value / lag(close_value) OVER (ORDER BY date) - 1 AS b FROM {name}_closes)
   WHERE b IS NOT NULL)"""
 
 

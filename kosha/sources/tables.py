@@ -56,6 +56,10 @@ VALUATIONS = _schema(
         "market_cap_crore", "enterprise_value_crore", "pe_ratio", "pb_ratio", "ev_ebitda",
         "dividend_yield_pct")])
 
+STOCK_PRICES = _schema(
+    ("company_id", S), ("price_date", DT), ("open_price", D), ("high_price", D), ("low_price", D), ("close_price", D),
+    ("volume", L), ("adjusted_close", D))
+
 FUND_TABLES = ["fund_master", "nav_history", "investor_transactions", "portfolio_holdings",
                "index_history"]
 COMPANY_TABLES = ["companies", "company_sectors", "peer_groups", "profit_loss", "balance_sheet",
@@ -75,6 +79,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "balance_sheet": BALANCE_SHEET,
     "cash_flow": CASH_FLOW,
     "valuations": VALUATIONS,
+    "stock_prices": STOCK_PRICES,
 }
 
 

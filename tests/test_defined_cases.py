@@ -4,7 +4,7 @@ import datetime
 import os
 import tempfile
 
-from kosha.operators import cleaning, investors, market, portfolio
+from kosha.operators import cleaning, investors, market, portfolio, timeseries
 from kosha.plans import companies, funds
 from kosha.plans import investors as plans
 
@@ -19,6 +19,13 @@ def test_covariance_lists_pairs_without_common_dates(spark):
     assert sorted((r.fund_a, r.fund_b) for r in rows) == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
+def test_highest_close_of_a_date_counts(spark):
+    index = spark.createDataFrame([(DAY(2024, 1, 1), "X", 100.0), (DAY(2024, 1, 2), "X", 90.0), (DAY(2024, 1, 2), "X", 110.0),
+                                   (DAY(2024, 1, 3), "X", None), (DAY(2024, 1, 4), "X", 121.0)], "date date, index_name string, close_value double")
+    got = {str(r.date): round(r.b, 9) for r in timeseries.index_returns(index, "X").collect()}
+    assert got == {"2024-01-02": 0.1, "2024-01-04": 0.1}
+
+
 def test_yearly_aum_carries_months_without_flows(spark):
     series = spark.createDataFrame([("A", DAY(2023, 1, 1), 100), ("A", DAY(2023, 12, 1), 200)],
                                    "fund_house string, month date, aum long")
