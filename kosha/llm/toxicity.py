@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kosha.session import materialize
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents of either class that the field is fitted on, and the most characters of one of them.
 FIT_DOCUMENTS, FIT_CHARACTERS = 2000, 30_000
@@ -186,14 +188,23 @@ def tag(texts: list[str], model: Model, known: dict[str, float]) -> list[np.ndar
     return [found[end - n:end].ravel()[:len(r)] for end, n, r in zip(np.cumsum(rows), rows, runs)]
 
 
-def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> Model:
-    """Fit a model on at most ``FIT_DOCUMENTS`` labelled documents of either class, chosen by the hash of their text."""
-    text, label = F.col(text_column), F.col(label_column).cast("int")
-    rows = labelled.where(label.isin(0, 1)).select(F.coalesce(text, F.lit("")).alias("text"), label.alias("label"))
+def train(documents: DataFrame, labels: DataFrame) -> Model:
+    """Fit a model on at most ``FIT_DOCUMENTS`` labelled documents of either class, chosen by the hash of their text.
+
+    ``labels`` has ``doc_id`` and ``toxic``.  The held-out third, fixed by the
+    checksum of the id, is left out.  Documents are matched with labels by id,
+    length and hash alone; only the chosen texts leave their tasks.
+    """
+    text, label = F.coalesce("text", F.lit("")), F.col("toxic").cast("int")
+    outline = documents.where(~held_out()).select("doc_id", F.length(text).alias("size"), F.xxhash64(text).alias("pick"))
+    known = labels.where(label.isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), label.alias("label"))
+    rows = materialize(outline.join(known, F.col("doc_id") == F.col("labelled_id")).drop("labelled_id"), "labelled")
     number = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    usable = rows.where(F.length("text") <= FIT_CHARACTERS)
-    sample = reduce(DataFrame.unionByName, [
-        usable.where(F.col("label") == y).orderBy(F.xxhash64("text"), "text").limit(FIT_DOCUMENTS) for y in (0, 1)]).toPandas()
+    usable = rows.where(F.col("size") <= FIT_CHARACTERS)
+    chosen = reduce(DataFrame.unionByName, [
+        usable.where(F.col("label") == y).orderBy("pick", "doc_id").limit(FIT_DOCUMENTS) for y in (0, 1)])
+    sample = (documents.select("doc_id", text.alias("text")).join(F.broadcast(chosen.distinct()), "doc_id").toPandas()
+              .sort_values(["label", "pick", "doc_id", "text"]))
     total = max(1, sum(number.values()))
     return fit(sample["text"].tolist(), sample["label"].tolist(), (number.get(0, 0) / total, number.get(1, 0) / total))
 
@@ -227,13 +238,6 @@ def _aligned(text: str) -> str:
     return lowered if len(lowered) == len(text) else text
 
 
-def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts outside the held-out third, which is fixed by the checksum of the document id."""
-    known = labels.select(F.col("doc_id").alias("labelled_id"), "toxic").where(F.col("toxic").isNotNull())
-    return documents.select("doc_id", "text").where(~held_out()).join(
-        known, F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")
-
-
 def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
@@ -241,7 +245,7 @@ def held_out() -> Column:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score, decision and toxic spans of every document, learnt from the labels that aren't held out."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    model = train(training_rows(documents, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = train(documents, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = documents.select("doc_id", score_toxicity(documents, model).alias("found"))
     return scored.select("doc_id", held_out().alias("held_out"), "found.score",
                          (F.col("found.score") >= REJECT_SCORE).cast("int").alias("predicted"), "found.spans")

@@ -158,7 +158,9 @@ def test_toxicity_on_held_out_rows(spark):
     bad = ["grumpel", "snarkow"]
     texts = [(" ".join(pick.choices(prose(1, 300).split(), k=60) + pick.choices(bad, k=3 * (i % 4 == 0))), int(i % 4 == 0))
              for i in range(300)]
-    model = toxicity.train(spark.createDataFrame(texts[:200], "text string, toxic int"))
+    rows = [(i, t, y) for i, (t, y) in enumerate(texts[:200])]
+    model = toxicity.train(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"),
+                           spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
     new = frame(spark, [*ODD, *[t for t, _ in texts[200:]]])
     got = {r.doc_id: r.s for r in new.select("doc_id", toxicity.score_toxicity(new, model).alias("s")).collect()}
     assert all((got[i + 5].score >= 0.7) == bool(y) for i, (_, y) in enumerate(texts[200:]))
@@ -182,7 +184,7 @@ def test_url_rules_and_trees(spark):
 def test_empty_tables(spark):
     empty = frame(spark, ["x"]).limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
-    model = toxicity.train(spark.createDataFrame([], "text string, toxic int"))
+    model = toxicity.train(empty, spark.createDataFrame([], "doc_id long, toxic int"))
     for found in (decontamination.find_benchmark_passages(empty, bench), simhash.group_near_duplicates(empty),
                   line_dedup.remove_repeated_lines(empty), license_scan.scan_licenses(empty), secrets.find_secrets(empty),
                   packing.pack_documents(empty, TOKENIZER), empty.select(toxicity.score_toxicity(empty, model)),
