@@ -5,8 +5,10 @@ template part (menus, headers, footers, sidebars, notices, adverts, forms,
 comments) or in neither.  The pages of a host are then read as one stream of
 words, and a suffix array over it finds long runs of words that stand on
 several pages.  Blocks that the markup leaves open are boilerplate where such
-runs cover them, so a template's text is found even where its markup says
-nothing.  The text of an article is never removed: articles quote each other.
+runs cover them, beside an article as on a page without one, so a template's
+text is found even where its markup says nothing, and text outside a teaser's
+article is kept.  The text of an article is never removed, and repeating it
+makes no other block boilerplate: articles quote each other.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from kosha.session import materialize
 
 #: Words that a run needs to count as repeated, and the share of a block that runs must cover.
 RUN_WORDS, COVERED = 8, 0.8
-#: A page without an article that would lose more of its words than this is a copy of another one and stays whole.
-COPY = 0.5
+#: A page that shares more of its text than this with other pages is a copy of them: what only its copies share is text.
+COPY = 0.8
+#: Text on more than half of a host's pages, and on this many at least, is its template and no copied text.
+TEMPLATE_PAGES = 10
 #: Pages read as one stream; a host with more is dealt into parts of about this size.
 STREAM_PAGES = 400
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select|iframe)\b.*?(?:</\1\s*>|$)"
@@ -104,8 +108,8 @@ def blocks_of(page: str) -> list[tuple[str, int]]:
     return found
 
 
-def repeated(words: np.ndarray, page: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
-    """Number, for each place of a stream of words, that equal runs of ``run`` words share; -1 where only one page has it.
+def pages_with_run(words: np.ndarray, page: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
+    """On how many pages the ``run`` words from each place of a stream stand; 0 where the page ends before them.
 
     Places are ranked by one word, then by two, four and so on, as in a suffix
     array that is sorted only as deep as the runs are long.
@@ -119,36 +123,51 @@ def repeated(words: np.ndarray, page: np.ndarray, run: int = RUN_WORDS) -> np.nd
         width += step
     inside = np.zeros(n, bool)
     inside[:max(0, n - run + 1)] = page[:max(0, n - run + 1)] == page[run - 1:]
-    order = np.flatnonzero(inside)
-    first, last = np.full(n + 1, np.iinfo(np.int64).max), np.full(n + 1, -1)
-    np.minimum.at(first, rank[order], page[order])
-    np.maximum.at(last, rank[order], page[order])
-    return np.where(inside & (first[rank] < last[rank]), rank, -1)
+    width = int(page.max(initial=0)) + 1
+    once = np.unique(rank[inside] * width + page[inside]) // width
+    return np.where(inside, np.bincount(once, minlength=n + 1)[rank], 0)
+
+
+def kept_blocks(sizes: list[int], pages: list[int], host_pages: int) -> list[bool]:
+    """Which blocks of a page are its text, from their words and the number of pages each stands on.
+
+    Usually those that stand on no other page.  A copy has little text of its
+    own; its text is then what stands on the fewest pages.
+    """
+    template = [n >= TEMPLATE_PAGES and n > host_pages / 2 for n in pages]
+    if all(template):
+        template = [False] * len(pages)
+    total = sum(size for size, t in zip(sizes, template) if not t)
+    most = own = 0
+    for n, size in sorted((n, size) for n, size, t in zip(pages, sizes, template) if not t):
+        if n > most and most and own >= (1 - COPY) * total:
+            break
+        most, own = n, own + size
+    return [n <= most and not t for n, t in zip(pages, template)]
 
 
 def main_text(pages: list[str]) -> list[str]:
     """Main texts of the pages of one host."""
-    blocks = [(i, text, kind) for i, page in enumerate(pages) for text, kind in blocks_of(page)]
-    has_article = {i for i, _, kind in blocks if kind == ARTICLE}
+    blocks = [[(text, kind, text.split()) for text, kind in blocks_of(page)] for page in pages]
     number: dict[str, int] = {}
-    tokens = [[number.setdefault(w, len(number)) for w in text.split()] for _, text, _ in blocks]
-    size = np.array([len(t) for t in tokens], int)
-    block = np.repeat(np.arange(len(blocks)), size)
-    page_of, kind_of = (np.array([b[k] for b in blocks], int) for k in (0, 2))
-    runs = repeated(np.array([w for t in tokens for w in t], int), page_of[block])
-    at = np.flatnonzero(runs >= 0)
-    covered = np.zeros(len(block) + 1, int)
-    np.add.at(covered, at, 1)
-    np.add.at(covered, at + RUN_WORDS, -1)
-    share = np.bincount(block, np.cumsum(covered[:-1]) > 0, len(blocks)) / np.maximum(size, 1)
-    open_ = kind_of == OTHER
-    lost = np.bincount(page_of, size * (open_ & (share >= COVERED)), len(pages))
-    copy = lost > COPY * np.bincount(page_of, size * open_, len(pages))
-    kept: list[list[str]] = [[] for _ in pages]
-    for (i, text, kind), part in zip(blocks, share):
-        if kind == ARTICLE or kind == OTHER and i not in has_article and (part < COVERED or copy[i]):
-            kept[i].append(text)
-    return ["\n\n".join(k) for k in kept]
+    judged = [(i, words) for i, found in enumerate(blocks) for _, kind, words in found if kind != ARTICLE]
+    size = np.array([len(words) for _, words in judged], int)
+    block = np.repeat(np.arange(len(judged)), size)
+    page = np.array([i for i, _ in judged], int)[block]
+    runs = pages_with_run(np.array([number.setdefault(w, len(number)) for _, words in judged for w in words], int), page)
+    on = np.zeros(len(block), int)  # pages that the most common run over each word stands on
+    for k in range(min(RUN_WORDS, len(on))):
+        np.maximum(on[k:], runs[:len(on) - k], out=on[k:])
+    share = np.bincount(block, on > 1, len(judged)) / np.maximum(size, 1)
+    middle = on[np.lexsort((on, block))][np.cumsum(size) - size + size // 2] if len(on) else on
+    stands = iter(np.where(share >= COVERED, middle, 1).tolist())
+    texts = []
+    for found in blocks:
+        places = [1 if kind == ARTICLE else next(stands) for _, kind, _ in found]
+        text = [(t, kind, len(words), n) for (t, kind, words), n in zip(found, places) if kind != BOILERPLATE]
+        kept = kept_blocks([b[2] for b in text], [b[3] for b in text], len(pages))
+        texts.append("\n\n".join(t for (t, kind, _, _), keep in zip(text, kept) if keep or kind == ARTICLE))
+    return texts
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",

@@ -153,6 +153,16 @@ def test_main_text():
     assert html_text.main_text([page, page, ""]) == ["A & B\n\none two three"] * 2 + [""]
 
 
+def test_repeated_text_decides_beside_an_article_and_on_short_pages():
+    menu = "<div>Home News Sport Weather Travel Money Games Video Radio</div>"
+    pages = [f"{menu}<article>teaser {k}</article><div>{prose(k)}</div>" for k in range(3)]
+    assert html_text.main_text(pages) == [f"teaser {k}\n\n{prose(k)}" for k in range(3)]
+    assert html_text.main_text([f"{menu}<p>{prose(k, 5)}</p>" for k in range(12)]) == [prose(k, 5) for k in range(12)]
+    copies = [f"{menu}<p>{prose(50)}</p><p>seen {k}</p>" for k in range(2)]
+    others = [f"{menu}<p>{prose(k)}</p>" for k in range(12)]
+    assert html_text.main_text(copies + others)[:2] == [f"{prose(50)}\n\nseen {k}" for k in range(2)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     pick = random.Random(4)
     bad = ["grumpel", "snarkow"]
