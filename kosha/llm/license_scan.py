@@ -1,7 +1,8 @@
 """License scan: text blocks that contain most words of a license notice.
 
 A block is a line of a document.  A notice is found where at least
-``MIN_CONTAINMENT`` of its distinct words stand in one block.  The search is an
+``MIN_CONTAINMENT`` of its distinct words stand in one block, among them those
+that tell it from other notices.  The search is an
 exact set-similarity join: the words of all notices are put in one order, the
 rarest over the whole corpus first; a block can only contain enough of a notice
 if it has one of the notice's first words in that order, so these prefixes are
@@ -20,17 +21,18 @@ from pyspark.sql import functions as F
 from kosha.llm.common import BETWEEN_WORDS, UPPER, words
 
 MIN_CONTAINMENT = 0.8
+#: Label, text, and the words that tell a notice from those of other licenses: without them it isn't found.
 NOTICES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("gpl", "This work is licensed under the GNU General Public License"),
-    ("gpl", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by", "Licensed under CC BY"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("gpl", "This work is licensed under the GNU General Public License", "general"),
+    ("gpl", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU", "gnu"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla"),
+    ("cc-by", "Licensed under CC BY", "cc by"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
 ]
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -39,15 +41,11 @@ def _distinct_words(text: str) -> list[str]:
     return sorted({w for w in re.split(BETWEEN_WORDS, text.translate(str.maketrans(UPPER, UPPER.lower()))) if w})
 
 
-def similar_blocks(documents: DataFrame, notices: list[tuple[str, str]], containment: float = MIN_CONTAINMENT,
+def similar_blocks(documents: DataFrame, notices: list[tuple[str, str, str]], containment: float = MIN_CONTAINMENT,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``block`` (line, from 0), ``label`` and ``containment`` of every notice found in a block.
-
-    Where several notices are contained well enough, only the best contained
-    ones count: the variants of one license share most of their words.
-    """
-    sets = [(label, w) for label, text in notices if (w := _distinct_words(text))]
-    vocabulary = sorted({w for _, ws in sets for w in ws})
+    """``doc_id``, ``block`` (line, from 0), ``label`` and ``containment`` of every notice found in a block."""
+    sets = [(label, w, _distinct_words(telling)) for label, text, telling in notices if (w := _distinct_words(text))]
+    vocabulary = sorted({w for _, ws, telling in sets for w in ws + telling})
     lines = documents.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("block", "line"))
 
     def blocks(order: list[str]) -> DataFrame:
@@ -57,27 +55,24 @@ def similar_blocks(documents: DataFrame, notices: list[tuple[str, str]], contain
     counts = dict(blocks(vocabulary).select(F.explode("has").alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rows = []
-    for label, ws in sets:
+    for label, ws, telling in sets:
         ws = sorted(ws, key=order.index)
         least = math.ceil(containment * len(ws) - 1e-9)
-        rows += [(w, n, label, ws, least) for n, w in enumerate(ws[:len(ws) - least + 1])]
-    prefixes = documents.sparkSession.createDataFrame(rows, "word string, place int, label string, notice array<string>, least int")
+        rows += [(w, n, label, ws, telling, least) for n, w in enumerate(ws[:len(ws) - least + 1])]
+    prefixes = documents.sparkSession.createDataFrame(rows, "word string, place int, label string, notice array<string>, telling array<string>, least int")
 
     # fewer words than the smallest notice needs can't be enough
-    some = blocks(order).where(F.size("has") >= min(r[4] for r in rows))
+    some = blocks(order).where(F.size("has") >= min(r[5] for r in rows))
     probes = some.select("doc_id", "block", "has", F.posexplode("has").alias("at", "word"))
     met = probes.join(F.broadcast(prefixes), "word").where(
         (F.size("has") >= F.col("least"))
         & (1 + F.least(F.size("notice") - F.col("place"), F.size("has") - F.col("at")) - 1 >= F.col("least")))
     shared = F.size(F.array_intersect("has", "notice"))
-    found = met.where(shared >= F.col("least")).select(
-        "doc_id", "block", F.struct((shared / F.size("notice")).alias("containment"), "label").alias("found"))
-    best = found.groupBy("doc_id", "block").agg(F.collect_set("found").alias("found")).select(
-        "doc_id", "block", F.filter("found", lambda f: f["containment"] == F.array_max("found.containment")).alias("found"))
-    return best.select("doc_id", "block", F.inline("found")).select("doc_id", "block", "label", "containment")
+    found = met.where((shared >= F.col("least")) & (F.size(F.array_except("telling", "has")) == 0))
+    return found.select("doc_id", "block", "label", (shared / F.size("notice")).alias("containment")).distinct()
 
 
-def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, phrases: dict[str, str] = PHRASES,
+def scan_licenses(documents: DataFrame, notices: list[tuple[str, str, str]] = NOTICES, phrases: dict[str, str] = PHRASES,
                   containment: float = MIN_CONTAINMENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """License labels of every document, from notices by set similarity and from phrases word for word.
 

@@ -85,6 +85,13 @@ def test_licenses(spark):
     assert got[7].labels == [] and got[0].labels == [] and got[0].score == 0.0
 
 
+def test_every_license_of_a_notice_and_no_other(spark):
+    texts = ["Dual licensed under the MIT License and the Apache License, Version 2.0", "Released under the BSD License",
+             "Licensed under CC BY-SA 4.0", "This work is licensed under the Mozilla Public License"]
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
+    assert got == {0: ["apache-2.0", "mit"], 1: [], 2: ["cc-by", "cc-by-sa"], 3: []}
+
+
 def test_secrets(spark):
     key, code = "AKIA" + "B" * 16, hashlib.md5(b"made up").hexdigest()
     texts = [*ODD, f"é PASSWORD = 'hunter22' {key} {code}", "token: abc", "Key api_key:" + "x" * 9]
