@@ -1,13 +1,14 @@
-"""License scan: text blocks that contain most words of a license notice.
-
-A block is a line of a document.  A notice is found where at least
-``MIN_CONTAINMENT`` of its distinct words stand in one block, among them those
-that tell it from other notices.  The search is an
-exact set-similarity join: the words of all notices are put in one order, the
-rarest over the whole corpus first; a block can only contain enough of a notice
-if it has one of the notice's first words in that order, so these prefixes are
-joined; blocks with too few words, and matches too far back in the order, are
-discarded; the rest are compared in full.
+"""License scan: passages that contain most words of a license notice.
+
+A notice is found where at least ``MIN_CONTAINMENT`` of its distinct words
+stand close together, among them those that tell it from other notices.  Lines
+don't matter, so a notice may be wrapped at any column.  The search is an exact
+set-similarity join: the words of all notices are put in one order, the rarest
+over the whole corpus first; a document can only contain enough of a notice if
+it has one of the notice's first words in that order, so these prefixes are
+joined; documents with too few words, and matches too far back in the order,
+are discarded.  For the rest, every window of words around such a first word,
+``WINDOW`` times as long as the notice, is compared in full.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.llm.common import BETWEEN_WORDS, UPPER, words
 
 MIN_CONTAINMENT = 0.8
+#: Room for a notice, in lengths of its text: names, years and comment signs may stand between its words.
+WINDOW = 2
 #: Label, text, and the words that tell a notice from those of other licenses: without them it isn't found.
 NOTICES = [
     ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache"),
@@ -37,39 +40,54 @@ NOTICES = [
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 
-def _distinct_words(text: str) -> list[str]:
-    return sorted({w for w in re.split(BETWEEN_WORDS, text.translate(str.maketrans(UPPER, UPPER.lower()))) if w})
+def _words(text: str) -> list[str]:
+    return [w for w in re.split(BETWEEN_WORDS, text.translate(str.maketrans(UPPER, UPPER.lower()))) if w]
 
 
-def similar_blocks(documents: DataFrame, notices: list[tuple[str, str, str]], containment: float = MIN_CONTAINMENT,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``block`` (line, from 0), ``label`` and ``containment`` of every notice found in a block."""
-    sets = [(label, w, _distinct_words(telling)) for label, text, telling in notices if (w := _distinct_words(text))]
+def similar_passages(documents: DataFrame, notices: list[tuple[str, str, str]], containment: float = MIN_CONTAINMENT,
+                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id``, ``label`` and the highest ``containment`` of every notice found in a document."""
+    sets = [(label, w, sorted(set(_words(telling)))) for label, text, telling in notices if (w := _words(text))]
     vocabulary = sorted({w for _, ws, telling in sets for w in ws + telling})
-    lines = documents.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("block", "line"))
+    texts = documents.select(F.col(id_column).alias("doc_id"), words(F.col(text_column)).alias("words"))
 
-    def blocks(order: list[str]) -> DataFrame:
-        """Lines with the notices' words in them, in the given order."""
-        return lines.select("doc_id", "block", F.array_intersect(F.array(*map(F.lit, order)), words(F.col("line"))).alias("has"))
+    def having(order: list[str]) -> Column:
+        """The notices' words in a document, in the given order."""
+        return F.array_intersect(F.array(*map(F.lit, order)), "words")
 
-    counts = dict(blocks(vocabulary).select(F.explode("has").alias("word")).groupBy("word").count().collect())
+    counts = dict(texts.select(F.explode_outer(having(vocabulary)).alias("word")).groupBy("word").count().collect())
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rows = []
-    for label, ws, telling in sets:
-        ws = sorted(ws, key=order.index)
+    for label, text, telling in sets:
+        ws = sorted(set(text), key=order.index)
         least = math.ceil(containment * len(ws) - 1e-9)
-        rows += [(w, n, label, ws, telling, least) for n, w in enumerate(ws[:len(ws) - least + 1])]
-    prefixes = documents.sparkSession.createDataFrame(rows, "word string, place int, label string, notice array<string>, telling array<string>, least int")
-
-    # fewer words than the smallest notice needs can't be enough
-    some = blocks(order).where(F.size("has") >= min(r[5] for r in rows))
-    probes = some.select("doc_id", "block", "has", F.posexplode("has").alias("at", "word"))
+        first = ws[:len(ws) - least + 1]
+        rows += [(w, n, label, ws, first, telling, least, WINDOW * len(text)) for n, w in enumerate(first)]
+    prefixes = documents.sparkSession.createDataFrame(
+        rows, "word string, place int, label string, notice array<string>, first array<string>, telling array<string>, "
+              "least int, width int")
+
+    # outer forms spare filters that would split all texts a second time
+    starts = F.array(*map(F.lit, sorted({r[0] for r in rows})))
+    probes = texts.select("doc_id", "words", having(order).alias("has")).select(
+        "doc_id", "words", "has", F.explode_outer(F.array_intersect("has", starts)).alias("word"))
     met = probes.join(F.broadcast(prefixes), "word").where(
-        (F.size("has") >= F.col("least"))
-        & (1 + F.least(F.size("notice") - F.col("place"), F.size("has") - F.col("at")) - 1 >= F.col("least")))
-    shared = F.size(F.array_intersect("has", "notice"))
-    found = met.where((shared >= F.col("least")) & (F.size(F.array_except("telling", "has")) == 0))
-    return found.select("doc_id", "block", "label", (shared / F.size("notice")).alias("containment")).distinct()
+        (F.least(F.size("notice") - F.col("place"), F.size("has") - F.array_position("has", F.col("word")) + 1) >= F.col("least"))
+        & ~F.arrays_overlap(F.slice("notice", F.lit(1), F.col("place")), "has")  # each notice once, at its first word
+        & (F.size(F.array_intersect("has", "notice")) >= F.col("least")) & (F.size(F.array_except("telling", "has")) == 0))
+
+    def shared(start: Column) -> Column:
+        part = F.slice("words", start, F.col("width"))
+        return F.when(F.size(F.array_except("telling", part)) == 0, F.size(F.array_intersect("notice", part))).otherwise(0)
+
+    places = F.filter(F.sequence(F.lit(1), F.size("words")), lambda p: F.array_contains("first", F.get("words", p - 1)))
+    windows = F.array_distinct(F.flatten(F.transform(
+        places, lambda p: F.sequence(F.greatest(F.lit(1), p - F.col("width") + 1), p))))
+    best = met.select("doc_id", "label", "least", F.size("notice").alias("size"),
+                      F.array_max(F.transform(windows, shared)).alias("shared"))
+    return best.groupBy("doc_id", "label").agg(
+        F.max(F.when(F.col("shared") >= F.col("least"), F.col("shared") / F.col("size"))).alias("containment")).where(
+        F.col("containment").isNotNull())
 
 
 def scan_licenses(documents: DataFrame, notices: list[tuple[str, str, str]] = NOTICES, phrases: dict[str, str] = PHRASES,
@@ -99,7 +117,7 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str, str]] = NO
         "doc_id", "n_words", (F.size("parts") - 1).alias("n_phrases"),
         F.when(found, spaces(F.col("parts")[0])).alias("first_word"),
         F.when(found, F.col("n_words") + 1 - spaces(F.element_at("parts", -1))).alias("last_word"), "phrase_labels")
-    similar = similar_blocks(documents, notices, containment, id_column, text_column).groupBy("doc_id").agg(
+    similar = similar_passages(documents, notices, containment, id_column, text_column).groupBy("doc_id").agg(
         F.collect_set("label").alias("notice_labels"), F.max("containment").alias("containment"))
     return exact.join(similar, "doc_id", "left").select(
         *exact.columns[:-1], F.array_sort(F.array_distinct("phrase_labels")).alias("phrase_labels"),

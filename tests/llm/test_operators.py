@@ -92,6 +92,17 @@ def test_every_license_of_a_notice_and_no_other(spark):
     assert got == {0: ["apache-2.0", "mit"], 1: [], 2: ["cc-by", "cc-by-sa"], 3: []}
 
 
+def test_licenses_wrapped_over_lines(spark):
+    bsd = ("/* Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that the following conditions are met */")
+    gpl = ("# This program is free software; you can redistribute it and/or\n# modify it under the terms\n"
+           "# of the GNU licence")
+    apart = f"released {prose(1)} under the {prose(2)} MIT {prose(3)} license"
+    texts = [bsd, f"{prose(4, 300)}\n{gpl}\n{prose(5, 300)}", apart, f"{bsd}\n\nReleased under\nthe MIT\nLicense"]
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
+    assert got == {0: ["bsd"], 1: ["gpl"], 2: [], 3: ["bsd", "mit"]}
+
+
 def test_secrets(spark):
     key, code = "AKIA" + "B" * 16, hashlib.md5(b"made up").hexdigest()
     texts = [*ODD, f"é PASSWORD = 'hunter22' {key} {code}", "token: abc", "Key api_key:" + "x" * 9]
