@@ -8,7 +8,8 @@ several pages.  Blocks that the markup leaves open are boilerplate where such
 runs cover them, beside an article as on a page without one, so a template's
 text is found even where its markup says nothing, and text outside a teaser's
 article is kept.  The text of an article is never removed, and repeating it
-makes no other block boilerplate: articles quote each other.
+makes no other block boilerplate: articles quote each other.  A large host is
+read in parts; the pages of its runs are counted over all parts beforehand.
 """
 
 from __future__ import annotations
@@ -146,26 +147,66 @@ def kept_blocks(sizes: list[int], pages: list[int], host_pages: int) -> list[boo
     return [n <= most and not t for n, t in zip(pages, template)]
 
 
-def main_text(pages: list[str]) -> list[str]:
-    """Main texts of the pages of one host."""
-    blocks = [[(text, kind, text.split()) for text, kind in blocks_of(page)] for page in pages]
+def _stream(blocks: list[list[tuple[str, int, list[str]]]]) -> tuple[np.ndarray, ...]:
+    """Words outside articles as one stream: their numbers, pages and blocks, the size of each block, the hash of each number."""
     number: dict[str, int] = {}
     judged = [(i, words) for i, found in enumerate(blocks) for _, kind, words in found if kind != ARTICLE]
     size = np.array([len(words) for _, words in judged], int)
     block = np.repeat(np.arange(len(judged)), size)
-    page = np.array([i for i, _ in judged], int)[block]
-    runs = pages_with_run(np.array([number.setdefault(w, len(number)) for _, words in judged for w in words], int), page)
+    stream = np.array([number.setdefault(w, len(number)) for _, words in judged for w in words], int)
+    return stream, np.array([i for i, _ in judged], int)[block], block, size, pd.util.hash_array(
+        np.array(list(number), object), categorize=False)
+
+
+def _split(pages: list[str]) -> list[list[tuple[str, int, list[str]]]]:
+    return [[(text, kind, text.split()) for text, kind in blocks_of(page)] for page in pages]
+
+
+def _run_hashes(words: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
+    """Hash of the ``run`` words from each place of a stream of word hashes; the last places have none and get 0."""
+    found = np.zeros(len(words), np.uint64)
+    whole = max(0, len(words) - run + 1)
+    for k in range(run if whole else 0):
+        found[:whole] = (found[:whole] ^ (found[:whole] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[k:k + whole]
+    return found.view(np.int64)
+
+
+def runs_of(pages: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Page, hash, and whether the markup leaves its place open, of every run outside articles; once for each page."""
+    blocks = _split(pages)
+    stream, page, block, _, hashes = _stream(blocks)
+    kinds = np.array([kind for found in blocks for _, kind, _ in found if kind != ARTICLE], int)
+    unsettled = np.r_[0, np.cumsum(kinds[block] == OTHER)]
+    at = np.flatnonzero(page[:max(0, len(page) - RUN_WORDS + 1)] == page[RUN_WORDS - 1:])
+    rows = pd.DataFrame({"page": page[at], "run": _run_hashes(hashes[stream])[at],
+                         "open": unsettled[at + RUN_WORDS] > unsettled[at]})
+    rows = rows.groupby(["page", "run"], as_index=False, sort=False)["open"].max()
+    return rows["page"].to_numpy(), rows["run"].to_numpy(), rows["open"].to_numpy(bool)
+
+
+def main_text(pages: list[str], host_pages: int = 0, known: pd.Series | None = None) -> list[str]:
+    """Main texts of the pages of one host.
+
+    Where these are only a part of its pages, ``host_pages`` is the number of
+    all, and ``known`` has the pages that repeated runs stand on by their hash.
+    """
+    blocks = _split(pages)
+    stream, page, block, size, hashes = _stream(blocks)
+    runs = pages_with_run(stream, page)
+    if known is not None and len(known):
+        everywhere = known.reindex(_run_hashes(hashes[stream]), fill_value=0).to_numpy()
+        runs = np.where(runs > 0, np.maximum(runs, everywhere), 0)
     on = np.zeros(len(block), int)  # pages that the most common run over each word stands on
     for k in range(min(RUN_WORDS, len(on))):
         np.maximum(on[k:], runs[:len(on) - k], out=on[k:])
-    share = np.bincount(block, on > 1, len(judged)) / np.maximum(size, 1)
+    share = np.bincount(block, on > 1, len(size)) / np.maximum(size, 1)
     middle = on[np.lexsort((on, block))][np.cumsum(size) - size + size // 2] if len(on) else on
     stands = iter(np.where(share >= COVERED, middle, 1).tolist())
     texts = []
     for found in blocks:
         places = [1 if kind == ARTICLE else next(stands) for _, kind, _ in found]
         text = [(t, kind, len(words), n) for (t, kind, words), n in zip(found, places) if kind != BOILERPLATE]
-        kept = kept_blocks([b[2] for b in text], [b[3] for b in text], len(pages))
+        kept = kept_blocks([b[2] for b in text], [b[3] for b in text], max(host_pages, len(pages)))
         texts.append("\n\n".join(t for (t, kind, _, _), keep in zip(text, kept) if keep or kind == ARTICLE))
     return texts
 
@@ -175,26 +216,60 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """``page_id``, ``url`` and ``text`` of every page; a NULL or empty page has an empty text.
 
     Pages without a host are read together.  A host with more than ``stream``
-    pages is dealt into parts by the hash of the page id, so template text is
-    found where it repeats within a part.  Repeated rows are returned each.
-    Other columns are ignored.
+    pages is dealt into parts by the hash of the page id; every part is told
+    which of its runs stand on pages of other parts.  Repeated rows are
+    returned each.  Other columns are ignored.
     """
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
                         F.coalesce(html_column, F.lit("")).alias("html"), host_of(F.col(url_column)).alias("host"))
-    large = materialize(rows.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / stream).alias("parts"))
-                        .where(F.col("parts") > 1), "large_hosts")
-    if large.count() <= BROADCAST_ROWS:  # then the pages themselves are shuffled only once
-        large = F.broadcast(large)
-    dealt = rows.join(large, "host", "left").withColumn(
-        "part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1))))
+
+    def small(hosts: DataFrame) -> DataFrame:  # broadcast, so that the pages themselves are shuffled only once
+        return F.broadcast(hosts) if hosts.count() <= BROADCAST_ROWS else hosts
+
+    large = small(materialize(rows.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).where(F.col("host_pages") > stream)
+                        .withColumn("parts", F.ceil(F.col("host_pages") / stream)), "large_hosts"))
+    part = F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1))).alias("part")
+    none = F.lit(0).cast("long")  # not NULL: pandas would turn the column into floats, which hold no 64-bit hash
+    dealt = rows.join(large, "host", "left").select(
+        "host", part, F.coalesce("host_pages", none).alias("host_pages"), "page_id", "url", "html", none.alias("run"))
+
+    def with_open_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            is_open = [any(kind == OTHER for _, kind in blocks_of(page)) for page in batch["html"]]
+            yield batch.loc[is_open, ["host"]].drop_duplicates()
+
+    # where the markup settles every block of a host, its runs decide nothing and needn't be counted
+    unsettled = small(materialize(rows.join(large, "host").select("host", "html").mapInPandas(with_open_blocks, "host string")
+                                  .distinct().join(large, "host"), "unsettled_hosts"))
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The pages of every run in a batch, counted; ``part`` is -1 where the markup settles its place."""
+        for batch in batches:
+            for start in range(0, len(batch), stream):
+                some = batch.iloc[start:start + stream]
+                page, run, is_open = runs_of(some["html"].tolist())
+                found = pd.DataFrame({"host": some["host"].to_numpy()[page], "run": run,
+                                      "part": np.where(is_open, some["part"].to_numpy()[page], -1)})
+                yield found.groupby(["host", "run", "part"], as_index=False, sort=False).size().rename(columns={"size": "n"})
+
+    # rows without a page: a repeated run, and in host_pages the pages it stands on;
+    # only parts where the markup leaves a run's place open have to know about it
+    repeated = (rows.join(unsettled, "host").select("host", part, "html").mapInPandas(runs, "host string, run long, part long, n long")
+                .groupBy("host", "run").agg(F.sum("n").alias("n"), F.collect_set(F.when(F.col("part") >= 0, F.col("part"))).alias("part"))
+                .where(F.col("n") > 1).select(
+                    "host", F.explode("part").alias("part"), F.col("n").alias("host_pages"), none.alias("page_id"),
+                    F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "run"))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Read the sorted rows of a task one host part at a time."""
         held: list[pd.DataFrame] = []
 
         def result() -> pd.DataFrame:
-            whole = pd.concat(held, ignore_index=True)
-            return whole[["page_id", "url"]].assign(text=main_text(whole["html"].tolist()))
+            rows = pd.concat(held, ignore_index=True)
+            whole, told = rows[rows["html"].notna()], rows[rows["html"].isna()]
+            known = pd.Series(told["host_pages"].to_numpy(), told["run"].to_numpy())
+            return whole[["page_id", "url"]].assign(
+                text=main_text(whole["html"].tolist(), int(whole["host_pages"].max()), known))
 
         for batch in batches:
             for _, group in batch.groupby(["host", "part"], sort=False):
@@ -205,7 +280,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
         if held:
             yield result()
 
-    return (dealt.select("host", "part", "page_id", "url", "html").repartition("host", "part").sortWithinPartitions("host", "part")
+    return (dealt.unionByName(repeated).repartition("host", "part").sortWithinPartitions("host", "part")
             .mapInPandas(texts, "page_id long, url string, text string"))
 
 

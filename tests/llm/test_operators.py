@@ -181,6 +181,15 @@ def test_repeated_text_decides_beside_an_article_and_on_short_pages():
     assert html_text.main_text(copies + others)[:2] == [f"{prose(50)}\n\nseen {k}" for k in range(2)]
 
 
+def test_main_text_does_not_depend_on_the_size_of_the_parts(spark):
+    line = "<div>Winter sale on all garden chairs until the last day of March</div>"
+    rows = [(k, f"http://a.org/{k}", f"{line if k in (3, 17, 31) else ''}<p>{prose(k)}</p>") for k in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for stream in (400, 2):
+        got = {r.page_id: r.text for r in html_text.extract_text(pages, stream=stream).collect()}
+        assert got == {k: prose(k) for k in range(40)}
+
+
 def test_toxicity_on_held_out_rows(spark):
     pick = random.Random(4)
     bad = ["grumpel", "snarkow"]
