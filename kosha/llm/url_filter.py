@@ -11,7 +11,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kosha.llm.common import ascii_lower
+from kosha.llm.common import BROADCAST_ROWS, ascii_lower
+from kosha.session import materialize
 
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
          ("com/fr/", "allow"), ("com/de/", "block")]
@@ -79,12 +80,12 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, id_column: str = "page_id",
     if len(classes) < 2:
         return judged.select("id", "host", "path", F.lit(classes == [1.0]).alias("blocked"))
 
-    share = sample.agg(F.avg("label")).first()[0]
-    for n in (1, 2):  # smoothed share of blocked URLs; at most one row for each labelled URL of the sample
-        seen = sample.groupBy(f"ending_{n}").agg(
-            ((F.sum("label") + 5 * share) / (F.count(F.lit(1)) + 5)).alias(f"suffix_{n}"))
-        sample, judged = (df.join(F.broadcast(seen), f"ending_{n}", "left").fillna(share, [f"suffix_{n}"])
-                          for df in (sample, judged))
+    share = known.agg(F.avg("label")).first()[0]
+    for n in (1, 2):  # smoothed share of blocked URLs among all labelled ones
+        seen = materialize(parsed(known).groupBy(f"ending_{n}").agg(
+            ((F.sum("label") + 5 * share) / (F.count(F.lit(1)) + 5)).alias(f"suffix_{n}")), "suffixes")
+        seen = F.broadcast(seen) if seen.count() <= BROADCAST_ROWS else seen.hint("merge")
+        sample, judged = (df.join(seen, f"ending_{n}", "left").fillna(share, [f"suffix_{n}"]) for df in (sample, judged))
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(vector.transform(sample).select("features", "label"))
     return trees.transform(vector.transform(judged)).select("id", "host", "path", (F.col("prediction") == 1).alias("blocked"))

@@ -218,6 +218,13 @@ def test_url_rules_and_trees(spark):
     assert not url_filter.judge_urls(df, known.limit(0)).where("blocked").count()
 
 
+def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "FIT_URLS", 60)
+    known = spark.createDataFrame([(f"http://d{k}.net/{n}", k % 2) for k in range(100, 160) for n in range(6)], "url string, blocked int")
+    new = spark.createDataFrame([(k, f"http://d{k}.net/7") for k in range(100, 160)], "page_id long, url string")
+    assert {r.id: r.blocked for r in url_filter.judge_urls(new, known).collect()} == {k: k % 2 == 1 for k in range(100, 160)}
+
+
 def test_empty_tables(spark):
     empty = frame(spark, ["x"]).limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
