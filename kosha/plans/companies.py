@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.functions.keys import standard_ticker, with_standard_period
-from kosha.operators import company_rules, fundamentals, peers, screening, warehouse
+from kosha.operators import company_rules, fundamentals, peers, prices, screening, warehouse
 from kosha.plans.sql_parts import company_load_ctes, company_metric_ctes, growth_cte, period_ctes, ticker_sql
 from kosha.session import materialize, materialize_all, output_path
 from kosha.sources import sinks
@@ -126,22 +126,23 @@ def standardize_periods(spark: SparkSession, root: str) -> DataFrame:
 def company_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Whole company load, written under ``company/`` in the output folder.
 
-    Writes the seven loaded tables (statements with ``fy`` and ``fy_month``),
-    then the issue log of the key, statement and company rules (computed on
-    standardised rows before deduplication, the leverage rule on the written
-    tables), checks that no written child row lacks its company, and returns
-    rows read, loaded and rejected per table.
+    Writes the issue log of the key and statement rules (standardised rows before
+    deduplication), so that a load that fails leaves its reasons behind, then the
+    seven loaded tables (statements with ``fy`` and ``fy_month``), and adds the
+    issues of the company rules to the log.  Checks that no written child row
+    lacks its company, and returns rows read, loaded and rejected per table.
     """
     co = Companies(spark, root, checkpoint=False)
     ld = co.load
+    log = output_path(spark, "company", "issue_log")
+    sinks.replace_table(company_rules.key_rules(ld.standardized).unionByName(company_rules.statement_rules(ld.standardized)), log)
     loaded_rows = sinks.replace_tables_counted(
         {name: (ld.loaded[name], output_path(spark, "company", name)) for name in COMPANY_TABLES})
-    written = {n: spark.read.parquet(output_path(spark, "company", n)) for n in COMPANY_TABLES}
+    written = {n: scan_table(spark, n) for n in COMPANY_TABLES}
     ld.loaded = written
-    issues = (company_rules.key_rules(ld.standardized)
-              .unionByName(company_rules.statement_rules(ld.standardized))
-              .unionByName(company_rules.company_rules(ld.standardized["companies"], co.metrics)))
-    sinks.replace_table(issues, output_path(spark, "company", "issue_log"))
+    # the leverage rule needs the loaded statements
+    (company_rules.company_rules(ld.standardized["companies"], co.metrics).write.mode("append")
+     .parquet(sinks.current_version(spark, log)))
     fk = warehouse.foreign_key_violations({n: written[n] for n in warehouse.CHILD_TABLES},
                                           written["companies"], standardize_ids=False)
     bad = fk.where(c("orphan_rows") > 0).count()
@@ -194,6 +195,29 @@ def cash_flow_kpis(spark: SparkSession, root: str) -> DataFrame:
     return fundamentals.cash_flow_kpis(Companies(spark, root).panel)
 
 
+def growth_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of sales, profit and share price beside return on equity per loaded company, for its latest fiscal period.
+
+    Replaces ``company/analysis``, and ``company/stock_prices`` with one price
+    per loaded company and date.  A company without statements or without a
+    price that far back has NULLs there.
+    """
+    co = Companies(spark, root)
+    ld = co.use("companies", "profit_loss", "balance_sheet", "cash_flow", "company_sectors")
+    companies = ld["companies"].select(c("id").alias("company_id"))
+    path = output_path(spark, "company", "stock_prices")
+    sinks.replace_table(prices.daily_prices(co.tables.stock_prices).join(companies, "company_id", "left_semi"), path)
+    latest = (ld["profit_loss"].where(c("year") != "TTM").groupBy("company_id").agg(F.max("year").alias("year"))
+              .join(co.growth, ["company_id", "year"]).join(co.metrics.select("company_id", "year", "roe"), ["company_id", "year"]))
+    table = (companies.join(latest, "company_id", "left")
+             .join(prices.price_growth(sinks.current_table(spark, path)), "company_id", "left")
+             .select("company_id", "year", "sales_cagr_3y", "sales_cagr_5y", "net_profit_cagr_3y", "net_profit_cagr_5y",
+                     "price_cagr_3y", "price_cagr_5y", "roe"))
+    path = output_path(spark, "company", "analysis")
+    sinks.replace_table(table, path)
+    return sinks.current_table(spark, path)
+
+
 def growth_panel(spark: SparkSession, root: str) -> DataFrame:
     """3, 5 and 10 year growth of sales, net profit and EPS per company period."""
     return Companies(spark, root).growth
@@ -221,7 +245,7 @@ def financial_ratio_table(spark: SparkSession, root: str) -> DataFrame:
     table = fundamentals.financial_ratios(co.panel, co.growth)
     path = output_path(spark, "company", "financial_ratios")
     sinks.replace_table(table, path, partition_by=["year"])
-    return spark.read.parquet(path)
+    return sinks.current_table(spark, path)
 
 
 def margin_reconciliation(spark: SparkSession, root: str, tol: float = 1.0) -> DataFrame:
@@ -446,7 +470,7 @@ def peer_percentiles(spark: SparkSession, root: str, period: str = DEFAULT_PERIO
     out = _percentiles(Companies(spark, root), period).drop("is_benchmark")
     path = output_path(spark, "company", "peer_percentiles")
     sinks.replace_table(out, path)
-    return spark.read.parquet(path)
+    return sinks.current_table(spark, path)
 
 
 def peer_profile(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -529,6 +553,24 @@ QUALITY_POINTS_SQL = _M + "\nSELECT company_id, year, score FROM metrics"
 
 GROWTH_PANEL_SQL = "WITH " + company_load_ctes() + ",\n" + growth_cte() + "\nSELECT * FROM growth"
 
+GROWTH_ANALYSIS_SQL = _M + ",\n" + growth_cte() + f""",
+daily AS (SELECT {ticker_sql('company_id')} AS company_id, price_date, max(adjusted_close) AS price FROM stock_prices
+          WHERE adjusted_close > 0 AND NOT isnan(adjusted_close) GROUP BY 1, 2),
+ends AS (SELECT company_id, max(price_date) AS last_date, max_by(price, price_date) AS last_price FROM daily GROUP BY 1),
+starts AS (SELECT e.company_id, n, max(d.price_date) AS first_date, max_by(d.price, d.price_date) AS first_price
+           FROM ends e CROSS JOIN (VALUES (3), (5)) y(n) JOIN daily d
+             ON d.company_id = e.company_id AND d.price_date <= e.last_date - to_years(n) GROUP BY 1, 2),
+moves AS (SELECT company_id, n, (pow(last_price / first_price, 365.25 / date_diff('day', first_date, last_date)) - 1) * 100 AS g
+          FROM starts JOIN ends USING (company_id)),
+latest AS (SELECT company_id, max(year) AS year FROM l_profit_loss WHERE year <> 'TTM' GROUP BY 1)
+SELECT c.id AS company_id, l.year, g.sales_cagr_3y, g.sales_cagr_5y, g.net_profit_cagr_3y, g.net_profit_cagr_5y,
+       m3.g AS price_cagr_3y, m5.g AS price_cagr_5y, m.roe
+FROM l_companies c LEFT JOIN latest l ON l.company_id = c.id
+LEFT JOIN growth g ON g.company_id = c.id AND g.year = l.year
+LEFT JOIN metrics m ON m.company_id = c.id AND m.year = l.year
+LEFT JOIN moves m3 ON m3.company_id = c.id AND m3.n = 3
+LEFT JOIN moves m5 ON m5.company_id = c.id AND m5.n = 5"""
+
 CFO_QUALITY_AVERAGE_SQL = "WITH " + company_load_ctes() + """,
 a AS (SELECT p.company_id, avg(CASE WHEN p.net_profit <> 0 THEN c.operating_activity / p.net_profit END) AS q
       FROM l_profit_loss p LEFT JOIN l_cash_flow c USING (company_id, year) GROUP BY 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from kosha.operators import cleaning, risk
 from kosha.operators import timeseries as ts
 from kosha.plans.sql_parts import (CLEAN_NAV_CTE, FUND_DIM_CTE, NAV_RETURNS_CTE, index_returns_cte,
                                    rnd)
-from kosha.session import materialize, output_path
+from kosha.session import materialize, output_path, scratch_root
 from kosha.sources import sinks
+from kosha.sources.nav_payload import flatten_nav_payloads
 from kosha.sources.tables import Tables
+from kosha.streaming import nav_landing
 
 
 def clean_nav_of(spark: SparkSession, root: str) -> DataFrame:
@@ -26,6 +30,48 @@ def clean_nav_history(spark: SparkSession, root: str) -> DataFrame:
 CLEAN_NAV_HISTORY_SQL = "WITH" + CLEAN_NAV_CTE + "\nSELECT * FROM clean_nav"
 
 
+def nav_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Every readable point of the NAV service's responses, as often as it was sent."""
+    return flatten_nav_payloads(Tables(spark, root).nav_payloads)
+
+
+NAV_PAYLOAD_FLATTEN_SQL = r"""
+WITH points AS (
+  SELECT meta, unnest(data) AS point FROM nav_payloads WHERE upper(trim(status)) IS DISTINCT FROM 'FAIL'),
+parsed AS (
+  SELECT meta.scheme_code AS amfi_code, meta.scheme_name, meta.fund_house, meta.scheme_type, meta.scheme_category,
+         CAST(try_strptime(trim(point.date), '%d-%m-%Y') AS DATE) AS nav_date, try_cast(trim(point.nav) AS DOUBLE) AS nav FROM points)
+SELECT * FROM parsed WHERE nav_date IS NOT NULL AND nav > 0 AND amfi_code IS NOT NULL"""
+
+
+def fund_payload_landing(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Land the NAV service's responses as a stream and return the current NAV of every fund and date.
+
+    ``folder`` keeps the landed table; another call with it takes in only what has arrived since.
+    Without it the responses are landed afresh.
+    """
+    folder = folder or f"{scratch_root(spark)}/{uuid.uuid4().hex}/nav_landing"
+    nav_landing.land_payloads(nav_landing.payload_stream(spark, root), folder).awaitTermination()
+    return nav_landing.current_navs(spark, folder)
+
+
+FUND_PAYLOAD_LANDING_SQL = r"""
+WITH points AS (
+  SELECT amfi_code, fetched_at, payload_id, meta, unnest(data) AS point FROM nav_payloads WHERE status IS DISTINCT FROM 'FAIL'),
+parsed AS (
+  SELECT amfi_code, fetched_at, payload_id, regexp_replace(point.nav, '^\s+|\s+$', '', 'g') AS price,
+         CASE WHEN regexp_full_match(point.date, '\d{1,2}-\d{1,2}-\d{4}')
+              THEN CAST(try_strptime(point.date, '%d-%m-%Y') AS DATE) END AS nav_date,
+         coalesce(meta.scheme_name, '') AS scheme_name, coalesce(meta.fund_house, '') AS fund_house,
+         coalesce(meta.scheme_type, '') AS scheme_type, coalesce(meta.scheme_category, '') AS scheme_category FROM points),
+ranked AS (
+  SELECT *, CAST(price AS DOUBLE) AS nav, row_number() OVER (
+           PARTITION BY amfi_code, nav_date ORDER BY fetched_at DESC, payload_id DESC, CAST(price AS DOUBLE) DESC,
+           scheme_name DESC, fund_house DESC, scheme_type DESC, scheme_category DESC) AS place
+  FROM parsed WHERE nav_date IS NOT NULL AND regexp_full_match(price, '[+-]?(\d+\.?\d*|\.\d+)'))
+SELECT amfi_code, nav_date, nav, scheme_name, fund_house, scheme_type, scheme_category FROM ranked WHERE place = 1"""
+
+
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     """Each clean NAV over the fund's previous clean NAV, minus one."""
     return ts.daily_returns(clean_nav_of(spark, root))

@@ -83,6 +83,13 @@ def clear_scratch(spark: SparkSession) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder was last changed, in milliseconds; None if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(path).getModificationTime() if files.exists(path) else None
+
+
 def materialize(df, name: str = "table"):
     """Cut the lineage of ``df`` by writing it as Parquet under the shared checkpoint folder.
 

@@ -60,6 +60,11 @@ STOCK_PRICES = _schema(
     ("company_id", S), ("price_date", DT), ("open_price", D), ("high_price", D), ("low_price", D), ("close_price", D),
     ("volume", L), ("adjusted_close", D))
 
+NAV_PAYLOADS = _schema(
+    ("payload_id", L), ("amfi_code", L), ("fetched_at", T.TimestampType()), ("status", S),
+    ("meta", _schema(("scheme_code", L), ("scheme_name", S), ("fund_house", S), ("scheme_type", S), ("scheme_category", S))),
+    ("data", T.ArrayType(_schema(("date", S), ("nav", S)))))
+
 FUND_TABLES = ["fund_master", "nav_history", "investor_transactions", "portfolio_holdings",
                "index_history"]
 COMPANY_TABLES = ["companies", "company_sectors", "peer_groups", "profit_loss", "balance_sheet",
@@ -80,6 +85,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "cash_flow": CASH_FLOW,
     "valuations": VALUATIONS,
     "stock_prices": STOCK_PRICES,
+    "nav_payloads": NAV_PAYLOADS,
 }
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.session import output_path
+from kosha.sources.sinks import current_table, current_version
 
 WAREHOUSE_TABLES = ("companies", "company_sectors", "peer_groups", "profit_loss", "balance_sheet",
-                    "cash_flow", "valuations", "issue_log", "financial_ratios", "peer_percentiles")
+                    "cash_flow", "valuations", "issue_log", "financial_ratios", "peer_percentiles", "stock_prices", "analysis")
 
 
 def warehouse_path(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -27,7 +28,7 @@ def scan_table(spark: SparkSession, name: str, year: str | None = None, cols: Se
                folder: str | None = None) -> DataFrame:
     """One written warehouse table, optionally one period (``year`` such as ``2024-03`` or ``TTM``)
     and only some columns.  ``folder`` defaults to the session's ``company`` output folder."""
-    df = spark.read.parquet(warehouse_path(spark, name, folder))
+    df = current_table(spark, warehouse_path(spark, name, folder))
     if year is not None:
         df = df.where(F.col("year") == F.lit(year))
     return df.select(*cols) if cols else df
@@ -41,11 +42,7 @@ def register_views(spark: SparkSession, folder: str | None = None,
     """
     done = []
     for name in names:
-        try:
-            spark.read.parquet(warehouse_path(spark, name, folder)).createOrReplaceTempView(name)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            continue
-        done.append(name)
+        if current_version(spark, warehouse_path(spark, name, folder)):
+            scan_table(spark, name, folder=folder).createOrReplaceTempView(name)
+            done.append(name)
     return done

@@ -86,11 +86,11 @@ def test_chosen_funds_filter_reaches_the_scan_and_equals_choosing_from_clean(spa
 
 def test_concurrent_table_writes_count_rows(spark, tmp_path):
     from kosha.session import materialize_all
-    from kosha.sources.sinks import replace_tables_counted
+    from kosha.sources.sinks import current_table, replace_tables_counted
     a = spark.range(10)
     b = spark.range(3).union(spark.range(3))
     counts = replace_tables_counted({"a": (a, str(tmp_path / "a")), "b": (b, str(tmp_path / "b"))})
     assert counts == {"a": 10, "b": 6}
-    assert spark.read.parquet(str(tmp_path / "b")).count() == 6
+    assert current_table(spark, str(tmp_path / "b")).count() == 6
     staged = materialize_all({"a": a, "b": b})
     assert staged["a"].count() == 10 and staged["b"].count() == 6

@@ -70,7 +70,7 @@ def test_scan_table_reads_one_period_of_the_written_warehouse(spark, data_dir, t
         plan = pl._jdf.queryExecution().executedPlan().toString()
         assert "EqualTo(year,2024-03)" in plan
         assert pl.columns == ["company_id", "year", "sales"]
-        whole = spark.read.parquet(str(tmp_path / "company" / "profit_loss"))
+        whole = sinks.current_table(spark, str(tmp_path / "company" / "profit_loss"))
         want = whole.where("year = '2024-03'").select("company_id", "year", "sales")
         assert pl.exceptAll(want).count() == 0 and want.exceptAll(pl).count() == 0
         names = register_views(spark)
