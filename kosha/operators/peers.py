@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kosha.functions.numeric import half_away
-from kosha.operators.quantiles import average_ranks
+from kosha.operators.quantiles import average_ranks, exact_percentiles
 from kosha.session import materialize
 
 c = F.col
@@ -68,14 +68,16 @@ def peer_profile(groups: DataFrame, period_metrics: DataFrame,
 
 def peer_comparison(percentiles: DataFrame) -> DataFrame:
     """Member rows with Top / Middle / Bottom bands, plus a ``MEDIAN`` row per group and metric."""
+    percentiles = materialize(percentiles, "percentiles")
     pr = c("percentile_rank")
     band = F.when(pr.isNull(), F.lit(None).cast("string")).when(pr >= 0.75, "Top").when(pr >= 0.25, "Middle") \
         .otherwise("Bottom")
     rows = percentiles.select("peer_group_name", "company_id", "metric", "value", "percentile_rank",
                               c("is_benchmark").cast("int"), band.alias("band"))
-    medians = percentiles.groupBy("peer_group_name", "metric").agg(
-        F.percentile("value", 0.5).cast("double").alias("value")).select(
-        "peer_group_name", F.lit("MEDIAN").alias("company_id"), "metric", "value")
+    groups = percentiles.select("peer_group_name", "metric").distinct()
+    middle = exact_percentiles(percentiles, ["peer_group_name", "metric"], "value", [0.5], "value")
+    medians = groups.join(middle, ["peer_group_name", "metric"], "left").select(
+        "peer_group_name", F.lit("MEDIAN").alias("company_id"), "metric", c("value0").alias("value"))
     return rows.unionByName(medians, allowMissingColumns=True)
 
 

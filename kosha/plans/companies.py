@@ -69,6 +69,13 @@ class Companies:
         stages.load = {n: scan_table(spark, n, folder=folder) for n in COMPANY_TABLES}
         return stages
 
+    @classmethod
+    def of(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> Companies:
+        """The same stages over raw tables that are given by name."""
+        stages = cls(spark, "")
+        stages.tables = tables
+        return stages
+
     def use(self, *names: str) -> warehouse.CompanyLoad:
         """The load, with these of its tables ready to read."""
         if self.checkpoint:
@@ -190,6 +197,37 @@ def ratio_core(spark: SparkSession, root: str) -> DataFrame:
     return fundamentals.ratio_core(Companies(spark, root).panel)
 
 
+def store_ratios(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
+    """Write the ratios of a delivery of raw company tables as the stored table at ``path``, one partition per period."""
+    sinks.replace_table(fundamentals.ratio_core(Companies.of(spark, tables).panel), path, ["year"])
+
+
+def refresh_ratios(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> DataFrame:
+    """Bring the stored ratios up to date with a new delivery and report the company periods that have changed.
+
+    Only periods with a change are replaced.  ``changed`` names the columns that
+    differ, and return on equity and debt to equity are given before and after.
+    The same delivery again reports nothing and writes nothing.
+    """
+    new = materialize(fundamentals.ratio_core(Companies.of(spark, tables).panel), "ratios")
+    stored = sinks.current_table(spark, path).select(*new.columns)
+    values = new.columns[2:]
+    both = stored.select("company_id", "year", F.struct(*values).alias("old")).join(
+        new.select("company_id", "year", F.struct(*values).alias("new")), ["company_id", "year"], "full")
+    differing = F.array_compact(F.array(*[F.when(~c(f"old.{v}").eqNullSafe(c(f"new.{v}")), F.lit(v)) for v in sorted(values)]))
+    report = materialize(both.select(
+        "company_id", "year", differing.alias("changed"), c("old.roe").alias("roe_before"), c("new.roe").alias("roe_after"),
+        c("old.debt_to_equity").alias("debt_to_equity_before"), c("new.debt_to_equity").alias("debt_to_equity_after"),
+        c("new").isNull().alias("gone"), c("old").isNull().alias("added"))
+        .where((F.size("changed") > 0) | c("gone") | c("added")), "changes")
+    periods = [r.year for r in report.select("year").distinct().collect()]
+    if report.where("gone").select("year").distinct().join(new.select("year"), "year", "left_anti").count():
+        sinks.replace_table(new, path, ["year"])  # a period has no company left
+    elif periods:
+        sinks.replace_partitions(new.where(c("year").isin(periods)), path, ["year"])
+    return report.drop("gone", "added")
+
+
 def cash_flow_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Cash-flow quality, capex intensity, free cash flow and allocation pattern per period."""
     return fundamentals.cash_flow_kpis(Companies(spark, root).panel)
@@ -494,9 +532,9 @@ def quality_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def peer_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Company to peer pairs per peer group, with names."""
-    ld = Companies(spark, root).use("peer_groups", "companies")
-    return peers.peer_pairs(ld["peer_groups"], ld["companies"])
+    """Company to peer pairs per peer group, with names; members that aren't loaded have none."""
+    ld = Companies(spark, root).use("companies")
+    return peers.peer_pairs(materialize(ld.deduped["peer_groups"], "members"), ld["companies"])
 
 
 # ------------------------------------------------------------------ results as SQL
@@ -637,7 +675,7 @@ WHERE year <> 'TTM' AND roe > 15 AND debt_to_equity < 1 ORDER BY roe DESC"""
 
 PEER_PAIRS_SQL = "WITH " + company_load_ctes() + """
 SELECT a.peer_group_name, a.company_id, b.company_id AS peer_id, ca.company_name, cb.company_name AS peer_name
-FROM l_peer_groups a JOIN l_peer_groups b ON a.peer_group_name = b.peer_group_name AND a.company_id <> b.company_id
+FROM d_peer_groups a JOIN d_peer_groups b ON a.peer_group_name = b.peer_group_name AND a.company_id <> b.company_id
 LEFT JOIN l_companies ca ON ca.id = a.company_id LEFT JOIN l_companies cb ON cb.id = b.company_id"""
 
 _FRAME = _M + ",\n" + growth_cte() + """,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kosha.functions.numeric import nan_to_null, strip_ws
+from kosha.operators.market import unpivot_series
 
 
 def scan_sheet_export(spark: SparkSession, path: str, schema: T.StructType, title: str | None = None) -> DataFrame:
@@ -48,3 +49,24 @@ def scan_sheet_export(spark: SparkSession, path: str, schema: T.StructType, titl
         else:
             out.append(c.try_cast(f.dataType).alias(f.name))
     return body.select(*out)
+
+
+def read_index_sheet(spark: SparkSession, path: str, date: str = "date") -> DataFrame:
+    """``date``, ``index_name`` and ``close_value`` from a CSV sheet with one column per index.
+
+    Only the date column is known beforehand.  Columns are read by their place,
+    so names come back exactly, also those that differ in nothing but case.  All
+    files of a sheet have the same header.  Cells without a number are no close.
+    """
+    cells = spark.read.options(multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    names = list(cells.csv(path).first() or [date])
+    places = [f"_{i}" for i in range(len(names))]
+    wide = cells.schema(T.StructType([T.StructField(p, T.StringType()) for p in places])).option("header", True).csv(path)
+    at = names.index(date)
+    own = {p: n for p, n in zip(places, names) if p != places[at]}
+    if not own:
+        return spark.createDataFrame([], "date date, index_name string, close_value double")
+    numbers = wide.select(F.try_to_date(places[at]).alias("date"), *[nan_to_null(F.col(p).try_cast("double")).alias(p) for p in own])
+    named = spark.createDataFrame([(p, n or "") for p, n in own.items()], "place string, index_name string")
+    long = unpivot_series(numbers.where(F.col("date").isNotNull()), list(own)).withColumnRenamed("index_name", "place")
+    return long.join(F.broadcast(named), "place").select("date", "index_name", "close_value")

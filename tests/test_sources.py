@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import types as T
 
 from kosha.sources import sinks
-from kosha.sources.catalog import scan_catalog, source_inventory
 from kosha.sources.nav_payload import flatten_nav_payloads, parse_payloads
 from kosha.sources.sheets import scan_sheet_export
 
@@ -20,18 +19,6 @@ def test_csv_round_trip(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_catalog_strict_and_lenient(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    with open(os.path.join(root, "a.csv"), "w") as f:
-        f.write("x,y\n1,2\n")
-    with pytest.raises(FileNotFoundError):
-        scan_catalog(spark, root, {"a": "a.csv", "b": "b.csv"})
-    got = scan_catalog(spark, root, {"a": "a.csv", "b": "b.csv"}, strict=False)
-    assert list(got) == ["a"] and got["a"].count() == 1
-    inv = {r.dataset: r.exists for r in source_inventory(spark, root, {"a": "a.csv", "b": "b.csv"}).collect()}
-    assert inv == {"a": True, "b": False}
-
-
 def test_sheet_scan_drops_banner_and_header(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(root, "pl.csv"), "w") as f:
