@@ -35,18 +35,23 @@ COPY = 0.8
 TEMPLATE_PAGES = 10
 #: Pages read as one stream; a host with more is dealt into parts of about this size.
 STREAM_PAGES = 400
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select|iframe)\b.*?(?:</\1\s*>|$)"
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<svg\b[^>]*/>|<(script|style|noscript|template|svg|textarea|select|iframe)\b.*?(?:</\1\s*>|$)"
                    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 TEMPLATE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head", "title"}
+#: Whole class names, ids and roles of template parts.
 TEMPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav\w*|menu\w*|header|footer|side-?bar|ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|"
-    r"newsletter|subscribe|share|sharing|social|comments?|replies|disqus|breadcrumbs?|related|pop-?up|modal|widget)(?:$|[\s_-])", re.I)
+    r"(?<!\S)(?:(?:site|global|main|primary|secondary|top|bottom|cookie|social)[_-])?"
+    r"(?:nav\w*|menu\w*|header|footer|side-?bar|ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|newsletter|"
+    r"subscribe|share|sharing|social|comments?|replies|disqus|breadcrumbs?|related|pop-?up|modal|widget)"
+    r"(?:[_-](?:area|bar|box|links|list|section))?(?!\S)", re.I)
 NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none", re.I)
 ARTICLE, OTHER, BOILERPLATE = 2, 1, 0
+#: Inside a part that is boilerplate by its name alone; such a part may still hold the first article of a page.
+NAMED_PART = -1
 
 
 def blocks_of(page: str) -> list[tuple[str, int]]:
@@ -55,11 +60,11 @@ def blocks_of(page: str) -> list[tuple[str, int]]:
     text: list[str] = []
     open_: list[tuple[str, int]] = []  # open elements that change the kind of place, with the kind before
     depth: dict[str, int] = {}  # same-named elements inside them
-    kind = OTHER
+    kind, seen = OTHER, False  # seen: an article has begun
 
     def close() -> None:
         if block := " ".join(html.unescape("".join(text)).split()):
-            found.append((block, kind))
+            found.append((block, max(kind, BOILERPLATE)))
         text.clear()
 
     for m in TOKEN.finditer(page):
@@ -69,7 +74,7 @@ def blocks_of(page: str) -> list[tuple[str, int]]:
                 text.append(m[0])
             continue
         name = name.lower()
-        if name in INLINE and not (m[4] and NAMED.search(m[4])):
+        if name in INLINE and not HIDDEN.search(m[4]):
             if name == "br":
                 text.append(" ")
             if not open_ or open_[-1][0] != name:
@@ -94,10 +99,13 @@ def blocks_of(page: str) -> list[tuple[str, int]]:
         if name in VOID or m[4].endswith("/"):
             continue
         names = " ".join(a or b or c for a, b, c in NAMED.findall(m[4]))
-        # the header of an article holds its title
-        template = (name in TEMPLATE and not (name == "header" and kind == ARTICLE)) or HIDDEN.search(m[4]) or (
-            name not in ("html", "body", "main", "article") and TEMPLATE_NAMES.search(names))
-        new = BOILERPLATE if kind == BOILERPLATE or template else ARTICLE if name in ("article", "main") else kind
+        if kind == BOILERPLATE or HIDDEN.search(m[4]) or (name in TEMPLATE and not (name == "header" and kind == ARTICLE)):
+            new = BOILERPLATE  # but the header of an article holds its title
+        elif name in ("article", "main"):
+            new = NAMED_PART if kind == NAMED_PART and seen else ARTICLE
+        else:
+            new = NAMED_PART if name not in ("html", "body") and TEMPLATE_NAMES.search(names) else kind
+        seen |= new == ARTICLE
         if new != kind:
             close()
             open_.append((name, kind))
@@ -119,7 +127,7 @@ def pages_with_run(words: np.ndarray, page: np.ndarray, run: int = RUN_WORDS) ->
     while width < run:
         step = min(width, run - width)
         ahead = np.full(n, -1, np.int64)
-        ahead[:n - step] = rank[step:]
+        ahead[:max(0, n - step)] = rank[step:]
         rank = np.unique(rank * (max(n, int(rank.max(initial=0))) + 2) + ahead + 1, return_inverse=True)[1]
         width += step
     inside = np.zeros(n, bool)

@@ -2,8 +2,8 @@
 
 Every three consecutive lines of a document are hashed together.  Where the
 same window occurs again, in another document or further down in the same one,
-the later occurrence is removed: all lines that such windows cover go, the
-first occurrence stays.
+the later occurrence is removed: all lines that such windows cover go.  Within a
+document, occurrences may overlap; the lines of the first one then stay.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ def remove_repeated_lines(documents: DataFrame, lines: int = WINDOW_LINES, id_co
     A text of fewer lines is one window of all its lines, so a short text that
     repeats a whole other one becomes empty; no row is dropped.  Windows
     without any visible character are never removed.  NULL texts stay NULL.
-    Ids are expected to be unique; all other columns are returned as they are.
+    Ids are expected to be unique; all other columns are returned as they are,
+    but for an earlier ``removed_lines``, which is replaced.
     """
     split = documents.select(F.col(id_column).alias("id"), F.split(F.coalesce(text_column, F.lit("")), "\n").alias("lines"))
 
@@ -41,18 +42,24 @@ def remove_repeated_lines(documents: DataFrame, lines: int = WINDOW_LINES, id_co
     first = (windows.groupBy("h", "k").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
              .where(F.col("n") > 1).select("h", "k", "first"))
     # merge joins for any size: their skewed keys are split, so a passage in a third of all documents is no hot spot
-    later = (windows.join(first.hint("merge"), ["h", "k"]).where(F.struct("id", "start") != F.col("first"))
-             .groupBy("id").agg(F.collect_list("start").alias("starts")))
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + lines - 1))))
-    cuts = later.select(F.col("id").alias("_cut_id"), covered.alias("_covered"))
+    own = F.col("first.id") == F.col("id")
+    later = (windows.join(first.hint("merge"), ["h", "k"]).where(F.struct("id", "start") != F.col("first")).groupBy("id").agg(
+        F.collect_list(F.when(~own, F.col("start"))).alias("copied"), F.collect_list(F.when(own, F.col("start"))).alias("again"),
+        F.collect_set(F.when(own, F.col("first.start"))).alias("kept")))
+
+    def lines_of(starts):
+        return F.flatten(F.transform(starts, lambda s: F.sequence(s, s + lines - 1)))
+
+    cuts = later.select(F.col("id").alias("_cut_id"), F.array_union(
+        lines_of("copied"), F.array_except(lines_of("again"), lines_of("kept"))).alias("_covered"))
     joined = documents.join(cuts.hint("merge"), documents[id_column] == cuts["_cut_id"], "left")
-    text = documents[text_column]
-    kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_covered", i))
+    text, covered = documents[text_column], cuts["_covered"]
+    kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(covered, i))
+    removed = F.when(covered.isNull(), 0).otherwise(
+        F.size(F.array_intersect(covered, F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1))))
     result = {c: documents[c] for c in documents.columns} | {
-        text_column: F.when(F.col("_covered").isNull(), text).otherwise(F.array_join(kept, "\n"))}
-    removed = F.when(F.col("_covered").isNull(), 0).otherwise(
-        F.size(F.array_intersect("_covered", F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1))))
-    return joined.select(*[v.alias(c) for c, v in result.items()], removed.alias("removed_lines"))
+        text_column: F.when(covered.isNull(), text).otherwise(F.array_join(kept, "\n")), "removed_lines": removed}
+    return joined.select(*[v.alias(c) for c, v in result.items()])
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from functools import cache
 
@@ -29,6 +30,8 @@ END_OF_DOCUMENT = 2
 BLOCK_PIECES = 20_000
 #: Sequences in a row that may resist emptying before the search ends.
 PATIENCE = 30
+#: Characters of white space in a row.
+LONG_GAP = 50_000
 _PIECE = "array<struct<piece:int,start:long,length:int,ids_crc32:long>>"
 #: How byte-level vocabularies split a text before they merge bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -42,7 +45,8 @@ class Encoder:
     That library spends most of its time on offsets, which nobody asks for
     here.  Plain byte-level vocabularies are therefore merged by ``tiktoken``,
     which gives the same ids in a quarter of the time; texts that hold special
-    tokens, and other kinds of tokenizer, go through ``tokenizers`` itself.
+    tokens or very long runs of white space, which overflow its stack, and
+    other kinds of tokenizer go through ``tokenizers`` itself.
     """
 
     def __init__(self, path: str):
@@ -62,7 +66,7 @@ class Encoder:
         return tiktoken.Encoding(name="byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> bytes:
-        if self._merge is None or any(s in text for s in self._special):
+        if self._merge is None or any(s in text for s in self._special) or (len(text) > LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text)):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self._merge.encode_ordinary(text)

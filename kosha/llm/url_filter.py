@@ -16,6 +16,8 @@ from kosha.session import materialize
 
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
          ("com/fr/", "allow"), ("com/de/", "block")]
+#: Parts of the labelled URLs; what the trees learn from one part has its suffixes counted over the others, without its own labels.
+FOLDS = 5
 #: Labelled URLs the trees are fitted on, at most, chosen by hash.
 FIT_URLS = 20_000
 TREES, DEPTH = 10, 4
@@ -81,11 +83,18 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, id_column: str = "page_id",
         return judged.select("id", "host", "path", F.lit(classes == [1.0]).alias("blocked"))
 
     share = known.agg(F.avg("label")).first()[0]
-    for n in (1, 2):  # smoothed share of blocked URLs among all labelled ones
+    fold = F.pmod(F.xxhash64("url"), F.lit(FOLDS)).cast("int")
+
+    def smoothed(blocked: Column, labelled: Column) -> Column:
+        return (blocked + 5 * share) / (labelled + 5)
+
+    for n in (1, 2):  # smoothed share of blocked URLs among all labelled ones, and among those outside each fold
+        outside = [smoothed(F.sum(F.when(fold != k, F.col("label")).otherwise(0.0)), F.count_if(fold != k)) for k in range(FOLDS)]
         seen = materialize(parsed(known).groupBy(f"ending_{n}").agg(
-            ((F.sum("label") + 5 * share) / (F.count(F.lit(1)) + 5)).alias(f"suffix_{n}")), "suffixes")
+            smoothed(F.sum("label"), F.count(F.lit(1))).alias(f"suffix_{n}"), F.array(*outside).alias("outside")), "suffixes")
         seen = F.broadcast(seen) if seen.count() <= BROADCAST_ROWS else seen.hint("merge")
-        sample, judged = (df.join(seen, f"ending_{n}", "left").fillna(share, [f"suffix_{n}"]) for df in (sample, judged))
+        sample = sample.join(seen, f"ending_{n}").withColumn(f"suffix_{n}", F.get("outside", fold)).drop("outside")
+        judged = judged.join(seen.drop("outside"), f"ending_{n}", "left").fillna(share, [f"suffix_{n}"])
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(vector.transform(sample).select("features", "label"))
     return trees.transform(vector.transform(judged)).select("id", "host", "path", (F.col("prediction") == 1).alias("blocked"))

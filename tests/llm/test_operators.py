@@ -77,6 +77,35 @@ def test_repeated_lines(spark):
                    7: (texts[7], 0)}
 
 
+def plain_line_dedup(texts):
+    """Windows of three lines one after the other; first occurrences within a text keep their lines."""
+    first, out = {}, []
+    for i, text in enumerate(texts):
+        lines, gone, again, kept = text.split("\n"), set(), set(), set()
+        for s in range(max(1, len(lines) - 2)):
+            window = tuple(lines[s:s + 3])
+            if any(x.strip(" ") for x in window):
+                j, f = first.setdefault(window, (i, s))
+                if (j, f) != (i, s):
+                    (again if j == i else gone).update(range(s, s + 3))
+                    kept |= set(range(f, f + 3)) if j == i else set()
+        gone |= again - kept
+        out.append("\n".join(x for k, x in enumerate(lines) if k not in gone))
+    return out
+
+
+def test_repeated_lines_match_plain_version_and_run_twice(spark):
+    pick = random.Random(8)
+    texts = ["a\na\na\na\na\nend"] + ["\n".join(pick.choices("abc ", k=pick.randint(1, 14))) for _ in range(60)]
+    want = plain_line_dedup(texts)
+    assert want[0] == "a\na\na\nend"
+    once = line_dedup.remove_repeated_lines(frame(spark, texts).withColumn("_covered", F.lit(1)))
+    assert [r.text for r in once.orderBy("doc_id").collect()] == want
+    twice = line_dedup.remove_repeated_lines(once)
+    assert twice.columns == once.columns and [r.text for r in twice.orderBy("doc_id").collect()] == plain_line_dedup(want)
+    assert twice.where("removed_lines >= 0 AND _covered = 1").count() == len(texts)
+
+
 def test_licenses(spark):
     texts = [*ODD, "Text\nReleased under the MIT License.", "CC-BY cc by, All rights\nreserved", "under the license of the city"]
     got = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
@@ -163,6 +192,29 @@ def test_token_ids_are_those_of_the_tokenizer_file():
         assert np.frombuffer(encode(text), "<u4").tolist() == encode._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_very_long_gap():
+    assert packing.encoder(TOKENIZER)("a" + " " * 2_000_000 + "b")
+
+
+def test_pages_of_few_words():
+    for n in range(21):
+        page = f"<p>{prose(n, n)}</p>"
+        assert html_text.main_text([page]) == [prose(n, n)]
+
+
+@pytest.mark.parametrize("page,text", [
+    ('<div class="wrapper no-sidebar"><article>Text</article></div>', "Text"),
+    ('<body class="menu"><div class="site has-header"><p>Text</p></div>', "Text"),
+    ('<div class="banner"><article>Text</article></div><div class="comments"><article>no</article></div>', "Text"),
+    ('<article><div class="article-header"><h1>Title</h1></div><p>Text</p></article>', "Title\n\nText"),
+    ('<article><p>The <span class="share">market share</span> grew.</p></article>', "The market share grew."),
+    ('<article><svg/><p>Text</p><svg width="1"><text>no</text></svg></article>', "Text"),
+    ('<div class="x main-menu">no</div><div id="site-footer">no</div><article>Text<div class="social-links">no</div></article>', "Text"),
+])
+def test_names_of_page_parts(page, text):
+    assert html_text.main_text([page]) == [text]
+
+
 def test_main_text():
     menu = "<div>Home News Sport Weather Travel Money Games Video Radio</div>"
     pages = [f"{menu}<p>{prose(k)}</p><div class='comments'>no</div>" for k in range(3)]
@@ -218,6 +270,19 @@ def test_url_rules_and_trees(spark):
     assert not url_filter.judge_urls(df, known.limit(0)).where("blocked").count()
 
 
+def test_trees_see_through_wrong_labels(spark):
+    """One URL for each host and one wrong label in ten: only the digits tell what to block."""
+    pick = random.Random(6)
+
+    def url(k):
+        return f"http://{prose(k, 1)}{k}.net/{'7' * 30 if k % 2 else 'p' * 30}"
+
+    known = spark.createDataFrame([(url(k), (k % 2) ^ (pick.random() < 0.1)) for k in range(1500)], "url string, blocked int")
+    new = spark.createDataFrame([(k, url(k)) for k in range(2000, 2200)], "page_id long, url string")
+    right = [r.blocked == (r.id % 2 == 1) for r in url_filter.judge_urls(new, known).collect()]
+    assert len(right) == 200 and sum(right) > 190
+
+
 def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "FIT_URLS", 60)
     known = spark.createDataFrame([(f"http://d{k}.net/{n}", k % 2) for k in range(100, 160) for n in range(6)], "url string, blocked int")
