@@ -32,8 +32,10 @@ from kosha.session import materialize
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents of either class that the field is fitted on, and the most characters of one of them.
 FIT_DOCUMENTS, FIT_CHARACTERS = 2000, 30_000
-#: Words in a row that are tagged together.
+#: Words in a row that the field is fitted on.
 SEGMENT = 64
+#: Words in a row that get their tags together, and the words on either side that are read with them.
+TAGGED, MARGIN = 112, 8
 #: Lengths of word beginnings that are features; what makes a feature a sign of toxicity, as logarithms.
 BEGINNINGS = (4, 5, 6)
 SURPLUS, MIN_LOG_ODDS = 3.0, 3.0
@@ -47,6 +49,12 @@ class Model(NamedTuple):
     document: np.ndarray  # logistic weights: constant, log of expected toxic words, highest marginal
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case, one for each match of ``WORD``."""
+    found = WORD.findall(text)
+    return " ".join(found).lower().split(" ") if found else []
+
+
 def features(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) >= n)]
 
@@ -81,6 +89,13 @@ def _segments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out.reshape(rows, SEGMENT), (np.arange(rows * SEGMENT) < len(values)).reshape(rows, SEGMENT)
 
 
+def _overlapping(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``TAGGED`` word values with those around them; the second array marks real words."""
+    starts = np.maximum(np.arange(0, len(values), TAGGED) - MARGIN, 0)
+    at = starts[:, None] + np.arange(TAGGED + 2 * MARGIN)
+    return values[np.minimum(at, len(values) - 1)], at < len(values)
+
+
 def signs(documents: list[tuple[list[str], int]]) -> dict[str, float]:
     """Log odds of the features that mark toxic documents, from the words and labels of documents."""
     places: tuple[dict, dict] = ({}, {})
@@ -110,7 +125,7 @@ def signs(documents: list[tuple[list[str], int]]) -> dict[str, float]:
 
 def fit(texts: list[str], labels: list[int], shares: tuple[float, float] = (0.5, 0.5), steps: int = 60) -> Model:
     """Fit the field and the document score; ``shares`` are the true shares of clean and toxic documents."""
-    documents = [(WORD.findall(t.lower()), y) for t, y in zip(texts, labels)]
+    documents = [(words_of(t), y) for t, y in zip(texts, labels)]
     odds = signs(documents)
     names = {f: i for i, f in enumerate(odds)}
     known: dict[str, int] = {}  # words by number
@@ -152,7 +167,7 @@ def fit(texts: list[str], labels: list[int], shares: tuple[float, float] = (0.5,
             moves = moves + np.sign(slopes[2]) * speed[2]
             before = slopes
     model = Model({f: float(weights[i]) for f, i in names.items()}, bias, moves, np.zeros(3))
-    x = np.array([_summary(m) for m in tag([" ".join(w) for w, _ in documents], model, {})]).reshape(-1, 3)
+    x = np.array([_summary(m) for m in tag(texts, model, {})]).reshape(-1, 3)
     y = np.array(labels, float)
     balance = np.where(y == 1, shares[1] / max(1, y.sum()), shares[0] / max(1, (1 - y).sum())) * len(y)
     document = np.zeros(3)
@@ -172,7 +187,7 @@ def tag(texts: list[str], model: Model, known: dict[str, float]) -> list[np.ndar
     runs = []
     for text in texts:
         scores = []
-        for w in WORD.findall(text.lower()):
+        for w in words_of(text):
             s = known.get(w)
             if s is None:
                 if len(known) > 400_000:
@@ -180,12 +195,16 @@ def tag(texts: list[str], model: Model, known: dict[str, float]) -> list[np.ndar
                 s = known[w] = model.bias + sum(model.weights.get(f, 0.0) for f in features(w))
             scores.append(s)
         runs.append(np.array(scores))
-    parts = [_segments(r) for r in runs]
-    rows = [len(p[0]) for p in parts]
-    if not sum(rows):
+    parts = [_overlapping(r) for r in runs if len(r)]
+    if not parts:
         return runs
     found = _marginals(*(np.concatenate(x).T.copy() for x in zip(*parts)), model.moves)[0].T
-    return [found[end - n:end].ravel()[:len(r)] for end, n, r in zip(np.cumsum(rows), rows, runs)]
+    out, row = [], 0
+    for r in runs:
+        own = np.arange(len(r))
+        out.append(found[row + own // TAGGED, own % TAGGED + np.where(own < TAGGED, 0, MARGIN)])
+        row += -(-len(r) // TAGGED)
+    return out
 
 
 def train(documents: DataFrame, labels: DataFrame) -> Model:
@@ -193,7 +212,9 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
 
     ``labels`` has ``doc_id`` and ``toxic``.  The held-out third, fixed by the
     checksum of the id, is left out.  Documents are matched with labels by id,
-    length and hash alone; only the chosen texts leave their tasks.
+    length and hash alone; only the chosen texts leave their tasks.  Texts of
+    more than ``FIT_CHARACTERS`` aren't chosen, and of the stretches without any
+    suspicious word one in twenty is enough for the field.
     """
     text, label = F.coalesce("text", F.lit("")), F.col("toxic").cast("int")
     outline = documents.where(~held_out()).select("doc_id", F.length(text).alias("size"), F.xxhash64(text).alias("pick"))
@@ -225,19 +246,13 @@ def score_toxicity(documents: DataFrame, model: Model, text_column: str = "text"
             for text, p in zip(batch, tag(batch, model, known)):
                 scores.append(1 / (1 + math.exp(-float(np.clip(np.dot(_summary(p), model.document), -30, 30)))))
                 hit = set(np.flatnonzero(p >= 0.5).tolist())
-                spans.append([{"start": m.start(), "end": m.end()} for i, m in enumerate(WORD.finditer(_aligned(text)))
+                spans.append([{"start": m.start(), "end": m.end()} for i, m in enumerate(WORD.finditer(text))
                               if i in hit] if hit else [])
         return pd.DataFrame({"score": scores, "spans": spans})
 
     return scored(documents[text_column])
 
 
-def _aligned(text: str) -> str:
-    """The text whose words are those of its lower-case form: the few letters that grow in lower case are left as they are."""
-    lowered = text.lower()
-    return lowered if len(lowered) == len(text) else text
-
-
 def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 

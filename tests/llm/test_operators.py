@@ -257,6 +257,18 @@ def test_toxicity_on_held_out_rows(spark):
     assert {texts[200][0][s.start:s.end] for s in got[5].spans} <= set(bad)
 
 
+def test_toxic_spans_across_a_seam_and_after_letters_that_grow():
+    """The invented word carries its neighbours, wherever they stand in the text."""
+    model = toxicity.Model({"grumpel": 9.0, "so": 1.5}, -3.0, np.array([[1.0, -1.0], [-2.0, 3.0]]), np.zeros(3))
+    for n in (*range(toxicity.TAGGED - 3, toxicity.TAGGED + 3), 2 * toxicity.TAGGED - 1):
+        tags = toxicity.tag(["ok " * n + "grumpel so grumpel" + " ok" * 30, "", "İstanbul grumpel ok"], model, {})
+        assert np.flatnonzero(tags[0] >= 0.5).tolist() == [n, n + 1, n + 2] and not len(tags[1])
+        assert len(tags[2]) == 3 and tags[2].argmax() == 1
+        whole = toxicity._marginals(np.array([[{"grumpel": 6.0, "so": -1.5}.get(w, -3.0)] for w in ("ok " * n + "grumpel so grumpel" + " ok" * 30).split()]),
+                                    np.ones((n + 33, 1), bool), model.moves)[0][:, 0]
+        assert np.abs(whole - tags[0]).max() < 1e-3
+
+
 def test_url_rules_and_trees(spark):
     urls = [None, "no scheme", "HTTP://A.Example.ORG/es/1?x=1", "http://x.com/fr/2", "http://org", "http://a.net/p"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
