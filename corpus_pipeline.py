@@ -19,8 +19,7 @@ from kosha.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model, fitted on the labelled ones, doesn't reject."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    score = toxicity.score_toxicity(docs, model)["score"]
-    return docs.withColumn("_score", score).where(F.col("_score") < toxicity.REJECT_SCORE).select(*docs.columns)
+    return docs.where(toxicity.score_toxicity(docs, model)["score"] < toxicity.REJECT_SCORE)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
