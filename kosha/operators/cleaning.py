@@ -58,13 +58,14 @@ def clean_nav(nav: DataFrame) -> DataFrame:
 
     Dates must be written ``yyyy-MM-dd``; the rest are dropped.  A NULL NAV takes
     the fund's last earlier non-null NAV, then only positive NAVs remain, and a
-    fund-date left with two rows keeps the higher NAV.  Exact repeats cannot
-    change any of these results, so they need no shuffle of their own: the
-    fill window and the final per-date aggregate share one exchange on the fund.
+    fund-date left with two rows keeps the higher NAV.  Rows are first reduced to
+    the highest NAV and one missing NAV per fund and date, so a fund that was sent
+    many times takes no more room in the fill window than its calendar.
     """
     parsed = (nav.select("amfi_code", iso_date("date").alias("nav_date"), nan_to_null("nav").alias("nav"))
               .where(F.col("nav_date").isNotNull()))
-    filled = forward_fill(parsed, "amfi_code", "nav_date", "nav").where(F.col("nav") > 0)
+    daily = parsed.groupBy("amfi_code", "nav_date", F.col("nav").isNull().alias("_gap")).agg(F.max("nav").alias("nav"))
+    filled = forward_fill(daily, "amfi_code", "nav_date", "nav").where(F.col("nav") > 0)
     return filled.groupBy("amfi_code", "nav_date").agg(F.max("nav").alias("nav"))
 
 

@@ -102,7 +102,7 @@ def statement_rules(std: dict[str, DataFrame], first_year: int = 2000, last_year
         (F.signum("eps") * F.signum("net_profit") < 0,
          issue("profit_loss", "DQ-11", "WARNING", "eps", c("eps"), "EPS and net profit have opposite signs")),
         ((c("year") != "TTM") & ((py < first_year) | (py > last_year)),
-         issue("profit_loss", "DQ-15", "WARNING", "year", c("year"),
+         issue("profit_loss", "DQ-15", "WARNING", "year", c("_raw_year"),
                f"period year outside {first_year}-{last_year}")),
     ]
     bs = std["balance_sheet"]
@@ -132,6 +132,6 @@ def company_rules(std_companies: DataFrame, ratios: DataFrame, max_leverage: flo
                F.lit(None))),
     ]
     lev = [(c("debt_to_equity") > max_leverage,
-            issue("financial_ratios", "DQ-16", "WARNING", "debt_to_equity", c("debt_to_equity"),
+            issue("balance_sheet", "DQ-16", "WARNING", "debt_to_equity", c("debt_to_equity"),
                   f"debt to equity above {max_leverage:g}"))]
     return emit(comp, rules).unionByName(emit(ratios, lev))

@@ -129,12 +129,12 @@ def sip_continuity_summary(tx: DataFrame, min_sips: int = 6, gap: float = 35.0,
 def investor_demographics(tx: DataFrame, dim: str = "gender", top: int | None = None) -> DataFrame:
     """Investors counted once by the attribute on their earliest transaction.
 
-    Ties on the earliest date take the smallest attribute value (NULL lowest).
+    Ties on the earliest date take the smallest attribute value; NULL counts only where there is no other.
     ``state`` keeps the ten largest counts by default.
     """
     if dim not in ("gender", "state"):
         raise ValueError(f"unknown demographic: {dim!r}")
-    first = tx.groupBy("investor_id").agg(F.min(F.struct("transaction_date", dim)).alias("_f"))
+    first = tx.groupBy("investor_id").agg(F.min(F.struct("transaction_date", F.col(dim).isNull(), dim)).alias("_f"))
     counts = first.groupBy(F.col(f"_f.{dim}").alias("value")).agg(F.count(F.lit(1)).alias("investors"))
     if top is None and dim == "state":
         top = 10

@@ -26,19 +26,23 @@ def fund_flows(tx: DataFrame, period: Column, name: str = "period") -> DataFrame
     return tx.groupBy("amfi_code", period.alias(name)).agg(F.sum(net_amount()).alias("net_flow"))
 
 
+def quarter_number(date: str = "transaction_date") -> Column:
+    return F.year(date) * 10 + F.quarter(date)
+
+
 def house_flows(tx: DataFrame, funds: DataFrame) -> DataFrame:
     """Net flow per fund house and quarter; codes without a listing are dropped."""
-    flows = fund_flows(tx, F.year("transaction_date") * 10 + F.quarter("transaction_date"), "quarter")
+    flows = fund_flows(tx, quarter_number(), "quarter")
     dim = fund_dimension(funds).select("amfi_code", "fund_house")
     return (flows.join(dim, "amfi_code").groupBy("fund_house", "quarter")
             .agg(F.sum("net_flow").alias("net_flow")))
 
 
 def house_ranking(tx: DataFrame, funds: DataFrame, scope: str = "all", n: int = 5) -> DataFrame:
-    """Fund houses by net flow summed over all quarters (``all``) or in the latest quarter."""
+    """Fund houses by net flow summed over all quarters (``all``) or in the latest quarter of any transaction (``latest``)."""
     flows = house_flows(tx, funds)
     if scope == "latest":
-        latest = flows.agg(F.max("quarter").alias("quarter"))
+        latest = tx.agg(F.max(quarter_number()).alias("quarter"))
         flows = flows.join(F.broadcast(latest), "quarter")
     elif scope != "all":
         raise ValueError(f"unknown scope: {scope!r}")
@@ -48,7 +52,16 @@ def house_ranking(tx: DataFrame, funds: DataFrame, scope: str = "all", n: int =
 
 def category_flows(tx: DataFrame, funds: DataFrame) -> DataFrame:
     """Net flow per sub-category and month ``YYYY-MM``."""
-    flows = fund_flows(tx, F.date_format("transaction_date", "yyyy-MM"), "month")
+    return by_category(monthly_flows(tx), funds)
+
+
+def monthly_flows(tx: DataFrame) -> DataFrame:
+    """Net flow per fund and month ``YYYY-MM``."""
+    return fund_flows(tx, F.date_format("transaction_date", "yyyy-MM"), "month")
+
+
+def by_category(flows: DataFrame, funds: DataFrame) -> DataFrame:
+    """Monthly fund flows per sub-category; funds without a listing are dropped."""
     dim = fund_dimension(funds).select("amfi_code", "sub_category")
     return (flows.join(dim, "amfi_code").groupBy("sub_category", "month")
             .agg(F.sum("net_flow").alias("net_inflow")))

@@ -106,8 +106,13 @@ def fund_scorecard(nav: DataFrame, funds: DataFrame, rf: float = RISK_FREE,
             .orderBy(F.col("sharpe_ratio").desc(), F.col("amfi_code")))
 
 
-def _fund_returns_with_ids(nav: DataFrame) -> DataFrame:
-    return ts.daily_returns(nav)
+def benchmark_moments(nav: DataFrame, index: DataFrame, benchmark: str) -> DataFrame:
+    """Moments of each fund's daily returns and the index returns of the same dates; ``pairs`` is their number, 0 included."""
+    paired = ts.align_benchmark(ts.daily_returns(nav), ts.index_returns(index, benchmark), how="left")
+    return paired.groupBy("amfi_code").agg(
+        F.count("b").alias("pairs"), F.covar_samp("r", "b").alias("_cov"), F.var_samp("b").alias("_vb"),
+        F.avg(F.when(F.col("b").isNotNull(), F.col("r"))).alias("_mr"), F.avg("b").alias("_mb"),
+        F.stddev_samp(F.col("r") - F.col("b")).alias("_gap"))
 
 
 def capm_alpha_beta(nav: DataFrame, funds: DataFrame, index: DataFrame, benchmark: str = "IDX 50",
@@ -116,48 +121,30 @@ def capm_alpha_beta(nav: DataFrame, funds: DataFrame, index: DataFrame, benchmar
 
     Both NULL unless a fund has more than ``min_pairs`` date-matched pairs.
     """
-    r = _fund_returns_with_ids(nav)
-    b = ts.index_returns(index, benchmark)
-    pairs = ts.align_benchmark(r, b)
-    stats = pairs.groupBy("amfi_code").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("r", "b").alias("_cov"), F.var_samp("b").alias("_vb"),
-        F.avg("r").alias("_mr"), F.avg("b").alias("_mb"))
+    stats = benchmark_moments(nav, index, benchmark)
     beta = F.when(F.col("_vb") == 0, F.lit(0.0)).otherwise(F.try_divide(F.col("_cov"), F.col("_vb")))
     drf = _daily_rf(rf)
-    stats = stats.select("amfi_code", "n", beta.alias("_beta"), "_mr", "_mb")
+    stats = stats.select("amfi_code", "pairs", beta.alias("_beta"), "_mr", "_mb")
     alpha = (F.col("_mr") - drf - F.col("_beta") * (F.col("_mb") - drf)) * TRADING_DAYS * 100.0
-    ok = F.col("n") > min_pairs
-    out = (r.select("amfi_code").distinct().join(stats, "amfi_code", "left")
-           .select("amfi_code", F.when(ok, alpha).alias("alpha"), F.when(ok, F.col("_beta")).alias("beta")))
+    ok = F.col("pairs") > min_pairs
+    out = stats.select("amfi_code", F.when(ok, alpha).alias("alpha"), F.when(ok, F.col("_beta")).alias("beta"))
     return enrich_funds(out, funds).select("amfi_code", "scheme_name", "alpha", "beta")
 
 
 def ols_alpha_beta(nav: DataFrame, index: DataFrame, benchmark: str = "IDX 100",
                    min_pairs: int = 50) -> DataFrame:
     """Least squares ``r = a + beta * b``: beta = slope, alpha = a * 252 (fraction), no risk-free rate."""
-    r = ts.daily_returns(nav)
-    pairs = ts.align_benchmark(r, ts.index_returns(index, benchmark))
-    stats = pairs.groupBy("amfi_code").agg(
-        F.count(F.lit(1)).alias("pairs"), F.var_samp("b").alias("_vb"),
-        F.covar_samp("r", "b").alias("_cov"), F.avg("r").alias("_mr"), F.avg("b").alias("_mb"))
     ok = (F.col("pairs") >= min_pairs) & (F.col("_vb") != 0)
     slope = F.try_divide(F.col("_cov"), F.col("_vb"))
     intercept = F.col("_mr") - slope * F.col("_mb")
-    out = r.select("amfi_code").distinct().join(stats, "amfi_code", "left")
-    return out.select("amfi_code", F.when(ok, intercept * TRADING_DAYS).alias("alpha"),
-                      F.when(ok, slope).alias("beta"),
-                      F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"))
+    return benchmark_moments(nav, index, benchmark).select(
+        "amfi_code", F.when(ok, intercept * TRADING_DAYS).alias("alpha"), F.when(ok, slope).alias("beta"), "pairs")
 
 
 def tracking_error(nav: DataFrame, index: DataFrame, benchmark: str = "IDX 100") -> DataFrame:
     """``sd(r - b) * sqrt(252)`` on common dates; NULL with fewer than two pairs."""
-    r = ts.daily_returns(nav)
-    pairs = ts.align_benchmark(r, ts.index_returns(index, benchmark))
-    stats = pairs.groupBy("amfi_code").agg(
-        F.count(F.lit(1)).alias("pairs"), F.stddev_samp(F.col("r") - F.col("b")).alias("_sd"))
-    out = r.select("amfi_code").distinct().join(stats, "amfi_code", "left")
-    return out.select("amfi_code", F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"),
-                      (F.col("_sd") * SQRT_252).alias("tracking_error"))
+    return benchmark_moments(nav, index, benchmark).select(
+        "amfi_code", "pairs", (F.col("_gap") * SQRT_252).alias("tracking_error"))
 
 
 def trailing_cagr(nav: DataFrame, horizons=(1, 3, 5)) -> DataFrame:

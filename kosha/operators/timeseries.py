@@ -50,14 +50,14 @@ def index_returns(index: DataFrame, name: str | None = None) -> DataFrame:
             .where(F.col("b").isNotNull()).select("index_name", "date", "b"))
 
 
-def align_benchmark(returns: DataFrame, bench: DataFrame, date: str = "nav_date") -> DataFrame:
-    """Pair fund returns with benchmark returns of the same date (inner join).
+def align_benchmark(returns: DataFrame, bench: DataFrame, date: str = "nav_date", how: str = "inner") -> DataFrame:
+    """Pair fund returns with benchmark returns of the same date; a left join keeps the other returns too.
 
     The benchmark side is one index, at most one row per calendar day, so
     its size is bounded by the date span and it is broadcast.
     """
     b = F.broadcast(bench.select(F.col("date").alias(date), "b"))
-    return returns.join(b, date, "inner")
+    return returns.join(b, date, how)
 
 
 def drawdown(series: DataFrame, key: str = "amfi_code", date: str = "nav_date",

@@ -83,7 +83,7 @@ def investor_demographics(spark: SparkSession, root: str, dim: str = "gender", *
 
 
 INVESTOR_DEMOGRAPHICS_SQL = "WITH" + CLEAN_TX_CTE + r""",
-firsts AS (SELECT investor_id, first(gender ORDER BY transaction_date, gender NULLS FIRST) AS value
+firsts AS (SELECT investor_id, first(gender ORDER BY transaction_date, gender NULLS LAST) AS value
            FROM clean_tx GROUP BY 1)
 SELECT value, count(*) AS investors FROM firsts GROUP BY 1"""
 
@@ -260,9 +260,9 @@ FROM clean_tx c JOIN fund_dim d USING (amfi_code) GROUP BY 1 ORDER BY 2 DESC, 1
 def category_inflow_pivot(spark: SparkSession, root: str, fill: bool = False) -> DataFrame:
     """Net inflow per sub-category (rows) and month (columns)."""
     t = Tables(spark, root)
-    flows = market.category_flows(cleaning.clean_transactions(t.investor_transactions), t.fund_master)
+    flows = materialize(market.monthly_flows(cleaning.clean_transactions(t.investor_transactions)), "flows")
     months = sorted(r["month"] for r in flows.select("month").distinct().collect())
-    return market.inflow_pivot(flows, months, fill)
+    return market.inflow_pivot(market.by_category(flows, t.fund_master), months, fill)
 
 
 def top_categories(spark: SparkSession, root: str, fy: int = 2026, n: int = 5) -> DataFrame:
