@@ -12,6 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -210,6 +213,66 @@ def holdings_value(tx: DataFrame, nav: DataFrame) -> DataFrame:
     return held.select("investor_id", "amfi_code", "units", "net_invested", (F.col("units") * F.col("last_nav")).alias("value"))
 
 
+def money_weighted_returns(tx: DataFrame, nav: DataFrame) -> DataFrame:
+    """Invested, redeemed and present value per investor, and the yearly rate at which they balance.
+
+    Both inputs are read several times.  Funds that can't be valued, or of which
+    more units were redeemed than bought, are left out.  Of several rates between
+    -99% and 1000% the one nearest to 0 counts; NULL if there is none, or if all
+    transactions are of the last day.
+    """
+    held = holdings_value(tx, nav).where(F.col("value").isNotNull() & (F.col("units") >= -0.001))
+    flows = tx.groupBy("investor_id", "amfi_code", "transaction_date").agg(
+        F.sum(F.when(F.col("transaction_type").isin(*PURCHASES), F.col("amount_inr")).otherwise(0)).alias("paid"),
+        F.sum(F.when(_is("transaction_type", "Redemption"), F.col("amount_inr")).otherwise(0)).alias("back"))
+    today = tx.select(F.col("transaction_date").alias("day")).unionByName(nav.select(F.col("nav_date").alias("day"))).agg(F.max("day").alias("today"))
+    # an investor's days are bounded by the calendar
+    daily = attach_scalars(flows.join(held.select("investor_id", "amfi_code"), ["investor_id", "amfi_code"], "left_semi").groupBy(
+        "investor_id", "transaction_date").agg(F.sum("paid").alias("paid"), F.sum("back").alias("back")), today)
+    per = daily.groupBy("investor_id").agg(
+        F.sum("paid").cast("long").alias("invested"), F.sum("back").cast("long").alias("redeemed"),
+        F.collect_list(F.struct((F.date_diff("today", "transaction_date") / 365).alias("years"),
+                                (F.col("paid") - F.col("back")).cast("double").alias("net"))).alias("flows"))
+    value = held.groupBy("investor_id").agg(F.sum("value").alias("value"))
+
+    @F.arrow_udf("double")
+    def rate(flows: pa.Array, value: pa.Array) -> pa.Array:
+        return balancing_rates(flows, value.to_numpy(zero_copy_only=False))
+
+    return per.join(value, "investor_id").select("investor_id", "invested", "redeemed", "value", rate("flows", "value").alias("annual_return"))
+
+
+def balancing_rates(flows: pa.Array, value: np.ndarray) -> pa.Array:
+    """Rate at which each list of net payments, ``years`` ago, has grown to ``value``; all lists are solved together."""
+    years, net = (flows.flatten().field(k).to_numpy(zero_copy_only=False) for k in ("years", "net"))
+    owner = np.repeat(np.arange(len(flows)), pc.list_value_length(flows).to_numpy())
+
+    def gap(growth: np.ndarray) -> np.ndarray:
+        return np.bincount(owner, net * growth[owner] ** years, len(flows)) - value
+
+    def nearest(edge: float) -> np.ndarray:
+        """The first rate between 0 and ``edge`` at which the gap changes its sign, or infinity."""
+        near, far, before = np.ones(len(flows)), np.full(len(flows), np.inf), gap(np.ones(len(flows)))
+        last = 1.0
+        for growth in np.geomspace(1, edge, 150)[1:]:
+            here = gap(np.full(len(flows), growth))
+            found = np.isinf(far) & (before * here <= 0)
+            near[found], far[found] = last, growth
+            last, before = growth, here
+        solved = np.isfinite(far)
+        far[~solved], start = 1.0, gap(near)
+        for _ in range(50):
+            middle = (near + far) / 2
+            same = gap(middle) * start > 0
+            near, far = np.where(same, middle, near), np.where(same, far, middle)
+        return np.where(solved, (near + far) / 2 - 1, np.inf)
+
+    below, above = nearest(0.01), nearest(11.0)
+    found = np.where(np.abs(below) < np.abs(above), below, above)
+    moved = np.bincount(owner, years, len(flows)) > 0
+    return pa.array(found, mask=np.isinf(found) | ~moved)
+
+
 def monthly_transactions(tx: DataFrame) -> DataFrame:
     """Count and amount of transactions per month (first day of month)."""
     return tx.groupBy(F.trunc("transaction_date", "month").alias("month")).agg(

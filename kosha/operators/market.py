@@ -167,6 +167,43 @@ def industry_kpis(tx: DataFrame, funds: DataFrame) -> DataFrame:
                       "fund_houses")
 
 
+def fund_sectors(holdings: DataFrame) -> DataFrame:
+    """Share of each sector in a fund's latest snapshot, in percent; a missing sector is one of its own.
+
+    Exact repeats count once, and rows without a weight above 0 don't count.
+    """
+    weighted = holdings.where((F.col("weight_pct") > 0) & ~F.isnan("weight_pct")).distinct()
+    per = weighted.groupBy("amfi_code", "portfolio_date", "sector").agg(F.sum("weight_pct").alias("_w"))
+    fund = Window.partitionBy("amfi_code")
+    latest = per.withColumn("_last", F.max("portfolio_date").over(fund)).where(F.col("portfolio_date") == F.col("_last"))
+    return latest.select("amfi_code", "sector", (F.col("_w") / F.sum("_w").over(fund) * 100).alias("weight"))
+
+
+def investor_sectors(held: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Value-weighted sector weights of every investor, beside the number of their funds and the mean concentration of these.
+
+    Funds worth less than a rupee and those without holdings don't count.
+    """
+    own = F.sum(F.col("weight") * F.col("weight"))
+    hhi = sectors.groupBy("amfi_code").agg(own.alias("_hhi"), F.collect_list(F.struct("sector", "weight")).alias("_sectors"))
+    worth = held.where(F.col("value") >= 1).join(hhi, "amfi_code")
+    total = worth.groupBy("investor_id").agg(
+        F.count(F.lit(1)).alias("funds"), F.sum("value").alias("_total"),
+        (F.sum(F.col("value") * F.col("_hhi")) / F.sum("value")).alias("mean_fund_hhi"))
+    parts = worth.select("investor_id", "value", F.inline("_sectors")).groupBy("investor_id", "sector").agg(
+        F.sum(F.col("value") * F.col("weight")).alias("_w"))
+    return parts.join(total, "investor_id").select(
+        "investor_id", "sector", (F.col("_w") / F.col("_total")).alias("weight"), "funds", "mean_fund_hhi")
+
+
+def investor_concentration(weights: DataFrame) -> DataFrame:
+    """Sum of squared sector weights of every investor, and its class."""
+    hhi = F.sum(F.col("weight") * F.col("weight"))
+    return weights.groupBy("investor_id").agg(F.first("funds").alias("funds"), hhi.alias("hhi"), F.first("mean_fund_hhi").alias("mean_fund_hhi")).select(
+        "investor_id", "funds", "hhi", F.when(F.col("hhi") > 2500, "Highly Concentrated").when(F.col("hhi") > 1500, "Moderately Concentrated")
+        .otherwise("Diversified").alias("class"), "mean_fund_hhi")
+
+
 def compare_indices(index: DataFrame, names: list[str]) -> DataFrame:
     """Indices side by side: one row per date of any index, one column per index name.
 

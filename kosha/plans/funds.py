@@ -15,7 +15,7 @@ from kosha.session import materialize, output_path, scratch_root
 from kosha.sources import sinks
 from kosha.sources.nav_payload import flatten_nav_payloads
 from kosha.sources.tables import Tables
-from kosha.streaming import nav_landing
+from kosha.streaming import keyed, nav_landing
 
 
 def clean_nav_of(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +51,7 @@ def fund_payload_landing(spark: SparkSession, root: str, folder: str | None = No
     Without it the responses are landed afresh.
     """
     folder = folder or f"{scratch_root(spark)}/{uuid.uuid4().hex}/nav_landing"
-    nav_landing.land_payloads(nav_landing.payload_stream(spark, root), folder).awaitTermination()
+    nav_landing.land_payloads(keyed.table_stream(spark, root, "nav_payloads"), folder).awaitTermination()
     return nav_landing.current_navs(spark, folder)
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.operators import cleaning, investors, market
 from kosha.plans.sql_parts import CLEAN_NAV_CTE, CLEAN_TX_CTE, FUND_DIM_CTE
-from kosha.session import materialize
+from kosha.session import materialize, output_path, scratch_root
+from kosha.sources import sinks
 from kosha.sources.tables import Tables
+from kosha.streaming import keyed, sip_reminders
 
 
 def clean_tx_of(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +147,58 @@ SELECT investor_id, amfi_code, sum(net / coalesce(nav, last_nav)) AS units, CAST
 FROM priced LEFT JOIN ends USING (amfi_code) GROUP BY 1, 2"""
 
 
+def sip_nudges(spark: SparkSession, root: str, gap: int = 35, folder: str | None = None) -> DataFrame:
+    """Every pause of more than ``gap`` days in an investor's SIP instalments, followed as a stream.
+
+    ``folder`` keeps the landed instalments and the reminder list; another call
+    with it takes in only what has arrived since.
+    """
+    folder = folder or f"{scratch_root(spark)}/{uuid.uuid4().hex}/sip_reminders"
+    sip_reminders.land_instalments(keyed.table_stream(spark, root, "investor_transactions"), folder).awaitTermination()
+    return sip_reminders.current_pauses(spark, folder, gap)
+
+
+SIP_NUDGES_SQL = "WITH" + CLEAN_TX_CTE + r""",
+days AS (SELECT investor_id, transaction_date AS last_sip, max(amount_inr) AS amount_inr FROM clean_tx
+         WHERE transaction_type = 'SIP' GROUP BY 1, 2),
+gaps AS (SELECT *, lead(last_sip) OVER (PARTITION BY investor_id ORDER BY last_sip) AS resumed, max(last_sip) OVER () AS today FROM days)
+SELECT investor_id, last_sip, amount_inr, resumed, date_diff('day', last_sip, coalesce(resumed, today)) AS days
+FROM gaps WHERE date_diff('day', last_sip, coalesce(resumed, today)) > 35"""
+
+
+def investor_diversification(spark: SparkSession, root: str) -> DataFrame:
+    """How concentrated every investor is in the sectors behind their funds; writes the sector weights of each."""
+    t = Tables(spark, root)
+    held = materialize(investor_holdings_value(spark, root), "holdings")
+    exposure = market.investor_sectors(held, materialize(market.fund_sectors(t.portfolio_holdings), "fund_sectors"))
+    path = output_path(spark, "investors", "sector_weights")
+    sinks.replace_table(exposure, path)
+    return market.investor_concentration(sinks.current_table(spark, path))
+
+
+INVESTOR_DIVERSIFICATION_SQL = "WITH held AS (" + INVESTOR_HOLDINGS_VALUE_SQL + r"""),
+rows AS (SELECT DISTINCT * FROM portfolio_holdings WHERE weight_pct > 0 AND NOT isnan(weight_pct)),
+last AS (SELECT amfi_code, sector, weight_pct FROM rows QUALIFY portfolio_date = max(portfolio_date) OVER (PARTITION BY amfi_code)),
+fund AS (SELECT amfi_code, sector, 100 * sum(weight_pct) / sum(sum(weight_pct)) OVER (PARTITION BY amfi_code) AS w FROM last GROUP BY 1, 2),
+own AS (SELECT investor_id, amfi_code, value FROM held WHERE value >= 1 AND amfi_code IN (SELECT amfi_code FROM fund)),
+total AS (SELECT investor_id, count(*) AS funds, sum(value) AS total FROM own GROUP BY 1),
+weights AS (SELECT investor_id, sector, sum(value * w / total) AS w FROM own JOIN fund USING (amfi_code) JOIN total USING (investor_id) GROUP BY 1, 2),
+each AS (SELECT investor_id, sum(value * f.hhi / total) AS mean_fund_hhi FROM own JOIN total USING (investor_id)
+         JOIN (SELECT amfi_code, sum(w * w) AS hhi FROM fund GROUP BY 1) f USING (amfi_code) GROUP BY 1)
+SELECT investor_id, any_value(funds) AS funds, sum(w * w) AS hhi,
+       CASE WHEN sum(w * w) > 2500 THEN 'Highly Concentrated' WHEN sum(w * w) > 1500 THEN 'Moderately Concentrated' ELSE 'Diversified' END AS class,
+       any_value(mean_fund_hhi) AS mean_fund_hhi
+FROM weights JOIN total USING (investor_id) JOIN each USING (investor_id) GROUP BY 1"""
+
+
+def investor_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Money-weighted yearly return of every investor over purchases, redemptions and present value."""
+    t = Tables(spark, root)
+    tx = cleaning.clean_transactions(t.investor_transactions)
+    nav = materialize(cleaning.clean_nav(t.nav_history), "clean_nav")
+    return investors.money_weighted_returns(materialize(tx, "clean_transactions"), nav)
+
+
 def monthly_transactions(spark: SparkSession, root: str, **slicers) -> DataFrame:
     """Number and amount of cleaned transactions per month."""
     return investors.monthly_transactions(sliced_tx(spark, root, **slicers))

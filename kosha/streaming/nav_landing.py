@@ -1,11 +1,7 @@
 """Land the responses of a NAV service as they arrive, and keep one current NAV per fund and date.
 
-Every micro-batch leaves the best point of each fund and date, what it dropped
-and how far it got in folders that carry its number.  A batch that runs again
-after a failure writes the same folders again, so nothing counts twice.  The
-table of current NAVs takes in the batches that are new to it.  Which point wins
-depends on the points alone: neither the order of arrival nor the split into
-batches matters, and a response may be late by any time.
+Which point wins depends on the points alone: neither the order of arrival nor
+the split into batches matters, and a response may be late by any time.
 """
 
 from __future__ import annotations
@@ -15,9 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kosha.functions.numeric import strip_ws
-from kosha.session import modified_at
-from kosha.sources.sinks import current_table, current_version, replace_table
-from kosha.sources.tables import NAV_PAYLOADS, table_path
+from kosha.streaming import keyed
 
 FUND_FIELDS = ["scheme_name", "fund_house", "scheme_type", "scheme_category"]
 #: What decides between points of one fund and date, in this order; the greatest wins.
@@ -51,45 +45,27 @@ def best_points(points: DataFrame) -> DataFrame:
     return best.select("amfi_code", "nav_date", "best.*")
 
 
-def payload_stream(spark: SparkSession, root: str, max_files: int = 100) -> DataFrame:
-    """Responses of the table ``nav_payloads`` as a stream of its files."""
-    # streams take a single file only from a pattern
-    pattern = table_path(root, "nav_payloads").removesuffix("t") + "[t]"
-    return spark.readStream.schema(NAV_PAYLOADS).option("maxFilesPerTrigger", max_files).parquet(pattern)
-
-
 def land_payloads(payloads: DataFrame, folder: str, follow: bool = False) -> StreamingQuery:
-    """Start to land a stream of responses in ``folder``; a later start goes on where this one has stopped.
-
-    By default the stream ends when all that has arrived is landed; with ``follow`` it waits for more.
-    """
+    """Land a stream of responses in ``folder``: their best points, what was dropped and why, and how far each batch got."""
 
-    def land(batch: DataFrame, number: int) -> None:
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
         points = payload_points(batch)
-        dropped = points.where(F.col("reason").isNotNull()).select(
-            "payload_id", "amfi_code", "fetched_at", "reason", "date", F.col("nav_text").alias("nav"))
-        progress = batch.agg(F.count(F.lit(1)).alias("payloads"), F.max("fetched_at").alias("latest_fetch"))
-        for name, rows in (("points", best_points(points.where(F.col("reason").isNull()))), ("dropped", dropped), ("batches", progress)):
-            rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={number}")
+        return {
+            "points": best_points(points.where(F.col("reason").isNull())),
+            "dropped": points.where(F.col("reason").isNotNull()).select(
+                "payload_id", "amfi_code", "fetched_at", "reason", "date", F.col("nav_text").alias("nav")),
+            "batches": batch.agg(F.count(F.lit(1)).alias("payloads"), F.max("fetched_at").alias("latest_fetch")),
+        }
 
-    writer = payloads.writeStream.foreachBatch(land).option("checkpointLocation", f"{folder}/checkpoint")
-    return (writer if follow else writer.trigger(availableNow=True)).start()
+    return keyed.land(payloads, folder, split, follow)
 
 
 def current_navs(spark: SparkSession, folder: str) -> DataFrame:
-    """The best point per fund and date of all landed batches; updates the table ``navs`` in ``folder`` with new ones."""
-    path, landed = f"{folder}/navs", f"{folder}/points"
-    known = current_table(spark, path) if current_version(spark, path) else spark.createDataFrame(
-        [], "amfi_code long, nav_date date, fetched_at timestamp, payload_id long, nav double, scheme_name string, "
-            "fund_house string, scheme_type string, scheme_category string, batch int")
-    if modified_at(spark, landed):
-        until = known.agg(F.max("batch")).first()[0]
-        new = spark.read.parquet(landed).where(F.col("batch") > (-1 if until is None else until))
-        last = new.agg(F.max("batch")).first()[0]
-        if last is not None:
-            replace_table(best_points(known.unionByName(new)).withColumn("batch", F.lit(last)), path)
-            known = current_table(spark, path)
-    return known.select("amfi_code", "nav_date", "nav", *FUND_FIELDS)
+    """The best point per fund and date of all landed batches."""
+    navs = keyed.fold(spark, folder, "points", best_points, (
+        "amfi_code long, nav_date date, fetched_at timestamp, payload_id long, nav double, scheme_name string, "
+        "fund_house string, scheme_type string, scheme_category string"))
+    return navs.select("amfi_code", "nav_date", "nav", *FUND_FIELDS)
 
 
 def landed_until(spark: SparkSession, folder: str):
