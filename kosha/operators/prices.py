@@ -20,6 +20,18 @@ def daily_prices(prices: DataFrame) -> DataFrame:
                                 ["company_id", "price_date"], ["adjusted_close", *others])
 
 
+def yearly_returns(daily: DataFrame) -> DataFrame:
+    """Return in percent of shares that are bought at a company's last price of a month and sold twelve months later.
+
+    ``month`` is the first day of the month of the purchase.
+    """
+    monthly = daily.groupBy("company_id", F.trunc("price_date", "month").alias("month")).agg(
+        F.max_by("adjusted_close", "price_date").alias("price"))
+    sold = monthly.select("company_id", F.add_months("month", -12).alias("month"), F.col("price").alias("sold"))
+    return monthly.join(sold, ["company_id", "month"]).select(
+        "company_id", "month", ((F.col("sold") / F.col("price") - 1) * 100).alias("return"))
+
+
 def price_growth(daily: DataFrame, years: Sequence[int] = (3, 5)) -> DataFrame:
     """Compound yearly growth in percent up to each company's last price, as ``price_cagr_{n}y``.
 

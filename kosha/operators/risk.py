@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kosha.functions.numeric import RISK_FREE, SQRT_252, TRADING_DAYS, half_away
 from kosha.operators import timeseries as ts
 from kosha.operators.cleaning import fund_dimension
+from kosha.operators.investors import attach_scalars
 from kosha.operators.quantiles import fractional_ranks
 
 
@@ -86,10 +87,8 @@ def scorecard_metrics(nav: DataFrame, rf: float = RISK_FREE, min_returns: int =
     agg = agg.where(F.col("n") >= min_returns)
     return agg.select(
         "amfi_code",
-        half_away(F.when(F.col("_se") != 0, F.col("_me") / F.col("_se") * SQRT_252).otherwise(0.0), 4)
-        .alias("sharpe_ratio"),
-        half_away(F.when(F.col("_sd") != 0, F.col("_me") / F.col("_sd") * SQRT_252).otherwise(0.0), 4)
-        .alias("sortino_ratio"),
+        sharpe_ratio(F.col("_me"), F.col("_se")).alias("sharpe_ratio"),
+        sharpe_ratio(F.col("_me"), F.col("_sd")).alias("sortino_ratio"),
         half_away(F.col("_dd") * 100.0, 2).alias("max_drawdown_pct"),
         half_away(F.col("_var") * 100.0, 4).alias("var_95_pct"),
         half_away(F.col("_cvar") * 100.0, 4).alias("cvar_pct"),
@@ -98,6 +97,41 @@ def scorecard_metrics(nav: DataFrame, rf: float = RISK_FREE, min_returns: int =
         F.col("n").alias("observations"))
 
 
+def sharpe_ratio(mean: Column, deviation: Column) -> Column:
+    """Yearly Sharpe ratio of daily excess returns; 0 for a flat series."""
+    return half_away(F.when(deviation != 0, mean / deviation * SQRT_252).otherwise(0.0), 4)
+
+
+def quarterly_state(nav: DataFrame, rf: float = RISK_FREE) -> DataFrame:
+    """What was known of each fund at every quarter end: number of returns, Sharpe ratio, last NAV and its date.
+
+    One pass over each series carries the running moments; a row stands for all
+    quarter ends up to the fund's next NAV.
+    """
+    w = Window.partitionBy("amfi_code").orderBy("nav_date")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    e = F.col("r") - _daily_rf(rf)
+    running = ts.with_returns(nav).select(
+        "amfi_code", "nav_date", "nav", F.lead("nav_date").over(w).alias("_next"), F.count("r").over(so_far).alias("returns"),
+        sharpe_ratio(F.avg(e).over(so_far), F.stddev_samp(e).over(so_far)).alias("sharpe_ratio"))
+    span = nav.agg(F.min("nav_date").alias("_first"), F.max("nav_date").alias("_last"))
+    ends = F.transform(F.sequence(F.trunc("_first", "quarter"), F.trunc("_last", "quarter"), F.expr("INTERVAL 3 MONTH")),
+                       lambda q: F.last_day(F.add_months(q, 2)))
+    known = F.filter("_ends", lambda q: (q >= F.col("nav_date")) & (q < F.coalesce("_next", F.date_add("_last", 1))))
+    return attach_scalars(running, span.select("_last", ends.alias("_ends"))).select(
+        F.explode(known).alias("quarter_end"), "amfi_code", "nav_date", "nav", "returns", "sharpe_ratio")
+
+
+def following_year(state: DataFrame, min_returns: int = 30) -> DataFrame:
+    """Funds with enough returns at each quarter end that lies a year back, and their return in percent in that year."""
+    after = state.select(F.last_day(F.add_months("quarter_end", -12)).alias("quarter_end"), "amfi_code",
+                         F.col("nav").alias("_after"), F.col("nav_date").alias("_latest"))
+    years = after.select("quarter_end").distinct()
+    moved = F.when(F.col("_latest") > F.col("quarter_end"), (F.col("_after") / F.col("nav") - 1) * 100)
+    return (state.where(F.col("returns") >= min_returns).join(years, "quarter_end", "left_semi")
+            .join(after, ["quarter_end", "amfi_code"], "left").select("quarter_end", "amfi_code", "sharpe_ratio", moved.alias("next_year_return")))
+
+
 def fund_scorecard(nav: DataFrame, funds: DataFrame, rf: float = RISK_FREE,
                    min_returns: int = 30) -> DataFrame:
     """Scorecard with fund attributes, sorted by Sharpe descending (ties: lower code)."""

@@ -138,6 +138,20 @@ def screen_presets(scored: DataFrame, presets: Mapping[str, Mapping] = PRESETS,
     return out.withColumns({"hits": n, "status": F.when((n >= low) & (n <= high), "OK").otherwise("WARN")})
 
 
+def preset_returns(priced: DataFrame, presets: Mapping[str, Mapping] = PRESETS) -> DataFrame:
+    """Hits, priced hits and their mean return for every ``period`` and preset, beside the mean of all companies.
+
+    ``priced`` has the metrics of each company and period, and ``return`` where
+    its shares have prices.  Periods without any priced company are left out.
+    All presets come from one aggregate.
+    """
+    results = [F.struct(F.lit(n).alias("preset"), F.count_if(hit).alias("hits"), F.count(F.when(hit, c("return"))).alias("priced"),
+                        F.avg(F.when(hit, c("return"))).alias("mean_return"))
+               for n, hit in ((n, filter_condition(f)) for n, f in presets.items())]
+    found = priced.groupBy("period").agg(F.avg("return").alias("universe_return"), F.array(*results).alias("_presets"))
+    return found.where(c("universe_return").isNotNull()).select("period", F.inline("_presets"), "universe_return")
+
+
 REPORT_COLUMNS = ["company_id", "company_name", "broad_sector", "roe", "roce", "net_margin", "debt_to_equity", "interest_coverage",
                   "asset_turnover", "fcf", "sales_cagr_5y", "net_profit_cagr_5y", "eps_cagr_5y", "cfo_quality",
                   "capex_intensity", "pe_ratio", "pb_ratio", "dividend_yield_pct", "dividend_payout", "score"]

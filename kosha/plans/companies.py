@@ -492,6 +492,20 @@ def warehouse_overview(spark: SparkSession, period: str = DEFAULT_PERIOD, folder
         *own.columns, F.coalesce("peer_groups", F.lit(0)).alias("peer_groups"), "roe_percentile")
 
 
+def screen_backtest(spark: SparkSession, root: str, presets: Mapping[str, Mapping] = screening.PRESETS) -> DataFrame:
+    """How the preset screens would have done: share price returns of each period's hits in the following year.
+
+    Shares are bought three months after the period has closed, when its results are known.
+    """
+    co = Companies(spark, root)
+    ld = co.use("profit_loss", "balance_sheet", "cash_flow", "company_sectors", "valuations")
+    periods = fundamentals.with_history(co.metrics).where(c("year") != "TTM").join(
+        ld["valuations"].select("company_id", "year", "pe_ratio", "pb_ratio", "dividend_yield_pct"), ["company_id", "year"], "left")
+    bought = periods.withColumn("month", F.add_months(F.to_date(F.concat("year", F.lit("-01"))), 3))
+    returns = prices.yearly_returns(prices.daily_prices(co.tables.stock_prices))
+    return screening.preset_returns(bought.join(returns, ["company_id", "month"], "left").withColumnRenamed("year", "period"), presets)
+
+
 def threshold_flags(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD,
                     filters: dict | None = None) -> DataFrame:
     """Pass/fail per screen hit and plain threshold, without exemptions."""
@@ -742,6 +756,18 @@ _PRESETS_SQL = {
     "turnaround_watch": "sales_cagr_3y >= 10 AND fcf >= 0 AND (prior_debt_to_equity IS NULL "
                         "OR coalesce(debt_to_equity < prior_debt_to_equity, false))",
 }
+SCREEN_BACKTEST_SQL = _FRAME.replace("WHERE m.year = '2024-03'", "WHERE m.year <> 'TTM'") + f""",
+monthly AS (SELECT {ticker_sql('company_id')} AS company_id, date_trunc('month', price_date) AS month,
+                   max_by(adjusted_close, (price_date, adjusted_close)) AS price
+            FROM stock_prices WHERE adjusted_close > 0 AND NOT isnan(adjusted_close) GROUP BY 1, 2),
+priced AS (
+  SELECT f.*, f.year AS period, (s.price / b.price - 1) * 100 AS ret FROM frame f
+  LEFT JOIN monthly b ON b.company_id = f.company_id AND b.month = CAST(f.year || '-01' AS DATE) + to_months(3)
+  LEFT JOIN monthly s ON s.company_id = f.company_id AND s.month = CAST(f.year || '-01' AS DATE) + to_months(15)),
+results AS (""" + "\nUNION ALL\n".join(f"""SELECT period, '{n}' AS preset, count(*) FILTER (WHERE {cond}) AS hits, count(ret) FILTER (WHERE {cond}) AS priced,
+  avg(ret) FILTER (WHERE {cond}) AS mean_return, avg(ret) AS universe_return FROM priced GROUP BY 1""" for n, cond in _PRESETS_SQL.items()) + """)
+SELECT * FROM results WHERE universe_return IS NOT NULL"""
+
 SCREENER_PRESETS_SQL = _FRAME + ",\nhits AS (" + "\nUNION ALL\n".join(
     f"SELECT '{n}' AS preset, company_id FROM frame WHERE coalesce({cond}, false)"
     for n, cond in _PRESETS_SQL.items()) + "),\nnames AS (" + " UNION ALL ".join(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kosha.operators import cleaning, risk
@@ -297,15 +297,16 @@ def composite_fund_score(spark: SparkSession, root: str) -> DataFrame:
     return risk.composite_fund_score(nav, t.fund_master, cleaning.clean_index(t.index_history))
 
 
+#: Risk grades that suit each appetite.
+APPETITES = {"low": ["Low"], "moderate": ["Moderate"], "high": ["High", "Moderately High", "Very High"]}
+
+
 def recommend(card: DataFrame, appetite: str, n: int = 3) -> DataFrame:
-    key = appetite.strip().lower() if isinstance(appetite, str) else None
-    grades = {"low": ["Low"], "moderate": ["Moderate"],
-              "high": ["High", "Moderately High", "Very High"]}.get(key)
+    grades = APPETITES.get(appetite.strip().lower() if isinstance(appetite, str) else None)
     if grades is None:
         raise ValueError(f"unknown risk appetite: {appetite!r}")
     kept = card.where(F.col("risk_grade").isin(grades))
     top = kept.orderBy(F.col("sharpe_ratio").desc(), F.col("amfi_code")).limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("sharpe_ratio").desc(), F.col("amfi_code"))
     return top.select(F.row_number().over(w).alias("rank"), "amfi_code", "scheme_name", "risk_grade",
                       "sharpe_ratio")
@@ -323,6 +324,45 @@ FROM scorecard WHERE risk_grade IN ('High', 'Moderately High', 'Very High')
 ORDER BY sharpe_ratio DESC, amfi_code LIMIT 3"""
 
 
+def recommender_backtest(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """What the recommender would have picked at each quarter end, and how these funds did in the following year.
+
+    ``tier_return`` is the mean return of all funds it could have picked for the appetite.
+    """
+    t = Tables(spark, root)
+    state = materialize(risk.quarterly_state(materialize(cleaning.clean_nav(t.nav_history), "clean_nav")), "quarters")
+    rated = risk.enrich_funds(risk.following_year(state), t.fund_master)
+    appetite = F.array_compact(F.array(*[F.when(F.col("risk_grade").isin(grades), F.lit(a)) for a, grades in APPETITES.items()]))
+    eligible = rated.select("quarter_end", F.explode(appetite).alias("appetite"), "amfi_code", "sharpe_ratio", "next_year_return")
+    tiers = eligible.groupBy("quarter_end", "appetite").agg(F.avg("next_year_return").alias("tier_return"))
+    best = Window.partitionBy("quarter_end", "appetite").orderBy(F.col("sharpe_ratio").desc(), "amfi_code")
+    picks = eligible.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return picks.join(tiers, ["quarter_end", "appetite"]).select(
+        "quarter_end", "appetite", "rank", "amfi_code", "sharpe_ratio", "next_year_return", "tier_return")
+
+
+RECOMMENDER_BACKTEST_SQL = "WITH" + NAV_RETURNS_CTE + "," + FUND_DIM_CTE + rf""",
+span AS (SELECT min(nav_date) AS first_date, max(nav_date) AS last_date FROM clean_nav),
+quarters AS (
+  SELECT CAST(q AS DATE) - 1 AS quarter_end FROM span, unnest(generate_series(date_trunc('quarter', first_date) + INTERVAL 3 MONTH,
+         CAST(last_date AS TIMESTAMP), INTERVAL 3 MONTH)) u(q) WHERE last_day(CAST(q AS DATE) - 1 + INTERVAL 1 YEAR) <= last_date),
+cards AS (
+  SELECT quarter_end, amfi_code, {rnd("CASE WHEN stddev_samp(r) <> 0 THEN avg(r - 0.065 / 252) / stddev_samp(r - 0.065 / 252) * sqrt(252) ELSE 0.0 END", 4)} AS sharpe_ratio
+  FROM quarters JOIN nav_r ON nav_date <= quarter_end WHERE r IS NOT NULL GROUP BY 1, 2 HAVING count(r) >= 30),
+moves AS (
+  SELECT quarter_end, amfi_code, arg_max(nav, nav_date) FILTER (WHERE nav_date <= quarter_end) AS before, max(nav_date) AS latest,
+         arg_max(nav, nav_date) AS after
+  FROM quarters JOIN clean_nav ON nav_date <= last_day(quarter_end + INTERVAL 1 YEAR) GROUP BY 1, 2),
+eligible AS (
+  SELECT quarter_end, appetite, amfi_code, sharpe_ratio, CASE WHEN latest > quarter_end THEN (after / before - 1) * 100 END AS next_year_return
+  FROM cards JOIN moves USING (quarter_end, amfi_code) JOIN fund_dim USING (amfi_code)
+  JOIN (VALUES ('low', 'Low'), ('moderate', 'Moderate'), ('high', 'High'), ('high', 'Moderately High'), ('high', 'Very High')) g(appetite, grade)
+    ON grade = risk_category)
+SELECT quarter_end, appetite, CAST(row_number() OVER (PARTITION BY quarter_end, appetite ORDER BY sharpe_ratio DESC, amfi_code) AS INTEGER) AS rank,
+       amfi_code, sharpe_ratio, next_year_return, avg(next_year_return) OVER (PARTITION BY quarter_end, appetite) AS tier_return
+FROM eligible QUALIFY rank <= 3"""
+
+
 def rebase_100(spark: SparkSession, root: str, years: int = 3, top: int = 5) -> DataFrame:
     """The best-Sharpe funds and every index rebased to 100 over the last ``years`` years."""
     t = Tables(spark, root)
