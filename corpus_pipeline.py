@@ -3,6 +3,10 @@
 Each stage works on what the one before has kept.  All but the last return the
 columns of ``documents``; the last says where every piece of every document
 goes.  ``run`` writes each stage's result and reads it again for the next.
+
+NULL and empty texts are kept by the first two stages; they count as copies of
+each other, so one of them remains, as a piece with nothing but its end.  Of
+repeated rows with one id all stay or all go.  Tables without rows give results without rows.
 """
 
 from __future__ import annotations
@@ -24,9 +28,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds already; every document stays, ``n_chars`` follows its text."""
-    cut = line_dedup.remove_repeated_lines(docs)
-    return cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.char_length("text").cast("long"))
-                          .otherwise(F.col("n_chars"))).select(*docs.columns)
+    cut = line_dedup.remove_repeated_lines(docs.withColumnRenamed("removed_lines", "own_removed_lines"))
+    n_chars = F.when(F.col("removed_lines") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).select(*[
+        F.col("own_removed_lines").alias(c) if c == "removed_lines" else c for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
