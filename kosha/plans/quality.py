@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kosha.operators import cleaning, profiling
 from kosha.operators.market import quarter_label

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import types as T
 
 from kosha.sources import sinks
