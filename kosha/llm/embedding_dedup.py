@@ -2,8 +2,10 @@
 
 Unit vectors with a cosine of at least ``c`` lie within ``eps = sqrt(2 - 2c)``
 of each other.  Vectors are sorted by their grid cells (of width ``eps``) along
-the leading principal directions and cut into intervals of that order.  Two
-intervals are joined only where their boxes come within ``eps``; the join
+the leading principal directions and cut into intervals of that order.  The
+length that those directions leave out is one more coordinate: two vectors are
+never nearer to each other than their coordinates are.  Two intervals meet only
+where their boxes come within ``eps``; others are never shuffled.  The join
 halves both again and again, skips halves that are provably distant, and
 compares what is left exactly, in double precision.
 """
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.llm.common import connected_components
@@ -26,6 +28,8 @@ MIN_COSINE = 0.9
 DIRECTIONS, FIT_VECTORS = 6, 10_000
 #: Vectors in an interval, and in the parts whose products are taken at once.
 INTERVAL, TILE = 8192, 1024
+#: Distances this much above the limit are still compared exactly.
+SLACK = 1e-9
 
 
 def _unit(vectors: list) -> np.ndarray:
@@ -42,11 +46,33 @@ def _distant(a: np.ndarray, b: np.ndarray, eps: float) -> bool:
     """Whether no row of ``a`` can be within ``eps`` of a row of ``b``, by their boxes."""
     (a_lo, a_hi), (b_lo, b_hi) = _box(a), _box(b)
     gap = np.maximum(0, np.maximum(a_lo - b_hi, b_lo - a_hi))
-    return float(gap @ gap) > (eps + 1e-9) ** 2
+    return float(gap @ gap) > (eps + SLACK) ** 2
+
+
+def _excess(a: str, b: str) -> Column:
+    """Squared length of what ``a`` is greater than ``b``, coordinate by coordinate."""
+    over = F.zip_with(a, b, lambda x, y: F.greatest(x - y, F.lit(0.0)))
+    return F.aggregate(over, F.lit(0.0), lambda total, x: total + x * x)
+
+
+def near_intervals(boxes: DataFrame, eps: float) -> DataFrame:
+    """Pairs ``one <= two`` of intervals whose boxes come within ``eps``.
+
+    ``boxes`` has ``interval``, ``dims`` and the corners ``low`` and ``high``.  Near
+    boxes share a cell along the first coordinate, or have neighbouring ones.
+    """
+    def cell(corner: str) -> Column:
+        return F.floor(F.element_at(corner, 1) / eps)
+
+    left, right = (boxes.select("dims", *[F.col(c).alias(f"{c}_{k}") for c in ("interval", "low", "high")], F.explode(cells).alias("cell"))
+                   for k, cells in (("one", F.sequence(cell("low"), cell("high"))), ("two", F.sequence(cell("low") - 1, cell("high") + 1))))
+    near = _excess("low_one", "high_two") + _excess("low_two", "high_one") <= (eps + SLACK) ** 2
+    return (left.join(right, ["dims", "cell"]).where((F.col("interval_one") <= F.col("interval_two")) & near)
+            .select(F.col("interval_one").alias("one"), F.col("interval_two").alias("two")).distinct())
 
 
 def interval_links(x: np.ndarray, y: np.ndarray, px: np.ndarray, py: np.ndarray, cosine: float) -> Iterator[tuple]:
-    """Numbers ``(i, j)`` of linked rows of two intervals, in parts; ``px`` and ``py`` are their grid coordinates."""
+    """Numbers ``(i, j)`` of linked rows of two intervals, in parts; ``px`` and ``py`` are their coordinates."""
     eps = np.sqrt(2 - 2 * cosine)
     todo = [(0, len(x), 0, len(y))]
     while todo:
@@ -85,24 +111,27 @@ def near_embeddings(vectors: DataFrame, cosine: float = MIN_COSINE, interval: in
             else np.eye(int(n))[:DIRECTIONS] for n, g in sample.groupby("dims")["v"]}
     eps = float(np.sqrt(2 - 2 * cosine))
 
-    def project(n: int, x: np.ndarray) -> np.ndarray:
-        return x @ axes.get(n, np.eye(n)[:DIRECTIONS]).T
+    def project(x: np.ndarray) -> np.ndarray:
+        """Coordinates along the leading directions, and the length of the rest."""
+        directions = axes.get(x.shape[1], np.eye(x.shape[1])[:DIRECTIONS])
+        along = x @ directions.T
+        return np.column_stack([along, np.linalg.norm(x - along @ directions, axis=1)])
 
     @F.pandas_udf("array<int>")
     def cells(vs: pd.Series) -> pd.Series:
-        return pd.Series([np.floor(project(len(v), _unit([v]))[0] / eps).astype(np.int32) for v in vs])
+        return pd.Series([np.floor(project(_unit([v]))[0] / eps).astype(np.int32) for v in vs])
 
     n_parts = max(1, -(-classes.count() // (4 * interval)))
     ordered = (classes.withColumn("cell", cells("v")).repartitionByRange(n_parts, "dims", "cell", "node")
                .sortWithinPartitions("dims", "cell", "node").select("dims", "node", "copies", "v"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Intervals of the order: one row each, with its box along the first direction."""
+        """Intervals of the order: one row each, with the box of its coordinates."""
         def packed(rows: pd.DataFrame) -> pd.DataFrame:
             x = _unit(list(rows["v"]))
-            cell = np.floor(project(x.shape[1], x)[:, 0] / eps)
+            low, high = _box(project(x))
             return pd.DataFrame([{"interval": int(rows["node"].iloc[0]), "dims": x.shape[1],
-                                  "low": int(cell.min()), "high": int(cell.max()),
+                                  "low": low, "high": high,
                                   "nodes": rows["node"].to_numpy("<i8").tobytes(),
                                   "copies": rows["copies"].to_numpy("<i8").tobytes(), "unit": x.astype("<f8").tobytes()}])
         held = None
@@ -116,14 +145,8 @@ def near_embeddings(vectors: DataFrame, cosine: float = MIN_COSINE, interval: in
             yield packed(held)
 
     intervals = materialize(ordered.mapInPandas(
-        cut, "interval long, dims int, low int, high int, nodes binary, copies binary, unit binary"), "intervals")
-    # near intervals share a cell along the first direction, or have neighbouring ones
-    outline = intervals.select("interval", "dims", "low", "high")
-    left = outline.select("dims", F.col("interval").alias("one"), F.explode(F.sequence("low", "high")).alias("cell"))
-    right = outline.select("dims", F.col("interval").alias("two"),
-                           F.explode(F.sequence(F.col("low") - 1, F.col("high") + 1)).alias("cell"))
-    pairs = left.join(right, ["dims", "cell"]).select(
-        F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct()
+        cut, "interval long, dims int, low array<double>, high array<double>, nodes binary, copies binary, unit binary"), "intervals")
+    pairs = near_intervals(intervals.select("interval", "dims", "low", "high"), eps)
     sides = [intervals.select(F.col("interval").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in ("nodes", "copies", "unit")])
              for k in ("one", "two")]
     work = pairs.repartition("one", "two").join(sides[0], "one").join(sides[1], "two")
@@ -137,7 +160,7 @@ def near_embeddings(vectors: DataFrame, cosine: float = MIN_COSINE, interval: in
                 counts = [np.zeros(len(n), np.int64) for n in ids]
                 both = np.concatenate(ids) if r.one != r.two else ids[0]
                 root, shift = np.arange(len(both)), len(both) - len(ids[1])
-                for i, j in interval_links(x, y, project(x.shape[1], x), project(y.shape[1], y), cosine):
+                for i, j in interval_links(x, y, project(x), project(y), cosine):
                     if r.one == r.two:
                         i, j = i[i != j], j[i != j]
                     np.add.at(counts[0], i, copies[1][j])

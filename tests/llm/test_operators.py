@@ -166,6 +166,19 @@ def test_near_embeddings_match_brute_force(spark):
         assert [got[i] for i in range(len(x), len(rows))] == [(0, i) for i in range(len(x), len(rows))]
 
 
+def test_only_near_intervals_meet(spark):
+    """Boxes that touch along the first coordinate but lie apart along the others never meet."""
+    pick, eps = np.random.default_rng(5), 0.4
+    low = pick.uniform(-1, 1, (60, 4))
+    high = low + pick.uniform(0, 0.3, low.shape)
+    boxes = spark.createDataFrame([(k, 9, a.tolist(), b.tolist()) for k, (a, b) in enumerate(zip(low, high))],
+                                  "interval long, dims int, low array<double>, high array<double>")
+    gaps = np.maximum(0, np.maximum(low[:, None] - high, low - high[:, None]))
+    want = {(i, j) for i, j in np.argwhere((gaps ** 2).sum(2) <= eps ** 2).tolist() if i <= j}
+    got = [tuple(r) for r in embedding_dedup.near_intervals(boxes, eps).collect()]
+    assert sorted(got) == sorted(want) and len(want) < 60 * 61 / 2 / 2
+
+
 def test_packing_is_a_round_trip(spark):
     texts = [*ODD, prose(8, 900), "<|endoftext|> it's 12 !", *[prose(k, 5 * k) for k in range(20, 60)]]
     docs = frame(spark, texts)
