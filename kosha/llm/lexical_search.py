@@ -93,7 +93,9 @@ def search(documents: DataFrame, items: DataFrame, top: int = TOP, pass_words: i
 
 
 def _search(documents: DataFrame, asked: DataFrame, top: int) -> DataFrame:
-    rows = asked.toPandas()
+    table = asked.toArrow()
+    coded = table["item_id"].combine_chunks().dictionary_encode("encode")  # ids keep their type beside a NULL
+    rows, ids = table.drop_columns("item_id").to_pandas(), coded.dictionary.to_pylist()
     terms = sorted(rows["term"].unique())
 
     @F.arrow_udf("struct<n_words:long,terms:array<int>,counts:array<int>>")
@@ -107,7 +109,7 @@ def _search(documents: DataFrame, asked: DataFrame, top: int) -> DataFrame:
     # items of every term, one after the other
     number = {t: k for k, t in enumerate(terms)}
     rows["t"] = rows["term"].map(number).astype("int64")
-    rows["item"], ids = rows["item_id"].factorize(use_na_sentinel=False)
+    rows["item"] = coded.indices.to_numpy().astype("int64")
     rows = rows.sort_values(["t", "item"])
     weight = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holding.get(t, 0) + 1))) for t in rows["t"]], np.int64)
     weight *= rows["times"].to_numpy(np.int64)
@@ -137,7 +139,7 @@ def _search(documents: DataFrame, asked: DataFrame, top: int) -> DataFrame:
         order = Window.partitionBy(*keys).orderBy(F.col("score").desc(), "doc_id")
         ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     named = documents.sparkSession.createDataFrame(
-        [(k, None if i != i else i) for k, i in enumerate(ids.tolist())], f"item long, item_id {dict(asked.dtypes)['item_id']}")
+        list(enumerate(ids)), f"item long, item_id {dict(asked.dtypes)['item_id']}")
     return ranked.join(F.broadcast(named), "item").select("item_id", "rank", "doc_id", "score")
 
 

@@ -165,7 +165,8 @@ def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, di
     ``component_id`` is the smallest id that links reach.  Texts that are NULL
     or hold no word have fingerprint zero and are linked like any other.  A
     shorter text than a shingle is one shingle.  Ids are expected to be unique
-    integers; rows that repeat one are returned each.  Other columns are ignored.
+    integers; rows that repeat one are returned each, and rows without one only
+    join the group of their own fingerprint.  Other columns are ignored.
     """
 
     @F.pandas_udf("long")
@@ -175,7 +176,7 @@ def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, di
     found = materialize(documents.select(F.col(id_column).alias("doc_id"), prints(F.col(text_column)).alias("fingerprint")),
                         "fingerprints")
     classes = materialize(found.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "classes")
-    components = connected_components(near_links(classes, distance))
+    components = connected_components(near_links(classes.where(F.col("node").isNotNull()), distance))
     named = classes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
     return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -25,7 +25,7 @@ TOXIC = {10 + k for k in range(90) if k % 3 == 0}
 def corpus(spark, tmp_path):
     """Documents with repeated rows and with columns whose names operators use inside."""
     rows = [(i, t, None, "s", None if t is None else len(t), 1, 2, 3, "x") for i, t in enumerate(TEXTS)]
-    spark.createDataFrame([*rows, rows[0], rows[9]], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([*rows, rows[0], rows[9], (None, prose(500), *rows[3][2:])], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i in TOXIC)) for i in range(10, 100)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, ITEM), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
@@ -42,10 +42,10 @@ def test_stages(spark, corpus):
     kept = [r.doc_id for r in run("toxicity")]
     assert not TOXIC & set(kept) and len(kept) == docs.count() - len(TOXIC)
     cut = {r.doc_id: r for r in run("line_dedup")}
-    assert cut[7].text == TEXTS[7] and cut[8].text == "own last" and cut[8].n_chars == 8 and cut[0].text is None and len(cut) == len(TEXTS)
+    assert cut[7].text == TEXTS[7] and cut[8].text == "own last" and cut[8].n_chars == 8 and cut[0].text is None and len(cut) == len(TEXTS) + 1
     assert {r.removed_lines for r in cut.values()} == {"x"}
     near = {r.doc_id for r in run("near_dedup")}
-    assert 3 in near and not {4, 1, 2} & near and {0, 6, 7, 9} <= near
+    assert 3 in near and not {4, 1, 2} & near and {None, 0, 6, 7, 9} <= near
     clean = [r.doc_id for r in run("decontamination")]
     assert 6 not in clean and len(clean) == docs.count() - 1
 
@@ -53,7 +53,7 @@ def test_stages(spark, corpus):
 def test_whole_run(spark, corpus):
     places = corpus_pipeline.run(spark, corpus).collect()
     ids = {r.doc_id for r in places}
-    assert not ids & (TOXIC | {4, 6}) and {0, 3, 7, 8, 9} <= ids
+    assert not ids & (TOXIC | {4, 6}) and {None, 0, 3, 7, 8, 9} <= ids
     taken = {(r.sequence_id, k) for r in places for k in range(r.offset, r.offset + r.length)}
     assert len(taken) == sum(r.length for r in places)
 

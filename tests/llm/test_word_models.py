@@ -152,3 +152,6 @@ def test_search_of_documents_without_id(spark):
     docs = frame(spark, ["ab cd", "ab", "zz"]).withColumn("doc_id", F.when(F.col("doc_id") != 1, F.col("doc_id")))
     asked = spark.createDataFrame([(None, "ab")], "item_id string, text string")
     assert [(r.item_id, r.rank, r.doc_id) for r in lexical_search.search(docs, asked).collect()] == [(None, 1, 0)]
+    large = 2 ** 60 + 1  # keeps all its digits beside an item without id
+    asked = spark.createDataFrame([(None, "ab"), (large, "ab cd")], "item_id long, text string")
+    assert {(r.item_id, r.rank, r.doc_id) for r in lexical_search.search(docs, asked).collect()} == {(None, 1, 0), (large, 1, 0)}
