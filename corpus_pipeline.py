@@ -6,7 +6,7 @@ goes.  ``run`` writes each stage's result and reads it again for the next.
 
 NULL and empty texts are kept by the first two stages; they count as copies of
 each other, so one of them remains, as a piece with nothing but its end.  Of
-repeated rows with one id all stay or all go.  Tables without rows give results without rows.
+repeated rows with one id all stay or all go.  Only the toxicity stage drops rows without an id.  Tables without rows give results without rows.
 """
 
 from __future__ import annotations
@@ -36,9 +36,10 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    kept = simhash.group_near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
+    first = F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))
+    kept = simhash.group_near_duplicates(docs).where(first).select(F.col("doc_id").alias("kept_id"))
     # a merge join for any size: about as many ids as documents are kept
-    return docs.join(kept.select("doc_id").hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
