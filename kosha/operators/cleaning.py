@@ -75,15 +75,34 @@ def canonical_type(col: Column | str) -> Column:
     return F.try_element_at(lookup, F.lower(strip_ws(col)))
 
 
-def clean_transactions(tx: DataFrame) -> DataFrame:
+def valid_transactions(tx: DataFrame) -> DataFrame:
+    """Raw transactions of a known type, with a positive amount and a date; repeats are still in it."""
+    return tx.where(canonical_type("transaction_type").isNotNull()
+                    & (F.col("amount_inr") > 0) & F.col("transaction_date").isNotNull())
+
+
+def as_one_text(columns: Sequence[str]) -> Column:
+    """Text columns as one text, equal exactly where all of them are: each value follows its length, ``-`` is NULL."""
+    return F.concat(F.lit(""), *[F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in columns])
+
+
+def clean_transactions(tx: DataFrame, by: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """Clean transactions: known types only (canonical spelling), positive amounts, dated rows.
 
     Exact repeats of the raw rows count once; two raw spellings of a type stay
-    two rows.  Filtering first keeps the dedup shuffle small.
+    two rows.  Few rows are repeats, so they are spread over the tasks before
+    they are compared: a task that reads a large file doesn't have to remember
+    all of its rows.  Rows that are equal in the columns ``by`` stay in one
+    task; grouping by these and others then needs no further shuffle.  With
+    ``columns`` only these are returned, and the other texts, which are merely
+    compared, travel as one.
     """
-    kept = tx.where(canonical_type("transaction_type").isNotNull()
-                    & (F.col("amount_inr") > 0) & F.col("transaction_date").isNotNull())
-    return kept.distinct().withColumn("transaction_type", canonical_type("transaction_type"))
+    rows = valid_transactions(tx)
+    if columns is not None:
+        packed = [f.name for f in tx.schema if f.name not in {*columns, "transaction_type"} and f.dataType.typeName() == "string"]
+        rows = rows.withColumn("_others", as_one_text(packed)).drop(*packed)
+    clean = rows.repartition(*(by or rows.columns)).distinct().withColumn("transaction_type", canonical_type("transaction_type"))
+    return clean if columns is None else clean.select(*columns)
 
 
 def clean_index(index: DataFrame) -> DataFrame:
