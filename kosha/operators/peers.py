@@ -81,20 +81,26 @@ def peer_comparison(percentiles: DataFrame) -> DataFrame:
     return rows.unionByName(medians, allowMissingColumns=True)
 
 
-def peer_pairs(groups: DataFrame, companies: DataFrame, salt: int = 8) -> DataFrame:
+def peer_pairs(groups: DataFrame, companies: DataFrame, block: int = 500) -> DataFrame:
     """Every ordered pair of distinct members of each peer group, with both names.
 
-    The output is quadratic in group size by definition.  To keep a large
-    group from landing in one task, one side is split into ``salt`` buckets
-    by a hash of its ticker and the other side is replicated to each bucket,
-    so a group's pairs are produced by ``salt`` tasks.
+    The output is quadratic in group size by definition.  The members of each
+    group are dealt by a hash of their ticker into blocks of about ``block``,
+    and every two blocks are paired on their own.  The number of tasks follows
+    the number of such block pairs, so a task writes about as many pairs
+    however large the groups are.
     """
-    m = groups.select("peer_group_name", "company_id").distinct()
-    a = m.withColumn("_b", F.pmod(F.xxhash64("company_id"), F.lit(salt)))
-    b = m.select("peer_group_name", c("company_id").alias("peer_id"),
-                 F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long"))).alias("_b"))
-    pairs = a.join(b, ["peer_group_name", "_b"]).where(c("company_id") != c("peer_id"))
     names = companies.select(c("id").alias("company_id"), "company_name")
-    peer_names = companies.select(c("id").alias("peer_id"), c("company_name").alias("peer_name"))
-    return (pairs.join(names, "company_id", "left").join(peer_names, "peer_id", "left")
+    m = groups.select("peer_group_name", "company_id").distinct()
+    sizes = m.groupBy("peer_group_name").agg(F.ceil(F.count(F.lit(1)) / block).alias("_n"))
+    cells = sizes.agg(F.sum(c("_n") * c("_n"))).first()[0] or 0
+    dealt = m.join(names, "company_id", "left").join(sizes, "peer_group_name").withColumn(
+        "_own", F.pmod(F.xxhash64("company_id"), "_n"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), c("_n") - 1))
+    keys = ["peer_group_name", "_a", "_b"]
+    a = dealt.select("peer_group_name", "company_id", "company_name", c("_own").alias("_a"), others.alias("_b"))
+    b = dealt.select("peer_group_name", c("company_id").alias("peer_id"), c("company_name").alias("peer_name"),
+                     c("_own").alias("_b"), others.alias("_a"))
+    tasks = cells // 4 + 1
+    return (a.repartition(tasks, *keys).join(b.repartition(tasks, *keys), keys).where(c("company_id") != c("peer_id"))
             .select("peer_group_name", "company_id", "peer_id", "company_name", "peer_name"))
