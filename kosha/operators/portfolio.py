@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kosha.functions.numeric import RISK_FREE, TRADING_DAYS
+from kosha.operators.timeseries import with_returns
 
 # Standard normal quantiles of the projection bands, by percentile.
 NORMAL_QUANTILES = {5: -1.6448536269514722, 10: -1.2815515655446004, 50: 0.0,
@@ -109,17 +110,16 @@ def best_portfolios(scores: DataFrame, weights: DataFrame, funds: DataFrame) ->
         "choice", "portfolio", "amfi_code", F.coalesce("weight", F.lit(0.0)).alias("weight"))
 
 
-def projection_bands(nav: DataFrame, returns: DataFrame, days: int = 1260) -> DataFrame:
+def projection_bands(nav: DataFrame, days: int = 1260) -> DataFrame:
     """Lognormal NAV percentiles per fund for each future trading day ``t = 1..days``.
 
     ``nav_t = last * exp((mu - sigma^2 / 2) t + sigma sqrt(t) z_p)`` with the
-    fund's daily mean ``mu``, sample deviation ``sigma`` and last clean NAV.
+    fund's daily mean ``mu``, sample deviation ``sigma`` and last clean NAV, all
+    from one pass over its series.
     """
-    stats = returns.groupBy("amfi_code").agg(F.count("r").alias("_n"), F.avg("r").alias("_mu"),
-                                             F.stddev_samp("r").alias("_sg"))
-    last = nav.groupBy("amfi_code").agg(F.max_by("nav", "nav_date").alias("_last"))
-    base = stats.where(F.col("_n") >= 2).join(last, "amfi_code")
-    steps = base.select("amfi_code", "_mu", "_sg", "_last",
+    base = with_returns(nav).groupBy("amfi_code").agg(
+        F.count("r").alias("_n"), F.avg("r").alias("_mu"), F.stddev_samp("r").alias("_sg"), F.max_by("nav", "nav_date").alias("_last"))
+    steps = base.where(F.col("_n") >= 2).select("amfi_code", "_mu", "_sg", "_last",
                         F.explode(F.sequence(F.lit(1), F.lit(days))).alias("t"))
     drift = (F.col("_mu") - F.col("_sg") * F.col("_sg") / 2.0) * F.col("t")
     spread = F.col("_sg") * F.sqrt(F.col("t").cast("double"))

@@ -596,8 +596,7 @@ FROM picks p CROSS JOIN chosen c LEFT JOIN wts w ON w.investor_id = p.investor_i
 def projection_bands(spark: SparkSession, root: str, days: int = 1260) -> DataFrame:
     """Lognormal NAV percentile bands per fund for each of the next ``days`` trading days."""
     from kosha.operators import portfolio
-    nav = clean_nav_of(spark, root)
-    return portfolio.projection_bands(nav, ts.daily_returns(nav), days)
+    return portfolio.projection_bands(clean_nav_of(spark, root), days)
 
 
 PROJECTION_BANDS_SQL = "WITH" + NAV_RETURNS_CTE + r""",
