@@ -188,58 +188,75 @@ def investor_dashboard(tx: DataFrame, types: Sequence[str] | None = None,
         *[panel(k, own.withColumn("label", F.col(f"{k}.value")), F.col("label"), "label") for k in ("gender", "state")]])
 
 
-def holdings_value(tx: DataFrame, nav: DataFrame) -> DataFrame:
+def fund_prices(days: DataFrame, nav: DataFrame) -> DataFrame:
+    """Price of a fund on each of the ``(amfi_code, day)`` rows, and its last NAV; both NULL without any NAV.
+
+    The price is the first NAV on or after the day, or the last one if none follows.
+    """
+    dated = days.select("amfi_code", "day", F.lit(None).cast("double").alias("nav")).unionByName(
+        nav.select("amfi_code", F.col("nav_date").alias("day"), "nav"))
+    # backwards in time, the last value seen is the next one to come
+    back = Window.partitionBy("amfi_code").orderBy(F.col("day").desc(), F.col("nav").desc_nulls_last())
+    following = F.last("nav", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = F.first("nav", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return dated.select("amfi_code", "day", "nav", last.alias("last_nav"), following.alias("next_nav")).where(
+        F.col("nav").isNull()).select("amfi_code", "day", "last_nav", F.coalesce("next_nav", "last_nav").alias("price"))
+
+
+def trading_days(tx: DataFrame) -> DataFrame:
+    """Every fund and day that has a transaction; repeats in ``tx`` don't matter."""
+    return tx.select("amfi_code", F.col("transaction_date").alias("day")).distinct()
+
+
+def _priced(tx: DataFrame, prices: DataFrame) -> DataFrame:
+    """Transactions with the units they bought or redeemed and the fund's last NAV."""
+    return tx.withColumnRenamed("transaction_date", "day").join(prices, ["amfi_code", "day"]).select(
+        "investor_id", "amfi_code", "day", net_amount().alias("net"), (net_amount() / F.col("price")).alias("units"), "last_nav")
+
+
+def holdings_value(tx: DataFrame, nav: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Units, net invested amount and present value per investor and fund.
 
     A transaction buys or redeems at the first NAV on or after its date, or at
     the fund's last one if none follows; units are valued at the last NAV.  A
     fund without any NAV keeps its row with NULL units and value.  The price is
     found once for each fund and day, so the transactions of a popular fund are
-    spread over tasks by their dates.
+    spread over tasks by their dates.  If ``tx`` is spread by fund and date
+    already, only the sums per investor and fund are shuffled.  ``days`` are the
+    ``trading_days``, where they can be had without cleaning the transactions.
     """
-    flows = tx.groupBy("investor_id", "amfi_code", F.col("transaction_date").alias("day")).agg(F.sum(net_amount()).alias("net"))
-    days = tx.select("amfi_code", F.col("transaction_date").alias("day")).distinct()
-    dated = days.join(nav.withColumnRenamed("nav_date", "day"), ["amfi_code", "day"], "full")
-    fund = Window.partitionBy("amfi_code")
-    last = F.max_by("nav", F.when(F.col("nav").isNotNull(), F.col("day"))).over(fund)
-    # backwards in time, the last value seen is the next one to come
-    following = F.last("nav", ignorenulls=True).over(
-        fund.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prices = dated.select("amfi_code", "day", last.alias("last_nav"), following.alias("next_nav")).select(
-        "amfi_code", "day", "last_nav", F.coalesce("next_nav", "last_nav").alias("price"))
-    held = flows.join(prices, ["amfi_code", "day"]).groupBy("investor_id", "amfi_code").agg(
-        F.sum(F.col("net") / F.col("price")).alias("units"), F.sum("net").cast("long").alias("net_invested"),
-        F.max("last_nav").alias("last_nav"))
+    held = _priced(tx, fund_prices(trading_days(tx) if days is None else days, nav)).groupBy("investor_id", "amfi_code").agg(
+        F.sum("units").alias("units"), F.sum("net").cast("long").alias("net_invested"), F.max("last_nav").alias("last_nav"))
     return held.select("investor_id", "amfi_code", "units", "net_invested", (F.col("units") * F.col("last_nav")).alias("value"))
 
 
-def money_weighted_returns(tx: DataFrame, nav: DataFrame) -> DataFrame:
+def money_weighted_returns(tx: DataFrame, nav: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Invested, redeemed and present value per investor, and the yearly rate at which they balance.
 
-    Both inputs are read several times.  Funds that can't be valued, or of which
+    ``nav`` is read twice; ``days`` are as in ``holdings_value``.  Funds that can't be valued, or of which
     more units were redeemed than bought, are left out.  Of several rates between
     -99% and 1000% the one nearest to 0 counts; NULL if there is none, or if all
-    transactions are of the last day.
+    transactions are of the last day.  An investor's transactions are brought
+    together once; all later steps find them in one task.
     """
-    held = holdings_value(tx, nav).where(F.col("value").isNotNull() & (F.col("units") >= -0.001))
-    flows = tx.groupBy("investor_id", "amfi_code", "transaction_date").agg(
-        F.sum(F.when(F.col("transaction_type").isin(*PURCHASES), F.col("amount_inr")).otherwise(0)).alias("paid"),
-        F.sum(F.when(_is("transaction_type", "Redemption"), F.col("amount_inr")).otherwise(0)).alias("back"))
-    today = tx.select(F.col("transaction_date").alias("day")).unionByName(nav.select(F.col("nav_date").alias("day"))).agg(F.max("day").alias("today"))
+    days = trading_days(tx) if days is None else days
+    today = days.select("day").unionByName(nav.select(F.col("nav_date").alias("day"))).agg(F.max("day").alias("today"))
+    flows = _priced(tx, fund_prices(days, nav)).where(F.col("last_nav").isNotNull()).repartition("investor_id")
+    whole = F.sum("units").over(Window.partitionBy("investor_id", "amfi_code"))
     # an investor's days are bounded by the calendar
-    daily = attach_scalars(flows.join(held.select("investor_id", "amfi_code"), ["investor_id", "amfi_code"], "left_semi").groupBy(
-        "investor_id", "transaction_date").agg(F.sum("paid").alias("paid"), F.sum("back").alias("back")), today)
+    daily = attach_scalars(flows.withColumn("_units", whole).where(F.col("_units") >= -0.001).groupBy("investor_id", "day").agg(
+        F.sum(F.greatest("net", F.lit(0))).alias("paid"), F.sum(F.greatest(-F.col("net"), F.lit(0))).alias("back"),
+        F.sum(F.col("units") * F.col("last_nav")).alias("value")), today)
     per = daily.groupBy("investor_id").agg(
-        F.sum("paid").cast("long").alias("invested"), F.sum("back").cast("long").alias("redeemed"),
-        F.collect_list(F.struct((F.date_diff("today", "transaction_date") / 365).alias("years"),
+        F.sum("paid").cast("long").alias("invested"), F.sum("back").cast("long").alias("redeemed"), F.sum("value").alias("value"),
+        F.collect_list(F.struct((F.date_diff("today", "day") / 365).alias("years"),
                                 (F.col("paid") - F.col("back")).cast("double").alias("net"))).alias("flows"))
-    value = held.groupBy("investor_id").agg(F.sum("value").alias("value"))
 
     @F.arrow_udf("double")
     def rate(flows: pa.Array, value: pa.Array) -> pa.Array:
         return balancing_rates(flows, value.to_numpy(zero_copy_only=False))
 
-    return per.join(value, "investor_id").select("investor_id", "invested", "redeemed", "value", rate("flows", "value").alias("annual_return"))
+    return per.select("investor_id", "invested", "redeemed", "value", rate("flows", "value").alias("annual_return"))
 
 
 def balancing_rates(flows: pa.Array, value: np.ndarray) -> pa.Array:

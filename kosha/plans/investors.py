@@ -15,6 +15,9 @@ from kosha.sources.tables import Tables
 from kosha.streaming import keyed, sip_reminders
 
 
+FLOW_COLUMNS = ["investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr"]
+
+
 def clean_tx_of(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_transactions(Tables(spark, root).investor_transactions)
 
@@ -131,10 +134,17 @@ SELECT panel, label, count(DISTINCT investor_id) AS investors, count(*) AS trans
        CAST(sum(amount_inr) AS BIGINT) AS amount_inr FROM panels GROUP BY 1, 2"""
 
 
+def priced_inputs(t: Tables) -> dict[str, DataFrame]:
+    """Clean transactions, spread by fund and date as their prices are, and their days, which need no cleaning."""
+    raw = t.investor_transactions
+    return {"tx": cleaning.clean_transactions(raw, ["amfi_code", "transaction_date"], FLOW_COLUMNS),
+            "days": investors.trading_days(cleaning.valid_transactions(raw))}
+
+
 def investor_holdings_value(spark: SparkSession, root: str) -> DataFrame:
     """Units, net invested amount and present value of every investor's funds."""
     t = Tables(spark, root)
-    return investors.holdings_value(cleaning.clean_transactions(t.investor_transactions), cleaning.clean_nav(t.nav_history))
+    return investors.holdings_value(nav=cleaning.clean_nav(t.nav_history), **priced_inputs(t))
 
 
 INVESTOR_HOLDINGS_VALUE_SQL = "WITH" + CLEAN_TX_CTE + "," + CLEAN_NAV_CTE + r""",

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from kosha.operators import cleaning, peers
-from kosha.plans import funds
+from kosha.plans import funds, investors
 from kosha.sources.tables import INVESTOR_TRANSACTIONS, read_table
 
 
@@ -39,5 +39,11 @@ def test_pairs_of_a_large_peer_group_are_spread(spark):
     assert max(r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()) < 60 * 59 / 4
 
 
+def test_investors_are_brought_together_once(spark, data_dir):
+    root, by_investor = os.path.join(data_dir, "sf0.001"), "Exchange hashpartitioning(investor_id"
+    held = investors.investor_holdings_value(spark, root)
+    assert plan(held).count(by_investor) <= 1
+
+
 def test_projection_reads_the_series_once(spark, data_dir):
     assert plan(funds.projection_bands(spark, os.path.join(data_dir, "sf0.001"))).count("FileScan") == 1
