@@ -204,9 +204,8 @@ FROM weights JOIN total USING (investor_id) JOIN each USING (investor_id) GROUP
 def investor_returns(spark: SparkSession, root: str) -> DataFrame:
     """Money-weighted yearly return of every investor over purchases, redemptions and present value."""
     t = Tables(spark, root)
-    tx = cleaning.clean_transactions(t.investor_transactions)
     nav = materialize(cleaning.clean_nav(t.nav_history), "clean_nav")
-    return investors.money_weighted_returns(materialize(tx, "clean_transactions"), nav)
+    return investors.money_weighted_returns(nav=nav, **priced_inputs(t))
 
 
 def monthly_transactions(spark: SparkSession, root: str, **slicers) -> DataFrame:

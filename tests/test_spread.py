@@ -43,6 +43,7 @@ def test_investors_are_brought_together_once(spark, data_dir):
     root, by_investor = os.path.join(data_dir, "sf0.001"), "Exchange hashpartitioning(investor_id"
     held = investors.investor_holdings_value(spark, root)
     assert plan(held).count(by_investor) <= 1
+    assert plan(investors.investor_returns(spark, root)).count(by_investor) <= 1
 
 
 def test_projection_reads_the_series_once(spark, data_dir):
