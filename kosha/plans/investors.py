@@ -113,7 +113,8 @@ def investor_dashboard(spark: SparkSession, root: str, houses=None, categories=N
     aren't listed never count.  ``types`` leaves the headline figures alone.
     """
     t = Tables(spark, root)
-    tx = cleaning.slice_facts(cleaning.clean_transactions(t.investor_transactions), date_col="transaction_date", start=start, end=end)
+    clean = cleaning.clean_transactions(t.investor_transactions, ["investor_id"], [*FLOW_COLUMNS, "gender", "state"])
+    tx = cleaning.slice_facts(clean, date_col="transaction_date", start=start, end=end)
     funds = cleaning.listings(t.fund_master, houses, categories, risks).select("amfi_code")
     return investors.investor_dashboard(tx.join(funds, "amfi_code", "left_semi"), types, stage=materialize)
 

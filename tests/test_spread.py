@@ -39,11 +39,15 @@ def test_pairs_of_a_large_peer_group_are_spread(spark):
     assert max(r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()) < 60 * 59 / 4
 
 
-def test_investors_are_brought_together_once(spark, data_dir):
+def test_investors_are_brought_together_once(spark, data_dir, monkeypatch):
     root, by_investor = os.path.join(data_dir, "sf0.001"), "Exchange hashpartitioning(investor_id"
     held = investors.investor_holdings_value(spark, root)
     assert plan(held).count(by_investor) <= 1
     assert plan(investors.investor_returns(spark, root)).count(by_investor) <= 1
+    staged = []
+    monkeypatch.setattr(investors, "materialize", lambda df, name="table": staged.append(df) or df)
+    investors.investor_dashboard(spark, root)
+    assert [plan(df).count(by_investor) for df in staged] == [1]
 
 
 def test_projection_reads_the_series_once(spark, data_dir):
