@@ -182,18 +182,25 @@ def fund_sectors(holdings: DataFrame) -> DataFrame:
 def investor_sectors(held: DataFrame, sectors: DataFrame) -> DataFrame:
     """Value-weighted sector weights of every investor, beside the number of their funds and the mean concentration of these.
 
-    Funds worth less than a rupee and those without holdings don't count.
+    Funds worth less than a rupee and those without holdings don't count.  An
+    investor's funds are brought together before they are split into sectors;
+    each fund's own figures go with its first sector.
     """
     own = F.sum(F.col("weight") * F.col("weight"))
     hhi = sectors.groupBy("amfi_code").agg(own.alias("_hhi"), F.collect_list(F.struct("sector", "weight")).alias("_sectors"))
-    worth = held.where(F.col("value") >= 1).join(hhi, "amfi_code")
-    total = worth.groupBy("investor_id").agg(
-        F.count(F.lit(1)).alias("funds"), F.sum("value").alias("_total"),
-        (F.sum(F.col("value") * F.col("_hhi")) / F.sum("value")).alias("mean_fund_hhi"))
-    parts = worth.select("investor_id", "value", F.inline("_sectors")).groupBy("investor_id", "sector").agg(
-        F.sum(F.col("value") * F.col("weight")).alias("_w"))
-    return parts.join(total, "investor_id").select(
-        "investor_id", "sector", (F.col("_w") / F.col("_total")).alias("weight"), "funds", "mean_fund_hhi")
+    # a merge join leaves the rows of a fund together, so their equal lists of sectors hardly take room in the shuffle
+    worth = held.where(F.col("value") >= 1).join(hhi.hint("merge"), "amfi_code").select(
+        "investor_id", "value", "_hhi", "_sectors").repartition("investor_id")
+    first = F.col("_at") == 0
+    parts = worth.select("investor_id", "value", "_hhi", F.posexplode("_sectors").alias("_at", "_s")).groupBy(
+        "investor_id", F.col("_s.sector").alias("sector")).agg(
+        F.sum(F.col("value") * F.col("_s.weight")).alias("_w"), F.count_if(first).alias("_funds"),
+        F.sum(F.when(first, F.col("value"))).alias("_value"), F.sum(F.when(first, F.col("value") * F.col("_hhi"))).alias("_own"))
+    # an investor has one row for each sector here
+    investor = Window.partitionBy("investor_id")
+    total = F.sum("_value").over(investor)
+    return parts.select("investor_id", "sector", (F.col("_w") / total).alias("weight"), F.sum("_funds").over(investor).alias("funds"),
+                        (F.sum("_own").over(investor) / total).alias("mean_fund_hhi"))
 
 
 def investor_concentration(weights: DataFrame) -> DataFrame:

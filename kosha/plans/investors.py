@@ -180,8 +180,7 @@ FROM gaps WHERE date_diff('day', last_sip, coalesce(resumed, today)) > 35"""
 def investor_diversification(spark: SparkSession, root: str) -> DataFrame:
     """How concentrated every investor is in the sectors behind their funds; writes the sector weights of each."""
     t = Tables(spark, root)
-    held = materialize(investor_holdings_value(spark, root), "holdings")
-    exposure = market.investor_sectors(held, materialize(market.fund_sectors(t.portfolio_holdings), "fund_sectors"))
+    exposure = market.investor_sectors(investor_holdings_value(spark, root), market.fund_sectors(t.portfolio_holdings))
     path = output_path(spark, "investors", "sector_weights")
     sinks.replace_table(exposure, path)
     return market.investor_concentration(sinks.current_table(spark, path))

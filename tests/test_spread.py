@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from kosha.operators import cleaning, peers
+from kosha.operators import cleaning, market, peers
 from kosha.plans import funds, investors
 from kosha.sources.tables import INVESTOR_TRANSACTIONS, read_table
 
@@ -44,6 +44,8 @@ def test_investors_are_brought_together_once(spark, data_dir, monkeypatch):
     held = investors.investor_holdings_value(spark, root)
     assert plan(held).count(by_investor) <= 1
     assert plan(investors.investor_returns(spark, root)).count(by_investor) <= 1
+    weights = market.investor_sectors(held, market.fund_sectors(read_table(spark, root, "portfolio_holdings")))
+    assert plan(weights).count(by_investor) <= 2
     staged = []
     monkeypatch.setattr(investors, "materialize", lambda df, name="table": staged.append(df) or df)
     investors.investor_dashboard(spark, root)
