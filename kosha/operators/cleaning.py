@@ -21,6 +21,9 @@ RISK_GRADES = ["Low", "Moderate", "Moderately High", "High", "Very High"]
 MASTER_CATEGORIES = ["Equity", "Debt", "Hybrid", "Solution Oriented", "Other"]
 KYC_STATES = ["Verified", "Pending", "Rejected"]
 
+# Rows that one task compares to find repeats; larger tables are spread over more tasks.
+ROWS_PER_TASK = 500_000
+
 ISO_DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -86,13 +89,26 @@ def as_one_text(columns: Sequence[str]) -> Column:
     return F.concat(F.lit(""), *[F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in columns])
 
 
+def spread(rows: DataFrame, by: Sequence[str], total: int) -> DataFrame:
+    """Bring rows that are equal in ``by`` together, in at least one task per ``ROWS_PER_TASK`` of ``total`` rows.
+
+    Up to the session's number of shuffle partitions Spark chooses the tasks
+    itself.  A table that is too large for these gets more, so what a task
+    holds doesn't grow with the table.
+    """
+    tasks = -(-total // ROWS_PER_TASK)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *by) if tasks > usual else rows.repartition(*by)
+
+
 def clean_transactions(tx: DataFrame, by: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """Clean transactions: known types only (canonical spelling), positive amounts, dated rows.
 
     Exact repeats of the raw rows count once; two raw spellings of a type stay
     two rows.  Few rows are repeats, so they are spread over the tasks before
     they are compared: a task that reads a large file doesn't have to remember
-    all of its rows.  Rows that are equal in the columns ``by`` stay in one
+    all of its rows.  The raw rows are counted first, for the number of tasks;
+    a stream keeps its own.  Rows that are equal in the columns ``by`` stay in one
     task; grouping by these and others then needs no further shuffle.  With
     ``columns`` only these are returned, and the other texts, which are merely
     compared, travel as one.
@@ -101,7 +117,8 @@ def clean_transactions(tx: DataFrame, by: Sequence[str] = (), columns: Sequence[
     if columns is not None:
         packed = [f.name for f in tx.schema if f.name not in {*columns, "transaction_type"} and f.dataType.typeName() == "string"]
         rows = rows.withColumn("_others", as_one_text(packed)).drop(*packed)
-    clean = rows.repartition(*(by or rows.columns)).distinct().withColumn("transaction_type", canonical_type("transaction_type"))
+    total = 0 if tx.isStreaming else tx.count()
+    clean = spread(rows, by or rows.columns, total).distinct().withColumn("transaction_type", canonical_type("transaction_type"))
     return clean if columns is None else clean.select(*columns)
 
 

@@ -20,6 +20,13 @@ def test_repeats_are_compared_after_rows_are_spread(spark, data_dir):
     assert "Scan" in read and "Aggregate" not in read
 
 
+def test_a_task_compares_no_more_rows_of_a_larger_table(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 200, raising=False)
+    tx = cleaning.clean_transactions(read_table(spark, os.path.join(data_dir, "sf0.001"), "investor_transactions"))
+    rows = [r["count"] for r in tx.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) > 2000 and max(rows) < 400
+
+
 def test_texts_travel_as_one_without_loss(spark):
     # made-up rows that differ in one column only, or in where a text ends
     day, texts = dt.date(2024, 1, 1), [("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("-", "ab"), ("1:a", "b"), ("a", "1:b"), (None, None), ("-", "-")]
