@@ -3,11 +3,18 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kosha.operators import cleaning, market, peers
-from kosha.plans import funds, investors
-from kosha.sources.tables import INVESTOR_TRANSACTIONS, read_table
+from kosha.plans import funds, investors, quality
+from kosha.sources.tables import INVESTOR_TRANSACTIONS, Tables, read_table
+
+
+# Jobs that compare all transactions.
+TRANSACTION_JOBS = [
+    investors.monthly_index_close,
+]
 
 
 def plan(df):
@@ -27,6 +34,12 @@ def test_a_task_compares_no_more_rows_of_a_larger_table(spark, data_dir, monkeyp
     assert sum(rows) > 2000 and max(rows) < 400
 
 
+@pytest.mark.parametrize("job", TRANSACTION_JOBS)
+def test_jobs_compare_a_larger_table_in_more_tasks(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 200, raising=False)
+    assert "REPARTITION_BY_NUM" in plan(job(spark, os.path.join(data_dir, "sf0.001")))
+
+
 def test_texts_travel_as_one_without_loss(spark):
     # made-up rows that differ in one column only, or in where a text ends
     day, texts = dt.date(2024, 1, 1), [("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("-", "ab"), ("1:a", "b"), ("a", "1:b"), (None, None), ("-", "-")]
