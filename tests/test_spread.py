@@ -14,6 +14,7 @@ from kosha.sources.tables import INVESTOR_TRANSACTIONS, Tables, read_table
 # Jobs that compare all transactions.
 TRANSACTION_JOBS = [
     investors.monthly_index_close,
+    investors.sip_growth,
 ]
 
 
