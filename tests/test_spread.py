@@ -15,6 +15,7 @@ from kosha.sources.tables import INVESTOR_TRANSACTIONS, Tables, read_table
 TRANSACTION_JOBS = [
     investors.monthly_index_close,
     investors.sip_growth,
+    investors.value_counts,
 ]
 
 
