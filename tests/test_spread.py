@@ -16,6 +16,7 @@ TRANSACTION_JOBS = [
     investors.monthly_index_close,
     investors.sip_growth,
     investors.value_counts,
+    investors.amount_by_type,
 ]
 
 
