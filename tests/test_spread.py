@@ -17,6 +17,7 @@ TRANSACTION_JOBS = [
     investors.sip_growth,
     investors.value_counts,
     investors.amount_by_type,
+    lambda spark, root: quality.star_schema(Tables(spark, root))["fact_transactions"],
 ]
 
 
