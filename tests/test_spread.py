@@ -18,6 +18,7 @@ TRANSACTION_JOBS = [
     investors.value_counts,
     investors.amount_by_type,
     lambda spark, root: quality.star_schema(Tables(spark, root))["fact_transactions"],
+    investors.redemption_volume,
 ]
 
 
