@@ -19,6 +19,7 @@ TRANSACTION_JOBS = [
     investors.amount_by_type,
     lambda spark, root: quality.star_schema(Tables(spark, root))["fact_transactions"],
     investors.redemption_volume,
+    investors.average_by_age,
 ]
 
 
