@@ -20,6 +20,7 @@ TRANSACTION_JOBS = [
     lambda spark, root: quality.star_schema(Tables(spark, root))["fact_transactions"],
     investors.redemption_volume,
     investors.average_by_age,
+    investors.monthly_transactions,
 ]
 
 
