@@ -21,6 +21,7 @@ TRANSACTION_JOBS = [
     investors.redemption_volume,
     investors.average_by_age,
     investors.monthly_transactions,
+    investors.top_states,
 ]
 
 
