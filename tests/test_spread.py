@@ -22,6 +22,7 @@ TRANSACTION_JOBS = [
     investors.average_by_age,
     investors.monthly_transactions,
     investors.top_states,
+    investors.industry_kpis,
 ]
 
 
