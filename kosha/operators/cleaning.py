@@ -90,15 +90,18 @@ def as_one_text(columns: Sequence[str]) -> Column:
 
 
 def spread(rows: DataFrame, by: Sequence[str], total: int) -> DataFrame:
-    """Bring rows that are equal in ``by`` together, in at least one task per ``ROWS_PER_TASK`` of ``total`` rows.
+    """Bring rows that are equal in ``by``, or in all columns, together: one task per ``ROWS_PER_TASK`` of ``total`` rows.
 
-    Up to the session's number of shuffle partitions Spark chooses the tasks
-    itself.  A table that is too large for these gets more, so what a task
-    holds doesn't grow with the table.
+    A table of fewer such tasks than there are cores is left to Spark, which
+    uses them all.  With ``by`` the session's number of shuffle partitions is
+    the least, because the tables that are joined later have it too.
     """
     tasks = -(-total // ROWS_PER_TASK)
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *by) if tasks > usual else rows.repartition(*by)
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least = usual if by else min(usual, spark.sparkContext.defaultParallelism)
+    keys = by or rows.columns
+    return rows.repartition(tasks, *keys) if tasks > least else rows.repartition(*keys)
 
 
 def clean_transactions(tx: DataFrame, by: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
@@ -118,7 +121,7 @@ def clean_transactions(tx: DataFrame, by: Sequence[str] = (), columns: Sequence[
         packed = [f.name for f in tx.schema if f.name not in {*columns, "transaction_type"} and f.dataType.typeName() == "string"]
         rows = rows.withColumn("_others", as_one_text(packed)).drop(*packed)
     total = 0 if tx.isStreaming else tx.count()
-    clean = spread(rows, by or rows.columns, total).distinct().withColumn("transaction_type", canonical_type("transaction_type"))
+    clean = spread(rows, by, total).distinct().withColumn("transaction_type", canonical_type("transaction_type"))
     return clean if columns is None else clean.select(*columns)
 
 

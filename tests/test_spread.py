@@ -49,6 +49,17 @@ def test_jobs_compare_a_larger_table_in_more_tasks(spark, data_dir, monkeypatch,
     assert "REPARTITION_BY_NUM" in plan(job(spark, os.path.join(data_dir, "sf0.001")))
 
 
+@pytest.mark.parametrize("job", TRANSACTION_JOBS)
+def test_jobs_do_so_with_many_shuffle_partitions_too(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 20)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        assert "REPARTITION_BY_NUM" in plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_texts_travel_as_one_without_loss(spark):
     # made-up rows that differ in one column only, or in where a text ends
     day, texts = dt.date(2024, 1, 1), [("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("-", "ab"), ("1:a", "b"), ("a", "1:b"), (None, None), ("-", "-")]
