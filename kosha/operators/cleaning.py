@@ -63,12 +63,16 @@ def clean_nav(nav: DataFrame) -> DataFrame:
     the fund's last earlier non-null NAV, then only positive NAVs remain, and a
     fund-date left with two rows keeps the higher NAV.  Rows are first reduced to
     the highest NAV and one missing NAV per fund and date, so a fund that was sent
-    many times takes no more room in the fill window than its calendar.
+    many times takes no more room in the fill window than its calendar.  Both steps
+    are spread by the number of raw rows, which are counted first: neither a large
+    file nor many funds make a task hold more.
     """
     parsed = (nav.select("amfi_code", iso_date("date").alias("nav_date"), nan_to_null("nav").alias("nav"))
               .where(F.col("nav_date").isNotNull()))
-    daily = parsed.groupBy("amfi_code", "nav_date", F.col("nav").isNull().alias("_gap")).agg(F.max("nav").alias("nav"))
-    filled = forward_fill(daily, "amfi_code", "nav_date", "nav").where(F.col("nav") > 0)
+    total = nav.count()
+    daily = (spread(parsed, ["amfi_code", "nav_date"], total)
+             .groupBy("amfi_code", "nav_date", F.col("nav").isNull().alias("_gap")).agg(F.max("nav").alias("nav")))
+    filled = forward_fill(spread(daily, ["amfi_code"], total), "amfi_code", "nav_date", "nav").where(F.col("nav") > 0)
     return filled.groupBy("amfi_code", "nav_date").agg(F.max("nav").alias("nav"))
 
 
@@ -89,17 +93,18 @@ def as_one_text(columns: Sequence[str]) -> Column:
     return F.concat(F.lit(""), *[F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in columns])
 
 
-def spread(rows: DataFrame, by: Sequence[str], total: int) -> DataFrame:
+def spread(rows: DataFrame, by: Sequence[str], total: int, joined: bool = False) -> DataFrame:
     """Bring rows that are equal in ``by``, or in all columns, together: one task per ``ROWS_PER_TASK`` of ``total`` rows.
 
     A table of fewer such tasks than there are cores is left to Spark, which
-    uses them all.  With ``by`` the session's number of shuffle partitions is
-    the least, because the tables that are joined later have it too.
+    uses them all.  For rows that are ``joined`` later by the same columns the
+    session's number of shuffle partitions is the least, because the other
+    tables have it too.
     """
     tasks = -(-total // ROWS_PER_TASK)
     spark = rows.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least = usual if by else min(usual, spark.sparkContext.defaultParallelism)
+    least = usual if joined else min(usual, spark.sparkContext.defaultParallelism)
     keys = by or rows.columns
     return rows.repartition(tasks, *keys) if tasks > least else rows.repartition(*keys)
 
@@ -121,7 +126,7 @@ def clean_transactions(tx: DataFrame, by: Sequence[str] = (), columns: Sequence[
         packed = [f.name for f in tx.schema if f.name not in {*columns, "transaction_type"} and f.dataType.typeName() == "string"]
         rows = rows.withColumn("_others", as_one_text(packed)).drop(*packed)
     total = 0 if tx.isStreaming else tx.count()
-    clean = spread(rows, by, total).distinct().withColumn("transaction_type", canonical_type("transaction_type"))
+    clean = spread(rows, by, total, joined=bool(by)).distinct().withColumn("transaction_type", canonical_type("transaction_type"))
     return clean if columns is None else clean.select(*columns)
 
 

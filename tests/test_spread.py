@@ -60,6 +60,14 @@ def test_jobs_do_so_with_many_shuffle_partitions_too(spark, data_dir, monkeypatc
         spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
+def test_a_task_cleans_no_more_navs_of_a_larger_table(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 200)
+    nav = cleaning.clean_nav(read_table(spark, os.path.join(data_dir, "sf0.001"), "nav_history"))
+    # once to reduce repeats, before any are compared, and once to fill the gaps of a fund
+    assert plan(nav).count("REPARTITION_BY_NUM") == plan(nav).count("Exchange") == 2
+    assert "Aggregate" not in plan(nav).rpartition("Exchange")[2]
+
+
 def test_texts_travel_as_one_without_loss(spark):
     # made-up rows that differ in one column only, or in where a text ends
     day, texts = dt.date(2024, 1, 1), [("a", "b"), ("ab", ""), ("", "ab"), (None, "ab"), ("-", "ab"), ("1:a", "b"), ("a", "1:b"), (None, None), ("-", "-")]
